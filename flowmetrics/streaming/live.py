@@ -13,7 +13,9 @@ Every query takes a checkpoint folder and survives a restart on it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import time
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -27,10 +29,45 @@ def _checkpoint(out_path: str, checkpoint: str | None) -> str:
     return checkpoint or f"{out_path.rstrip('/')}/_checkpoint"
 
 
-def _start(writer, available_now: bool) -> StreamingQuery:
+# Partitions of the state store of a new stateful query. Spark fixes the
+# count in the checkpoint at the first start; None keeps the session's
+# ``spark.sql.shuffle.partitions``. Size it to the number of live keys: a
+# replay of a few thousand windows needs one or two, a cluster-wide stream
+# of millions of cards hundreds.
+STATE_PARTITIONS: int | None = None
+
+
+def _start(writer, available_now: bool, state_partitions: int | None = None) -> StreamingQuery:
+    """Start a query with the settings its results depend on.
+
+    Late rows are judged against the watermark in force when their batch
+    starts, the same watermark that closes windows (Spark's default since 3.4
+    judges them against the one before, which lets a row one batch late into
+    a closed window). The state partition count is fixed at the first start.
+    The stream thread copies the session before its first trigger, so the
+    caller's settings are restored once that trigger has run.
+    """
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    settings = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
+    parts = state_partitions or STATE_PARTITIONS
+    if parts:
+        settings["spark.sql.shuffle.partitions"] = str(parts)
+    spark = SparkSession.active()
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        query = writer.start()
+        while query.isActive and not query.recentProgress:
+            time.sleep(0.05)
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    return query
 
 
 def windowed_completions(
@@ -54,6 +91,7 @@ def throughput_to_parquet(
     slide: str | None = None,
     checkpoint: str | None = None,
     available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append each final window once to a Parquet folder; the checkpoint defaults to ``<out>/_checkpoint``."""
     counts = windowed_completions(events, every, delay, slide)
@@ -63,7 +101,7 @@ def throughput_to_parquet(
         .option("checkpointLocation", _checkpoint(out_path, checkpoint))
         .option("path", out_path)
     )
-    return _start(writer, available_now)
+    return _start(writer, available_now, state_partitions)
 
 
 def _batch_folder_writer(out_path: str):
@@ -76,7 +114,11 @@ def _batch_folder_writer(out_path: str):
 
 
 def updates_to_parquet(
-    changes: DataFrame, out_path: str, checkpoint: str | None = None, available_now: bool = True
+    changes: DataFrame,
+    out_path: str,
+    checkpoint: str | None = None,
+    available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Run an aggregation in update mode and keep every batch's changed rows, tagged by batch id."""
     writer = (
@@ -84,7 +126,7 @@ def updates_to_parquet(
         .option("checkpointLocation", _checkpoint(out_path, checkpoint))
         .foreachBatch(_batch_folder_writer(out_path))
     )
-    return _start(writer, available_now)
+    return _start(writer, available_now, state_partitions)
 
 
 def latest_updates(updates: DataFrame, keys: list[str]) -> DataFrame:
@@ -95,10 +137,17 @@ def latest_updates(updates: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def throughput_updates(
-    events: DataFrame, out_path: str, every: str = "1 hour", delay: str = DELAY, checkpoint: str | None = None
+    events: DataFrame,
+    out_path: str,
+    every: str = "1 hour",
+    delay: str = DELAY,
+    checkpoint: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Live window counts in update mode: each micro-batch emits the windows it changed."""
-    return updates_to_parquet(windowed_completions(events, every, delay), out_path, checkpoint)
+    return updates_to_parquet(
+        windowed_completions(events, every, delay), out_path, checkpoint, state_partitions=state_partitions
+    )
 
 
 def counted_rows(events: DataFrame, every: str = "1 hour", wf: Workflow = DEFAULT_WORKFLOW) -> DataFrame:
