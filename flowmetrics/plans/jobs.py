@@ -22,8 +22,8 @@ def snapshot_job(spark: SparkSession, events: DataFrame, out_dir: str) -> DataFr
 
 
 def compaction_job(spark: SparkSession, events: DataFrame, out_path: str) -> DataFrame:
-    """Rewrite the log without exact repeated rows as Parquet; return the written table."""
-    compact_events(events).write.mode("overwrite").parquet(out_path)
+    """Write the log without exact repeated rows as a new Parquet table; return it."""
+    compact_events(events).write.mode("errorifexists").parquet(out_path)
     return spark.read.parquet(out_path)
 
 
@@ -38,7 +38,7 @@ def new_rows(candidates: DataFrame, log: DataFrame) -> DataFrame:
     """
     some_value = reduce(lambda a, b: a | b, [F.col(c).isNotNull() for c in EVENT_COLUMNS])
     cand = candidates.select(*EVENT_COLUMNS).where(some_value).alias("n")
-    hist = log.select(*EVENT_COLUMNS).distinct().alias("h")
+    hist = log.select(*EVENT_COLUMNS).alias("h")
     cond = reduce(lambda a, b: a & b, _same_row())
     return cand.join(hist, cond, "left_anti").select(*[F.col(f"n.{c}").alias(c) for c in EVENT_COLUMNS])
 

@@ -68,8 +68,16 @@ def build_report(
     ]
     if sla_minutes is not None:
         aggs.append(F.count_if(F.col("cycle_minutes") <= F.lit(float(sla_minutes))).alias("_within"))
-    shared = cycle.agg(*aggs)
-    summary = shared.select(_summary_struct(exact)).scalar()
+    parts = [_summary_struct(exact).alias("summary")]
+    if sla_minutes is not None:
+        parts.append(
+            F.struct(
+                F.lit(float(sla_minutes)).alias("target_minutes"),
+                attainment_pct(F.col("_within"), F.col("_cards")).alias("attainment_pct"),
+            ).alias("sla")
+        )
+    # One subquery for both: the summary and the SLA share one pass over the cycle rows.
+    shared = cycle.agg(*aggs).select(F.struct(*parts)).scalar()
 
     # Slowest cards as an ordered list: sort the top rows on a key that puts
     # longer first, nulls last, then card id.
@@ -89,21 +97,21 @@ def build_report(
         )
     ).scalar()
 
-    cols = [
-        summary.alias("cycle_time_minutes"),
+    one = spark.range(1).select(
+        shared.alias("_shared"),
         throughput_total(throughput).scalar().alias("total_completed"),
         latest_wip(wip).scalar().alias("current_wip"),
         slowest.alias("slowest_cards"),
+    )
+    cols = [
+        F.col("_shared.summary").alias("cycle_time_minutes"),
+        "total_completed",
+        "current_wip",
+        "slowest_cards",
     ]
     if sla_minutes is not None:
-        sla = shared.select(
-            F.struct(
-                F.lit(float(sla_minutes)).alias("target_minutes"),
-                attainment_pct(F.col("_within"), F.col("_cards")).alias("attainment_pct"),
-            )
-        ).scalar()
-        cols.append(sla.alias("sla"))
-    return spark.range(1).select(*cols)
+        cols.append(F.col("_shared.sla").alias("sla"))
+    return one.select(*cols)
 
 
 REPORT_JSON_OPTIONS = {"ignoreNullFields": "false"}

@@ -53,9 +53,9 @@ def usable_events(feed: DataFrame) -> DataFrame:
 
 
 def split_feed(feed: DataFrame, events_dir: str, quarantine_dir: str) -> None:
-    """Write usable decoded events and quarantined records to their own folders."""
-    usable_events(feed).write.mode("overwrite").parquet(events_dir)
-    quarantined(feed).write.mode("overwrite").parquet(quarantine_dir)
+    """Write usable decoded events and quarantined records to their own new folders."""
+    usable_events(feed).write.mode("errorifexists").parquet(events_dir)
+    quarantined(feed).write.mode("errorifexists").parquet(quarantine_dir)
 
 
 def key_mismatches(feed: DataFrame) -> DataFrame:

@@ -36,11 +36,3 @@ def read_metrics(spark: SparkSession, metrics_dir: str, throughput_path: str) ->
         throughput.select("completed"),
         wip.select("window_start", "wip"),
     )
-
-
-def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
-    """Replace a Parquet table as a whole."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)

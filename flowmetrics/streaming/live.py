@@ -292,6 +292,70 @@ def live_aging_wip(events: DataFrame, out_path: str, checkpoint: str | None = No
     each batch the open cards are rebuilt from that complete state. Nothing is
     dropped as late and no card state is evicted.
     """
+    state = _creation_state(events, wf)
+    writer = (
+        state.writeStream.outputMode("complete")
+        .option("checkpointLocation", _checkpoint(out_path, checkpoint))
+        .foreachBatch(_current_table_writer(out_path, _aging_from_state))
+    )
+    return _start(writer, True)
+
+
+def live_sla_alerts(events: DataFrame, targets: DataFrame, out_path: str, checkpoint: str | None = None,
+                    wf: Workflow = DEFAULT_WORKFLOW) -> StreamingQuery:
+    """Raise an alert when an open card's age passes a cycle-time target.
+
+    Uses the same per-(card, creation) state as the live aging table. After
+    each batch, every open creation whose age at the latest event time exceeds
+    a target is written as that batch's breach set; ``sla_alerts`` keeps each
+    (target, card, creation) with the first batch that raised it. A card that
+    completes before its deadline never alerts.
+    """
+    bounds = targets.where(F.col("target_minutes").isNotNull()).agg(
+        F.collect_list(F.struct("target_id", "target_minutes")).alias("t")
+    )
+
+    def breaches(state: DataFrame) -> DataFrame:
+        aging = _aging_from_state(state).where(F.col("age_minutes").isNotNull())
+        with_bounds = aging.select("card_id", "created_at", "as_of", "age_minutes", bounds.scalar().alias("_b"))
+        return with_bounds.select(
+            F.explode(F.filter("_b", lambda t: F.col("age_minutes") > t["target_minutes"])).alias("_t"),
+            "card_id",
+            "created_at",
+            "as_of",
+        ).select(
+            F.col("_t.target_id").alias("target_id"),
+            F.col("_t.target_minutes").alias("target_minutes"),
+            "card_id",
+            "created_at",
+            "as_of",
+        ).distinct()
+
+    state = _creation_state(events, wf)
+    writer = (
+        state.writeStream.outputMode("complete")
+        .option("checkpointLocation", _checkpoint(out_path, checkpoint))
+        .foreachBatch(_current_table_writer(out_path, breaches))
+    )
+    return _start(writer, True)
+
+
+def sla_alerts(breach_sets: DataFrame) -> DataFrame:
+    """One alert per (target, card, creation): when it was first seen breaching and its deadline."""
+    first = breach_sets.groupBy("target_id", "target_minutes", "card_id", "created_at").agg(
+        F.min("batch_id").alias("alert_batch"), F.min("as_of").alias("detected_at")
+    )
+    return first.select(
+        "target_id",
+        "card_id",
+        "created_at",
+        (F.col("created_at") + F.make_dt_interval(secs=F.col("target_minutes") * F.lit(60.0))).alias("deadline"),
+        "detected_at",
+        "alert_batch",
+    )
+
+
+def _creation_state(events: DataFrame, wf: Workflow) -> DataFrame:
     created = F.col(wf.event_type) == F.lit(wf.created)
     keyed = events.select(
         F.col(wf.item).alias("card_id"),
@@ -300,17 +364,11 @@ def live_aging_wip(events: DataFrame, out_path: str, checkpoint: str | None = No
         F.coalesce(F.col(wf.event_type) == F.lit(wf.done), F.lit(False)).alias("_is_done"),
         F.col(wf.ts).alias("_ts"),
     )
-    state = keyed.groupBy("card_id", "created_at").agg(
+    return keyed.groupBy("card_id", "created_at").agg(
         F.count_if("_is_created").alias("creations"),
         F.max("_is_done").alias("done"),
         F.max("_ts").alias("latest"),
     )
-    writer = (
-        state.writeStream.outputMode("complete")
-        .option("checkpointLocation", _checkpoint(out_path, checkpoint))
-        .foreachBatch(_current_table_writer(out_path, _aging_from_state))
-    )
-    return _start(writer, True)
 
 
 def _aging_from_state(state: DataFrame) -> DataFrame:
@@ -383,3 +441,46 @@ def latest_batch(spark, out_path: str) -> DataFrame:
         if st.getPath().getName().startswith("batch_id=")
     ]
     return spark.read.parquet(f"{out_path.rstrip('/')}/batch_id={max(ids)}")
+
+
+def _card_order(wf: Workflow):
+    return F.struct(
+        F.col(wf.ts).alias("t"),
+        F.col(wf.event_id).alias("e"),
+        F.col(wf.from_status).alias("f"),
+        F.col(wf.to_status).alias("s"),
+    )
+
+
+def live_card_state(events: DataFrame, out_path: str, checkpoint: str | None = None,
+                    wf: Workflow = DEFAULT_WORKFLOW) -> StreamingQuery:
+    """Upsert per-card state each micro-batch: the cards a batch touched, with their latest row,
+    event count and done flag, are written as that batch's upserts (update mode)."""
+    timed = events.where(F.col(wf.item).isNotNull() & F.col(wf.ts).isNotNull())
+    state = timed.groupBy(F.col(wf.item).alias("card_id")).agg(
+        F.max(_card_order(wf)).alias("last"),
+        F.count(F.lit(1)).alias("events"),
+        F.max(F.coalesce(F.col(wf.event_type) == F.lit(wf.done), F.lit(False))).alias("done"),
+    )
+    return updates_to_parquet(state, out_path, checkpoint)
+
+
+def card_state_table(history: DataFrame, upserts: DataFrame, wf: Workflow = DEFAULT_WORKFLOW) -> DataFrame:
+    """Current state per card: the history's state merged with the latest upsert of each card.
+
+    The three parts merge associatively (latest row by card order, summed
+    counts, any completion), so history and stream state combine exactly.
+    """
+    timed = history.where(F.col(wf.item).isNotNull() & F.col(wf.ts).isNotNull())
+    base = timed.groupBy(F.col(wf.item).alias("card_id")).agg(
+        F.max(_card_order(wf)).alias("last"),
+        F.count(F.lit(1)).alias("events"),
+        F.max(F.coalesce(F.col(wf.event_type) == F.lit(wf.done), F.lit(False))).alias("done"),
+    )
+    live_rows = latest_updates(upserts, ["card_id"])
+    merged = base.unionByName(live_rows.select("card_id", "last", "events", "done")).groupBy("card_id").agg(
+        F.max("last").alias("last"), F.sum("events").cast("bigint").alias("events"), F.max("done").alias("done")
+    )
+    return merged.select(
+        "card_id", F.col("last.s").alias("status"), F.col("last.t").alias("updated_at"), "events", "done"
+    )

@@ -118,3 +118,28 @@ def test_live_wip_and_aging_tables(spark, scratch):
     live.live_wip_timeline(_stream(spark, landing), f"{scratch}/wip").awaitTermination()
     wip = live.latest_batch(spark, f"{scratch}/wip").collect()
     assert [(r.window_start.hour, r.completed, r.wip) for r in wip] == [(11, 1, -1)]
+
+
+def test_card_state_upserts_merge_with_history(spark, scratch):
+    from helpers import created, events
+
+    landing = f"{scratch}/landing"
+    land(landing, 0, [("card_done", "A", at(10))])
+    land(landing, 1, [("card_created", "B", at(11)), ("card_done", "A", at(9))])
+    live.live_card_state(_stream(spark, landing), f"{scratch}/upserts").awaitTermination()
+    history = events(spark, [created("A", at(8)), created("C", at(7))])
+    got = {r.card_id: (r.status, r.updated_at, r.events, r.done)
+           for r in live.card_state_table(history, spark.read.parquet(f"{scratch}/upserts")).collect()}
+    assert got == {"A": ("done", at(10), 3, True), "B": ("todo", at(11), 1, False), "C": ("todo", at(7), 1, False)}
+
+
+def test_sla_alerts_first_batch_and_no_alert_after_completion(spark, scratch):
+    landing = f"{scratch}/landing"
+    land(landing, 0, [("card_created", "A", at(9)), ("card_created", "B", at(9))])
+    land(landing, 1, [("card_done", "B", at(9, 30)), ("card_moved", "X", at(10, 30))])
+    land(landing, 2, [("card_moved", "X", at(12))])
+    targets = spark.createDataFrame([(1, 60.0), (2, 120.0), (3, None)], "target_id bigint, target_minutes double")
+    live.live_sla_alerts(_stream(spark, landing), targets, f"{scratch}/b").awaitTermination()
+    got = {(r.target_id, r.card_id, r.alert_batch, r.deadline) for r in
+           live.sla_alerts(spark.read.parquet(f"{scratch}/b")).collect()}
+    assert got == {(1, "A", 1, at(10)), (2, "A", 2, at(11))}
