@@ -138,3 +138,23 @@ def wip_timeline(events: DataFrame, every: str = "1 hour", wf: Workflow = DEFAUL
     negative on a log that starts mid-flow.
     """
     return running_wip(wip_counts(events, every, wf))
+
+
+# A well-formed card key is <BOARD>-<number> with an upper-case board code.
+CARD_KEY = r"^([A-Z]+)-([0-9]+)$"
+
+
+def throughput_by_board(events: DataFrame, every: str = "1 day", wf: Workflow = DEFAULT_WORKFLOW) -> DataFrame:
+    """Completions per window and board, the board being the prefix of a well-formed card key.
+
+    Completions whose card id is not a well-formed key (lower-cased, free
+    text, null) are counted under a null board, so the boards sum to the
+    window's throughput.
+    """
+    done = completions(events, wf)
+    board = F.when(F.col(wf.item).rlike(CARD_KEY), F.regexp_extract(F.col(wf.item), CARD_KEY, 1))
+    return (
+        done.groupBy(F.window(wf.ts, every).alias("w"), board.alias("board"))
+        .agg(F.count(F.lit(1)).alias("completed"))
+        .select(F.col("w.start").alias("window_start"), "board", "completed")
+    )

@@ -45,6 +45,10 @@ def throughput_hourly_gapfilled(spark: SparkSession, folder: str) -> DataFrame:
     return flow.throughput_gapfilled(throughput_hourly(spark, folder))
 
 
+def throughput_by_board_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return core.throughput_by_board(_events(spark, folder), "1 day")
+
+
 def throughput_total(spark: SparkSession, folder: str) -> DataFrame:
     return report.throughput_total(throughput_hourly(spark, folder))
 

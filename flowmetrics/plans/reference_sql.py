@@ -19,6 +19,15 @@ HOURLY_THROUGHPUT = _THROUGHPUT.format(us=3_600_000_000, s=3600)
 DAILY_THROUGHPUT = _THROUGHPUT.format(us=86_400_000_000, s=86400)
 WEEKLY_THROUGHPUT = _THROUGHPUT.format(us=604_800_000_000, s=604800)
 
+DAILY_THROUGHPUT_BY_BOARD = r"""
+SELECT to_timestamp(floor(epoch_us(ts) / 86400000000) * 86400) AS window_start,
+       CASE WHEN regexp_full_match(card_id, '([A-Z]+)-([0-9]+)') THEN regexp_extract(card_id, '^([A-Z]+)-', 1) END
+         AS board,
+       count(*)::BIGINT AS completed
+FROM card_events WHERE event_type = 'card_done' AND ts IS NOT NULL
+GROUP BY 1, 2
+"""
+
 CYCLE_ROWS = """
 SELECT c.card_id, c.ts AS created_at, d.ts AS done_at,
        (floor(epoch_us(d.ts) / 1000000) - floor(epoch_us(c.ts) / 1000000)) / 60.0 AS cycle_minutes

@@ -12,6 +12,7 @@ PAIRS = {
     "throughput_weekly": (q.throughput_weekly, r.WEEKLY_THROUGHPUT),
     "throughput_hourly_gapfilled": (q.throughput_hourly_gapfilled, r.HOURLY_THROUGHPUT_GAPFILLED),
     "throughput_total": (q.throughput_total, r.THROUGHPUT_TOTAL),
+    "throughput_by_board_daily": (q.throughput_by_board_daily, r.DAILY_THROUGHPUT_BY_BOARD),
     "cycle_times": (q.cycle_times, r.CYCLE_ROWS),
     "cycle_time_summary_exact": (q.cycle_time_summary_exact, r.CYCLE_TIME_SUMMARY_EXACT),
     "cycle_time_histogram": (q.cycle_time_histogram, r.CYCLE_TIME_HISTOGRAM),
