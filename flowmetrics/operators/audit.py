@@ -14,9 +14,9 @@ from flowmetrics.model import DEFAULT_WORKFLOW, EVENT_COLUMNS, Workflow
 from flowmetrics.operators.sequence import hour_bucket, with_neighbours
 
 
-def card_order(wf: Workflow = DEFAULT_WORKFLOW) -> list[Column]:
-    """The order of a card's rows: time, then event id and statuses, nulls first."""
-    return [F.col(c).asc_nulls_first() for c in (wf.ts, wf.event_id, wf.from_status, wf.to_status)]
+def card_order(wf: Workflow = DEFAULT_WORKFLOW) -> list[str]:
+    """The order of a card's rows: time, then event id and statuses, each ascending with nulls first."""
+    return [wf.ts, wf.event_id, wf.from_status, wf.to_status]
 
 
 def _legal_transition(wf: Workflow) -> Column:

@@ -28,34 +28,37 @@ def hour_bucket(ts: Column) -> Column:
 def with_neighbours(
     df: DataFrame,
     keys: Sequence[str],
-    order: Sequence[Column],
+    order: Sequence[str],
     bucket: Column,
     prev: dict[str, Column] | None = None,
     nxt: dict[str, Column] | None = None,
 ) -> DataFrame:
     """Add ``prev`` values of the previous row and ``nxt`` values of the next row per key.
 
-    ``order`` are sort expressions (with their null ordering); ``bucket`` must be
-    a non-decreasing function of that order (a range of its leading column)
-    that is never null. Missing neighbours give null.
+    Rows of a key are ordered by the ``order`` columns, ascending with nulls
+    first. ``bucket`` must be a non-decreasing function of that order (a range
+    of its leading column) that is never null. Missing neighbours give null.
     """
     prev = prev or {}
     nxt = nxt or {}
     keys = list(keys)
     grp = keys + ["_bucket"]
-    w = Window.partitionBy(*grp).orderBy(*order)
-    local = df.withColumn("_bucket", bucket).select(
+    base = df.withColumn("_bucket", bucket)
+    w = Window.partitionBy(*grp).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    local = base.select(
         "*",
         F.row_number().over(w).alias("_rn"),
         F.lead(F.lit(1)).over(w).isNull().alias("_last"),
         *[F.lag(c).over(w).alias(f"_lp_{n}") for n, c in prev.items()],
         *[F.lead(c).over(w).alias(f"_ln_{n}") for n, c in nxt.items()],
     )
-    # One summary row per (key, bucket): the values of its last and first rows.
-    edges = local.where(F.col("_rn").eqNullSafe(1) | F.col("_last"))
-    summary = edges.groupBy(*grp).agg(
-        *[F.max(F.when(F.col("_last"), c)).alias(f"_gl_{n}") for n, c in prev.items()],
-        *[F.max(F.when(F.col("_rn") == 1, c)).alias(f"_gf_{n}") for n, c in nxt.items()],
+    # One summary row per (key, bucket) with the values of its first and last
+    # rows; struct ordering puts nulls first, matching the window order. It is
+    # a plain aggregate, combined map-side, with no sort.
+    sort_key = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)])
+    summary = base.groupBy(*grp).agg(
+        *[F.max_by(c, sort_key).alias(f"_gl_{n}") for n, c in prev.items()],
+        *[F.min_by(c, sort_key).alias(f"_gf_{n}") for n, c in nxt.items()],
     )
     across = Window.partitionBy(*keys).orderBy("_bucket")
     links = summary.select(
@@ -64,9 +67,8 @@ def with_neighbours(
         *[F.lead(f"_gf_{n}").over(across).alias(f"_gn_{n}") for n in nxt],
     )
     joined = local.join(links, grp, "inner")
-    out = joined.select(
-        *[c for c in df.columns],
+    return joined.select(
+        *df.columns,
         *[F.when(F.col("_rn") == 1, F.col(f"_gp_{n}")).otherwise(F.col(f"_lp_{n}")).alias(n) for n in prev],
         *[F.when(F.col("_last"), F.col(f"_gn_{n}")).otherwise(F.col(f"_ln_{n}")).alias(n) for n in nxt],
     )
-    return out

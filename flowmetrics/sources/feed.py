@@ -93,7 +93,7 @@ def offset_audit(feed: DataFrame, bucket_rows: int = OFFSET_BUCKET_ROWS) -> Data
     linked = with_neighbours(
         per_offset,
         keys=["feed_partition"],
-        order=[F.col("feed_offset").asc()],
+        order=["feed_offset"],
         bucket=F.floor(F.col("feed_offset") / width).cast("bigint"),
         prev={"_prev_at": F.col("_at")},
     )

@@ -170,7 +170,13 @@ def late_drops(kept: DataFrame, counted: DataFrame) -> DataFrame:
     ).where(F.col("dropped") > 0)
 
 
-def watermark_probe(events: DataFrame, out_path: str, checkpoint: str | None = None, wf: Workflow = DEFAULT_WORKFLOW):
+def watermark_probe(
+    events: DataFrame,
+    out_path: str,
+    checkpoint: str | None = None,
+    wf: Workflow = DEFAULT_WORKFLOW,
+    available_now: bool = True,
+) -> StreamingQuery:
     """Per micro-batch: landing batch, record count and the latest completion time seen in it."""
     per_batch = events.select(
         "landing_batch",
@@ -189,7 +195,7 @@ def watermark_probe(events: DataFrame, out_path: str, checkpoint: str | None = N
     writer = (
         per_batch.writeStream.option("checkpointLocation", _checkpoint(out_path, checkpoint)).foreachBatch(write)
     )
-    return _start(writer, True)
+    return _start(writer, available_now)
 
 
 def watermark_trace(probe: DataFrame, delay_minutes: int = 10) -> DataFrame:
@@ -234,7 +240,13 @@ def capture_log(
     return _start(writer, available_now)
 
 
-def dedup_events(events: DataFrame, out_path: str, checkpoint: str | None = None, within: str | None = None):
+def dedup_events(
+    events: DataFrame,
+    out_path: str,
+    checkpoint: str | None = None,
+    within: str | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
     """Pass each non-null event id once. Without ``within`` the seen ids are kept for ever in the
     checkpoint; with it, only while the event time is inside that watermark."""
     rows = events.where(F.col("event_id").isNotNull()).select(
@@ -250,7 +262,7 @@ def dedup_events(events: DataFrame, out_path: str, checkpoint: str | None = None
         .option("checkpointLocation", _checkpoint(out_path, checkpoint))
         .option("path", out_path)
     )
-    return _start(writer, True)
+    return _start(writer, available_now)
 
 
 def _current_table_writer(out_path: str, build):
@@ -263,7 +275,7 @@ def _current_table_writer(out_path: str, build):
 
 
 def live_wip_timeline(events: DataFrame, out_path: str, every: str = "1 hour", checkpoint: str | None = None,
-                      wf: Workflow = DEFAULT_WORKFLOW) -> StreamingQuery:
+                      wf: Workflow = DEFAULT_WORKFLOW, available_now: bool = True) -> StreamingQuery:
     """Keep the WIP timeline current: window counts live in the state store and the
     running WIP is rebuilt after each batch, so a late move fixes all later windows."""
     moves = events.where(F.col(wf.to_status).isin(wf.active_status, wf.done_status) & F.col(wf.ts).isNotNull())
@@ -276,7 +288,7 @@ def live_wip_timeline(events: DataFrame, out_path: str, every: str = "1 hour", c
         .option("checkpointLocation", _checkpoint(out_path, checkpoint))
         .foreachBatch(_current_table_writer(out_path, _timeline_from_counts))
     )
-    return _start(writer, True)
+    return _start(writer, available_now)
 
 
 def _timeline_from_counts(counts: DataFrame) -> DataFrame:
@@ -284,7 +296,7 @@ def _timeline_from_counts(counts: DataFrame) -> DataFrame:
 
 
 def live_aging_wip(events: DataFrame, out_path: str, checkpoint: str | None = None,
-                   wf: Workflow = DEFAULT_WORKFLOW) -> StreamingQuery:
+                   wf: Workflow = DEFAULT_WORKFLOW, available_now: bool = True) -> StreamingQuery:
     """Keep the aging-WIP table current while the stream runs.
 
     The state store holds, per (card, creation time), the number of creation
@@ -298,11 +310,11 @@ def live_aging_wip(events: DataFrame, out_path: str, checkpoint: str | None = No
         .option("checkpointLocation", _checkpoint(out_path, checkpoint))
         .foreachBatch(_current_table_writer(out_path, _aging_from_state))
     )
-    return _start(writer, True)
+    return _start(writer, available_now)
 
 
 def live_sla_alerts(events: DataFrame, targets: DataFrame, out_path: str, checkpoint: str | None = None,
-                    wf: Workflow = DEFAULT_WORKFLOW) -> StreamingQuery:
+                    wf: Workflow = DEFAULT_WORKFLOW, available_now: bool = True) -> StreamingQuery:
     """Raise an alert when an open card's age passes a cycle-time target.
 
     Uses the same per-(card, creation) state as the live aging table. After
@@ -337,7 +349,7 @@ def live_sla_alerts(events: DataFrame, targets: DataFrame, out_path: str, checkp
         .option("checkpointLocation", _checkpoint(out_path, checkpoint))
         .foreachBatch(_current_table_writer(out_path, breaches))
     )
-    return _start(writer, True)
+    return _start(writer, available_now)
 
 
 def sla_alerts(breach_sets: DataFrame) -> DataFrame:
@@ -390,18 +402,18 @@ def _aging_from_state(state: DataFrame) -> DataFrame:
 
 
 def live_event_counts(events: DataFrame, out_path: str, every: str = "1 hour", checkpoint: str | None = None,
-                      wf: Workflow = DEFAULT_WORKFLOW) -> StreamingQuery:
+                      wf: Workflow = DEFAULT_WORKFLOW, available_now: bool = True) -> StreamingQuery:
     """Hourly event counts per event type, exactly as decoded, in update mode."""
     counts = (
         events.where(F.col(wf.ts).isNotNull())
         .groupBy(F.window(wf.ts, every).start.alias("window_start"), F.col(wf.event_type).alias("event_type"))
         .agg(F.count(F.lit(1)).alias("events"))
     )
-    return updates_to_parquet(counts, out_path, checkpoint)
+    return updates_to_parquet(counts, out_path, checkpoint, available_now)
 
 
 def pair_cycles(events: DataFrame, out_path: str, checkpoint: str | None = None,
-                wf: Workflow = DEFAULT_WORKFLOW) -> StreamingQuery:
+                wf: Workflow = DEFAULT_WORKFLOW, available_now: bool = True) -> StreamingQuery:
     """Cycle times on the stream: a stream-stream inner join of creations and completions by card.
 
     Each pair is emitted once, when its second event arrives. Without a
@@ -427,7 +439,7 @@ def pair_cycles(events: DataFrame, out_path: str, checkpoint: str | None = None,
         .option("checkpointLocation", _checkpoint(out_path, checkpoint))
         .option("path", out_path)
     )
-    return _start(writer, True)
+    return _start(writer, available_now)
 
 
 def latest_batch(spark, out_path: str) -> DataFrame:
@@ -453,7 +465,7 @@ def _card_order(wf: Workflow):
 
 
 def live_card_state(events: DataFrame, out_path: str, checkpoint: str | None = None,
-                    wf: Workflow = DEFAULT_WORKFLOW) -> StreamingQuery:
+                    wf: Workflow = DEFAULT_WORKFLOW, available_now: bool = True) -> StreamingQuery:
     """Upsert per-card state each micro-batch: the cards a batch touched, with their latest row,
     event count and done flag, are written as that batch's upserts (update mode)."""
     timed = events.where(F.col(wf.item).isNotNull() & F.col(wf.ts).isNotNull())
@@ -462,7 +474,7 @@ def live_card_state(events: DataFrame, out_path: str, checkpoint: str | None = N
         F.count(F.lit(1)).alias("events"),
         F.max(F.coalesce(F.col(wf.event_type) == F.lit(wf.done), F.lit(False))).alias("done"),
     )
-    return updates_to_parquet(state, out_path, checkpoint)
+    return updates_to_parquet(state, out_path, checkpoint, available_now)
 
 
 def card_state_table(history: DataFrame, upserts: DataFrame, wf: Workflow = DEFAULT_WORKFLOW) -> DataFrame:

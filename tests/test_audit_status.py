@@ -29,10 +29,10 @@ def test_neighbours_match_plain_window_across_buckets(spark):
                      at(i % 24, i % 60, day=1 + i % 5) if i % 17 else None))
     rows += rows[:20]
     ev = events(spark, rows)
-    order = [F.col(c).asc_nulls_first() for c in ("ts", "event_id", "from_status", "to_status")]
+    order = ["ts", "event_id", "from_status", "to_status"]
     bucket = F.coalesce(F.floor(F.unix_micros("ts") / F.lit(3_600_000_000)), F.lit(-(2**63))).cast("bigint")
     got = with_neighbours(ev, ["card_id"], order, bucket, prev={"p": F.col("to_status")}, nxt={"n": F.col("ts")})
-    w = Window.partitionBy("card_id").orderBy(*order)
+    w = Window.partitionBy("card_id").orderBy(*[F.col(c).asc_nulls_first() for c in order])
     want = ev.select("*", F.lag("to_status").over(w).alias("p"), F.lead("ts").over(w).alias("n"))
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
 
