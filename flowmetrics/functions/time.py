@@ -12,32 +12,29 @@ from pyspark.sql import functions as F
 # ISO-8601 text accepted as an event time: a date, optionally followed by
 # 'T' or one space and HH:mm:ss, an optional fraction of up to six digits
 # and an optional offset 'Z', '+HH:MM' or '-HH:MM'. No offset means UTC.
-ISO_INSTANT = r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2}:\d{2})(?:\.(\d{1,6}))?(Z|[+-]\d{2}:\d{2})?)?$"
+ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}(?:[T ]\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?(?:Z|[+-]\d{2}:\d{2})?)?$"
 
-_NORMAL_FORM = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+# Parse pattern of the normal form: fraction of 1 to 6 digits optional,
+# offset 'Z' or '+HH:MM'/'-HH:MM'.
+_NORMAL_FORM = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
 
 
 def parse_iso_instant(text: Column) -> Column:
     """ISO-8601 text to a timestamp; anything else, digits-only included, gives null.
 
-    The text is rewritten to one normal form with an explicit offset, so the
-    session time zone never changes the instant, and parsed with
-    ``try_to_timestamp`` so an impossible date is null instead of an error.
+    One regular-expression test validates the text; it is then brought to a
+    normal form with 'T' and an explicit offset (UTC when none is given, so the
+    session time zone never changes the instant) and parsed with
+    ``try_to_timestamp``, so an impossible date is null instead of an error.
     """
-    matched = text.rlike(ISO_INSTANT)
-    date = F.regexp_extract(text, ISO_INSTANT, 1)
-    clock = F.regexp_extract(text, ISO_INSTANT, 2)
-    frac = F.regexp_extract(text, ISO_INSTANT, 3)
-    offset = F.regexp_extract(text, ISO_INSTANT, 4)
+    has_clock = F.length(text) > 10
+    has_offset = has_clock & (text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-"))
     normal = F.concat(
-        date,
-        F.lit("T"),
-        F.when(clock == "", F.lit("00:00:00")).otherwise(clock),
-        F.lit("."),
-        F.rpad(frac, 6, "0"),
-        F.when((offset == "") | (offset == "Z"), F.lit("+00:00")).otherwise(offset),
+        F.translate(text, " ", "T"),
+        F.when(has_clock, F.lit("")).otherwise(F.lit("T00:00:00")),
+        F.when(has_offset, F.lit("")).otherwise(F.lit("+00:00")),
     )
-    return F.when(matched, F.try_to_timestamp(normal, F.lit(_NORMAL_FORM)))
+    return F.when(text.rlike(ISO_INSTANT), F.try_to_timestamp(normal, F.lit(_NORMAL_FORM)))
 
 
 def window_start(ts: Column, every: str) -> Column:
