@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowmetrics.functions.stats import attainment_pct
@@ -23,44 +23,49 @@ def sla_attainment(cycle: DataFrame, target_minutes: float) -> DataFrame:
 def sla_attainment_by_target(cycle: DataFrame, targets: DataFrame) -> DataFrame:
     """Attainment for every row of a target table (target_id, target_minutes, label).
 
-    Each cycle row is placed once, by the number of distinct targets below its
-    duration, so the work is one pass over the cycle rows plus a cumulative sum
-    over at most (targets + 1) buckets; no row is paired with every target.
+    Each cycle row is placed once, in the slot given by the number of distinct
+    targets below its duration, so the cycle rows are read in one pass and
+    reduced to at most (targets + 2) slot counts; no row is paired with every
+    target. A target at position i covers the slots up to i.
     """
     thresholds = targets.where(F.col("target_minutes").isNotNull()).agg(
         F.sort_array(F.collect_set("target_minutes")).alias("t")
-    ).scalar()
-    placed = cycle.select("cycle_minutes", thresholds.alias("_t")).select(
+    )
+    placed = cycle.select("cycle_minutes", thresholds.scalar().alias("_t")).select(
         F.when(
             F.col("cycle_minutes").isNotNull(),
             F.size(F.filter("_t", lambda t: t < F.col("cycle_minutes"))),
         ).alias("slot")
     )
-    per_slot = placed.groupBy("slot").agg(F.count(F.lit(1)).alias("n"))
-    total = per_slot.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("all"))
-    # A target at position i covers every row whose slot is at most i: a
-    # running sum over the slots 0 .. (distinct targets - 1).
-    slots = targets.agg(F.count(F.lit(1)).alias("_k")).select(
-        F.explode(F.sequence(F.lit(0), F.greatest(F.size(thresholds) - 1, F.lit(0)))).alias("slot")
-    )
-    upto = Window.orderBy("slot").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cumulative = slots.join(per_slot, "slot", "left").select(
-        "slot", F.sum(F.coalesce(F.col("n"), F.lit(0))).over(upto).alias("_within")
+    counts = (
+        placed.groupBy("slot")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(
+            F.coalesce(F.sum("n"), F.lit(0)).alias("total"),
+            F.collect_list(F.struct("slot", "n")).alias("slots"),
+        )
+        .select(F.struct("total", "slots"))
+        .scalar()
     )
     ranked = targets.select(
         "target_id",
         "target_minutes",
         "label",
-        (F.array_position(thresholds, F.col("target_minutes")) - 1).cast("int").alias("slot"),
+        (F.array_position(thresholds.scalar(), F.col("target_minutes")) - 1).cast("int").alias("_pos"),
+        counts.alias("_c"),
+    )
+    within = F.aggregate(
+        F.filter("_c.slots", lambda e: e["slot"].isNotNull() & (e["slot"] <= F.col("_pos"))),
+        F.lit(0).cast("bigint"),
+        lambda acc, e: acc + e["n"],
     )
-    return ranked.join(cumulative, "slot", "left").select(
+    return ranked.select(
         "target_id",
         "target_minutes",
         "label",
-        F.when(
-            F.col("target_minutes").isNotNull(),
-            attainment_pct(F.coalesce(F.col("_within"), F.lit(0)), total.select("all").scalar()),
-        ).alias("attainment_pct"),
+        F.when(F.col("target_minutes").isNotNull(), attainment_pct(within, F.col("_c.total"))).alias(
+            "attainment_pct"
+        ),
     )
 
 
