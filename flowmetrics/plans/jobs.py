@@ -34,13 +34,23 @@ def _same_row() -> list:
 def new_rows(candidates: DataFrame, log: DataFrame) -> DataFrame:
     """Candidate rows equal (null-safely, on all six columns) to no log row; repeats among them kept.
 
-    Rows whose six columns are all null carry no event and are left out.
+    Rows whose six columns are all null carry no event and are left out. Only
+    log rows inside the candidates' time range (or without a time) can match,
+    so the log is filtered to that range before the anti-join shuffles it: an
+    append of a day of events touches that day of history, not all of it.
     """
     some_value = reduce(lambda a, b: a | b, [F.col(c).isNotNull() for c in EVENT_COLUMNS])
-    cand = candidates.select(*EVENT_COLUMNS).where(some_value).alias("n")
-    hist = log.select(*EVENT_COLUMNS).alias("h")
+    cand = candidates.select(*EVENT_COLUMNS).where(some_value)
+    span = cand.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).select(F.struct("lo", "hi")).scalar()
+    hist = log.select(*EVENT_COLUMNS).where(
+        F.col("ts").isNull() | ((F.col("ts") >= span["lo"]) & (F.col("ts") <= span["hi"]))
+    )
     cond = reduce(lambda a, b: a & b, _same_row())
-    return cand.join(hist, cond, "left_anti").select(*[F.col(f"n.{c}").alias(c) for c in EVENT_COLUMNS])
+    return (
+        cand.alias("n")
+        .join(hist.alias("h"), cond, "left_anti")
+        .select(*[F.col(f"n.{c}").alias(c) for c in EVENT_COLUMNS])
+    )
 
 
 def append_new_events(spark: SparkSession, history: DataFrame, incoming: DataFrame, log_path: str) -> DataFrame:
