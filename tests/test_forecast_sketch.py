@@ -1,6 +1,7 @@
 """Forecasts against the exact distribution, sketches against exact counts."""
 
 import datetime as dt
+from decimal import ROUND_HALF_UP, Decimal
 
 import numpy as np
 from helpers import events
@@ -70,5 +71,6 @@ def test_weekly_sketch_percentiles_rank_error(spark):
     n = len(srt)
     for p, got in ((0.5, r.median_minutes), (0.85, r.p85_minutes), (0.95, r.p95_minutes)):
         exact_rank = int(np.ceil(p * n)) - 1
-        ranks = np.nonzero(np.round(srt, 1) == got)[0]
+        rounded = np.array([float(Decimal(repr(float(v))).quantize(Decimal("0.1"), rounding=ROUND_HALF_UP)) for v in srt])
+        ranks = np.nonzero(np.abs(rounded - got) < 1e-9)[0]
         assert ranks.size and np.min(np.abs(ranks - exact_rank)) <= 0.01 * n
