@@ -63,9 +63,15 @@ def append_new_events(spark: SparkSession, history: DataFrame, incoming: DataFra
     if not path_exists(spark, log_path):
         history.select(*EVENT_COLUMNS).write.mode("errorifexists").parquet(log_path)
     log = spark.read.parquet(log_path)
-    fresh = new_rows(incoming, log)
+    run = uuid.uuid4().hex[:12]
+    # Stage the incoming rows once: decoding is the expensive part and both
+    # the time span and the anti-join read them; the staged copy also cuts
+    # the lineage if an executor is lost.
+    incoming_path = f"{log_path.rstrip('/')}_incoming-{run}"
+    incoming.select(*EVENT_COLUMNS).write.mode("errorifexists").parquet(incoming_path)
+    fresh = new_rows(spark.read.parquet(incoming_path), log)
     # Materialise the delta before appending: it is computed from the log it extends.
-    staged = f"{log_path.rstrip('/')}_staging-{uuid.uuid4().hex[:12]}"
+    staged = f"{log_path.rstrip('/')}_staging-{run}"
     fresh.write.mode("errorifexists").parquet(staged)
     spark.read.parquet(staged).write.mode("append").parquet(log_path)
     return spark.read.parquet(log_path)
