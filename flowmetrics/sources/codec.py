@@ -36,16 +36,21 @@ ENCODE_OPTIONS = {
 }
 
 
+def _ends_as_object(payload: Column) -> Column:
+    # The JSON reader stops after the first value, so text after the closing
+    # brace would go unnoticed; such a payload is malformed.
+    return F.rtrim(payload, F.lit(" \t\n\r")).endswith("}")
+
+
 def parse_payload(payload: Column) -> Column:
     """The wire struct of a JSON payload; null when it is not a readable JSON object."""
     wire = F.from_json(payload, WIRE_SCHEMA, _JSON_OPTIONS)
-    return F.when(wire.isNotNull() & wire[_CORRUPT].isNull(), wire)
+    return F.when(wire.isNotNull() & wire[_CORRUPT].isNull() & _ends_as_object(payload), wire)
 
 
 def is_json_object(payload: Column) -> Column:
     """True when the payload parses as a JSON object."""
-    wire = F.from_json(payload, WIRE_SCHEMA, _JSON_OPTIONS)
-    return F.coalesce(wire.isNotNull() & wire[_CORRUPT].isNull(), F.lit(False))
+    return F.coalesce(parse_payload(payload).isNotNull(), F.lit(False))
 
 
 def decoded_columns(wire: Column) -> list[Column]:

@@ -111,8 +111,8 @@ def offset_audit(feed: DataFrame, bucket_rows: int = OFFSET_BUCKET_ROWS) -> Data
 def schema_census(feed: DataFrame) -> DataFrame:
     """Per top-level JSON key: records holding it, JSON-null values and non-string values."""
     spark = feed.sparkSession
-    objects = feed.select(F.try_parse_json(F.col("payload")).alias("v")).where(
-        F.col("v").isNotNull() & F.schema_of_variant(F.col("v")).startswith("OBJECT")
+    objects = feed.where(is_json_object(F.col("payload"))).select(F.try_parse_json(F.col("payload")).alias("v")).where(
+        F.col("v").isNotNull()
     )
     pairs = spark.sql(
         "SELECT key, schema_of_variant(value) AS kind FROM {objects}, LATERAL variant_explode(v)",

@@ -24,8 +24,9 @@ def test_decode_well_formed(spark):
 
 def test_decode_bad_records_give_nulls(spark):
     # Deliberately broken payloads, made up for the test.
-    rows = _decode(spark, ["{oops", "", None, "[1, 2]", '"text"', "12"])
-    assert rows == [(None,) * 6] * 6
+    rows = _decode(spark, ["{oops", "", None, "[1, 2]", '"text"', "12", '{"event_id": "a"} junk'])
+    assert rows == [(None,) * 6] * 7
+    assert _decode(spark, ['{"event_id": "a"}\n '])[0][0] == "a"
 
 
 def test_decode_times(spark):
