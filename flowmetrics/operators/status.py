@@ -61,9 +61,8 @@ def flow_efficiency(events: DataFrame, wf: Workflow = DEFAULT_WORKFLOW) -> DataF
         F.sum("_m").alias("elapsed_minutes"),
     )
     return per_card.join(finished, "card_id", "left_semi").withColumn(
-        "efficiency_pct", F.try_divide(F.col("active_minutes") * F.lit(100.0), F.col("elapsed_minutes"))
-    ).withColumn(
-        "efficiency_pct", F.when(F.col("elapsed_minutes") != 0, F.col("efficiency_pct"))
+        "efficiency_pct",
+        F.when(F.col("elapsed_minutes") != 0, F.col("active_minutes") * F.lit(100.0) / F.col("elapsed_minutes")),
     )
 
 
