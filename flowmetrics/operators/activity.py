@@ -31,3 +31,12 @@ def approx_active_cards_daily(events: DataFrame, wf: Workflow = DEFAULT_WORKFLOW
     return daily_card_sketches(events, wf).select(
         "day_start", "events", F.hll_sketch_estimate("sketch").alias("active_cards")
     )
+
+
+def active_cards_between(sketches: DataFrame, start, end) -> DataFrame:
+    """Approximate distinct cards touched in ``[start, end)`` by merging stored day sketches."""
+    picked = sketches.where((F.col("day_start") >= F.lit(start)) & (F.col("day_start") < F.lit(end)))
+    return picked.agg(
+        F.coalesce(F.sum("events"), F.lit(0)).cast("bigint").alias("events"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("sketch")), F.lit(0)).alias("active_cards"),
+    )

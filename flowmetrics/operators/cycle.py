@@ -100,6 +100,31 @@ def approx_cycle_percentiles_weekly(cycle: DataFrame, k: int = KLL_K) -> DataFra
     )
 
 
+def rollup_cycle_percentiles(sketches: DataFrame, start, end) -> DataFrame:
+    """Percentiles over the weeks in ``[start, end)`` from stored weekly sketches, without rescanning events.
+
+    ``sketches`` is the output of ``weekly_cycle_sketches`` (or a table written
+    from it); the weekly KLL sketches merge into one, whose rank error stays
+    that of a single sketch.
+    """
+    picked = sketches.where((F.col("week_start") >= F.lit(start)) & (F.col("week_start") < F.lit(end)))
+    merged = picked.agg(
+        F.coalesce(F.sum("cards"), F.lit(0)).cast("bigint").alias("cards"),
+        F.coalesce(F.sum("timed"), F.lit(0)).cast("bigint").alias("timed"),
+        F.expr("kll_merge_agg_double(sketch)").alias("sketch"),
+    )
+    names = ("median_minutes", "p85_minutes", "p95_minutes")
+    return merged.select(
+        "cards",
+        *[
+            round_half_up(
+                F.when(F.col("timed") > 0, F.expr(f"kll_sketch_get_quantile_double(sketch, {p})"))
+            ).alias(name)
+            for p, name in zip(REPORT_PERCENTILES, names)
+        ],
+    )
+
+
 def rolling_p85_cycle_time(cycle: DataFrame, days: int = 30) -> DataFrame:
     """Per UTC day: exact p85 of cycle rows completed in the trailing ``days`` days.
 

@@ -74,3 +74,29 @@ def test_weekly_sketch_percentiles_rank_error(spark):
         rounded = np.array([float(Decimal(repr(float(v))).quantize(Decimal("0.1"), rounding=ROUND_HALF_UP)) for v in srt])
         ranks = np.nonzero(np.abs(rounded - got) < 1e-9)[0]
         assert ranks.size and np.min(np.abs(ranks - exact_rank)) <= 0.01 * n
+
+
+def test_sketch_rollups_match_exact_counts(spark):
+    rng = np.random.default_rng(3)
+    base = dt.datetime(2025, 1, 2)
+    rows = []
+    for i in range(6000):
+        done = base + dt.timedelta(days=int(i % 35))
+        rows.append((f"c{i % 2500}", "card_moved", f"c{i % 2500}", "todo", "doing", done))
+    ev = events(spark, rows)
+    day_sk = activity.daily_card_sketches(ev)
+    (r,) = activity.active_cards_between(day_sk, base, base + dt.timedelta(days=35)).collect()
+    assert r.events == 6000 and abs(r.active_cards - 2500) <= 0.05 * 2500
+    vals = rng.lognormal(6, 1, 6000).round(2)
+    cyc = spark.createDataFrame(
+        [(f"c{i}", base, base + dt.timedelta(days=int(i % 35)), float(v)) for i, v in enumerate(vals)],
+        "card_id string, created_at timestamp, done_at timestamp, cycle_minutes double",
+    )
+    sk = cycle.weekly_cycle_sketches(cyc)
+    (w,) = cycle.rollup_cycle_percentiles(sk, dt.datetime(2024, 12, 1), dt.datetime(2025, 3, 1)).collect()
+    assert w.cards == 6000
+    srt = np.sort(vals)
+    for p, got in ((0.5, w.median_minutes), (0.95, w.p95_minutes)):
+        rounded = np.array([float(Decimal(repr(float(v))).quantize(Decimal("0.1"), rounding=ROUND_HALF_UP)) for v in srt])
+        ranks = np.nonzero(np.abs(rounded - got) < 1e-9)[0]
+        assert ranks.size and np.min(np.abs(ranks - (int(np.ceil(p * 6000)) - 1))) <= 60
