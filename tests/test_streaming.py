@@ -143,3 +143,44 @@ def test_sla_alerts_first_batch_and_no_alert_after_completion(spark, scratch):
     got = {(r.target_id, r.card_id, r.alert_batch, r.deadline) for r in
            live.sla_alerts(spark.read.parquet(f"{scratch}/b")).collect()}
     assert got == {(1, "A", 1, at(10)), (2, "A", 2, at(11))}
+
+
+def _land_ids(landing, batch, records):
+    """Land records with explicit event ids: (event_id, event_type, card, ts)."""
+    folder = os.path.join(landing, f"landing_batch={batch}")
+    os.makedirs(folder, exist_ok=True)
+    payloads = [json.dumps({"event_id": e, "event_type": t, "card_id": c, "from_status": None,
+                            "to_status": "todo", "ts": ts.isoformat() + "+00:00"}) for e, t, c, ts in records]
+    schema = pa.schema([("feed_partition", pa.int32()), ("feed_offset", pa.int64()), ("record_key", pa.string()),
+                        ("payload", pa.string()), ("appended_at", pa.timestamp("us", tz="UTC"))])
+    table = pa.table({"feed_partition": [0] * len(records), "feed_offset": list(range(len(records))),
+                      "record_key": [r[2] for r in records], "payload": payloads,
+                      "appended_at": [at(23)] * len(records)}, schema=schema)
+    path = os.path.join(folder, "part-0.parquet")
+    pq.write_table(table, path)
+    os.utime(path, (_T0 + batch, _T0 + batch))
+
+
+def test_dedup_within_watermark_forgets_old_ids(spark, scratch):
+    landing = f"{scratch}/landing"
+    _land_ids(landing, 0, [("e1", "card_created", "A", at(9)), ("e1", "card_created", "A", at(9, 5))])
+    _land_ids(landing, 1, [("e9", "card_created", "Z", at(12))])
+    # The watermark (11:50) has passed e1's expiry; its key is evicted at the
+    # end of the next batch, after which the id passes again.
+    _land_ids(landing, 2, [("e8", "card_created", "Y", at(12, 10))])
+    _land_ids(landing, 3, [("e1", "card_created", "A", at(12, 30))])
+    live.dedup_events(_stream(spark, landing), f"{scratch}/wm", within="10 minutes").awaitTermination()
+    live.dedup_events(_stream(spark, landing), f"{scratch}/all").awaitTermination()
+    within = sorted((r.event_id, r.ts) for r in spark.read.parquet(f"{scratch}/wm").collect())
+    assert within == [("e1", at(9)), ("e1", at(12, 30)), ("e8", at(12, 10)), ("e9", at(12))]
+    assert sorted(r.event_id for r in spark.read.parquet(f"{scratch}/all").collect()) == ["e1", "e8", "e9"]
+
+
+def test_stream_pairs_each_creation_with_each_completion_once(spark, scratch):
+    landing = f"{scratch}/landing"
+    _land_ids(landing, 0, [("a1", "card_created", "A", at(9)), ("b3", "card_done", "B", at(9, 30))])
+    _land_ids(landing, 1, [("a3", "card_done", "A", at(10)), ("b1", "card_created", "B", at(8))])
+    _land_ids(landing, 2, [("a4", "card_done", "A", at(11))])
+    live.pair_cycles(_stream(spark, landing), f"{scratch}/pairs").awaitTermination()
+    got = sorted((r.card_id, r.cycle_minutes) for r in spark.read.parquet(f"{scratch}/pairs").collect())
+    assert got == [("A", 60.0), ("A", 120.0), ("B", 90.0)]
