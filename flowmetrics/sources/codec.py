@@ -39,7 +39,8 @@ ENCODE_OPTIONS = {
 def _ends_as_object(payload: Column) -> Column:
     # The JSON reader stops after the first value, so text after the closing
     # brace would go unnoticed; such a payload is malformed.
-    return F.rtrim(payload, F.lit(" \t\n\r")).endswith("}")
+    # Most payloads end with the brace itself; only the others are trimmed.
+    return payload.endswith("}") | F.rtrim(payload, F.lit(" \t\n\r")).endswith("}")
 
 
 def parse_payload(payload: Column) -> Column:
