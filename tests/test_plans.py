@@ -66,3 +66,15 @@ def test_no_cross_join_when_nothing_is_broadcast(spark, name):
     for plan in plans:
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
         assert "Join Cross" not in plan
+
+
+@pytest.mark.parametrize(
+    "name,schema",
+    [
+        ("feed_decode", "struct<payload:string>"),
+        ("feed_arrival_lag", "struct<payload:string,appended_at:timestamp,landing_batch:bigint>"),
+        ("wip_timeline", "struct<to_status:string,ts:timestamp>"),
+    ],
+)
+def test_scans_read_only_needed_columns(spark, name, schema):
+    assert f"ReadSchema: {schema}" in _plan(getattr(q, name)(spark, data_dir("sf0.001")))
