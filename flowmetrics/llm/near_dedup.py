@@ -19,11 +19,10 @@ threshold shares no bucket with a probability near ``(1 - s**rows)**bands``,
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,13 +52,13 @@ def shingle_set(text: bytes | None, size: int) -> np.ndarray:
 
 def band_keys(shingles: np.ndarray, seeds: np.ndarray, rows: int) -> np.ndarray:
     """One key per band of the min-max signature; ``seeds`` has two numbers a permutation."""
-    flip, turn = seeds
+    flip, turn = seeds[:, :, None]
     least = np.full(len(flip), np.iinfo(np.uint64).max, np.uint64)
     most = np.zeros(len(flip), np.uint64)
     for start in range(0, len(shingles), 256):  # blocks that stay in the processor's cache
-        mixed = (shingles[start : start + 256, None] ^ flip) * turn
-        np.minimum(least, mixed.min(axis=0), out=least)
-        np.maximum(most, mixed.max(axis=0), out=most)
+        mixed = (shingles[start : start + 256] ^ flip) * turn
+        np.minimum(least, mixed.min(axis=1), out=least)
+        np.maximum(most, mixed.max(axis=1), out=most)
     bands = np.concatenate([least, most]).reshape(-1, rows)
     keys = np.arange(1, len(bands) + 1, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93)
     for row in range(rows):
@@ -74,25 +73,33 @@ def signatures(text_col: str, rules: Similarity) -> Column:
     permutations = rules.bands * rules.rows // 2
     seeds = np.random.default_rng(7).integers(1, 2**63, (2, permutations), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
-    @F.pandas_udf("n_shingles long, digest binary, bands array<long>")
-    def sign(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
-            rows = []
-            for text in texts:
-                shingles = shingle_set(text, rules.shingle)
-                if len(shingles):
-                    rows.append((len(shingles), xxhash.xxh3_128_digest(b" ".join(words(text))), band_keys(shingles, seeds, rules.rows).view(np.int64)))
-                else:
-                    rows.append((0, None, None))
-            yield pd.DataFrame(rows, columns=["n_shingles", "digest", "bands"])
+    @F.arrow_udf("n_shingles long, digest binary, bands array<long>")
+    def sign(texts: pa.Array) -> pa.Array:
+        sizes, digests, bands = [], [], []
+        for text in texts.to_pylist():
+            shingles = shingle_set(text, rules.shingle)
+            sizes.append(len(shingles))
+            digests.append(xxhash.xxh3_128_digest(b" ".join(words(text))) if len(shingles) else None)
+            bands.append(band_keys(shingles, seeds, rules.rows) if len(shingles) else shingles)
+        columns = [pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), list_array(bands)]
+        return pa.StructArray.from_arrays(columns, ["n_shingles", "digest", "bands"])
 
     return sign(utf8(text_col))
 
 
+def list_array(lists: list[np.ndarray]) -> pa.ListArray:
+    """Unsigned 64-bit arrays as one Arrow column of lists of longs."""
+    offsets = np.concatenate([[0], np.cumsum([len(x) for x in lists])]).astype(np.int32)
+    values = np.concatenate(lists).view(np.int64) if lists else np.zeros(0, np.int64)
+    return pa.ListArray.from_arrays(offsets, values)
+
+
 def shingles_of(text_col: str, size: int) -> Column:
-    @F.pandas_udf("array<long>")
-    def shingles(texts: pd.Series) -> pd.Series:
-        return pd.Series([shingle_set(text, size).view(np.int64) for text in texts], dtype=object)
+    """The sorted shingle hashes of each text."""
+
+    @F.arrow_udf("array<long>")
+    def shingles(texts: pa.Array) -> pa.Array:
+        return list_array([shingle_set(text, size) for text in texts.to_pylist()])
 
     return shingles(utf8(text_col))
 
@@ -170,7 +177,7 @@ def group_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     ids = weights.select("id")
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     ids = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
-    sets = stage.keep(source.join(ids, "id", "left_semi").select("id", shingles_of("text", rules.shingle).alias("shingles")).where(F.size("shingles") > 0), "sets")
+    sets = stage.keep(source.join(ids, "id", "left_semi").select("id", shingles_of("text", rules.shingle).alias("shingles")), "sets")
 
     def linked(pairs: DataFrame) -> DataFrame:
         left = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowmetrics.llm import near_dedup, packing, page_rules, secret_scan
+from flowmetrics.llm import decontaminate, near_dedup, packing, page_rules, secret_scan, weak_quality
 from flowmetrics.sources.tables import table
 
 TOKENIZER = "byte_bpe_50k.tiktoken"
@@ -32,6 +32,17 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     return near_dedup.group_copies(table(spark, folder, "documents"), rules=near_dedup.Similarity(shingle=4))
 
 
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, whole or edited, and where."""
+    return decontaminate.find_items(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents scored by the classifier that the labellers' votes train."""
+    scored = weak_quality.classify(table(spark, folder, "documents").select("doc_id", "text"))
+    return scored.select("doc_id", F.col("quality_score").alias("score"), F.col("quality_kept").alias("kept"))
+
+
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Credentials in each document: counts by kind and where they are."""
     found = secret_scan.scan_secrets(table(spark, folder, "documents"))
