@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowmetrics.llm import decontaminate, near_dedup, packing, page_rules, secret_scan, weak_quality
+from flowmetrics.llm import decontaminate, license_scan, near_dedup, packing, page_rules, secret_scan, warc, weak_quality
+from flowmetrics.plans.workspace import run_dir
 from flowmetrics.sources.tables import table
 
 TOKENIZER = "byte_bpe_50k.tiktoken"
@@ -32,6 +33,18 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     return near_dedup.group_copies(table(spark, folder, "documents"), rules=near_dedup.Similarity(shingle=4))
 
 
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices in documents, with the share of each that is there."""
+    return license_scan.scan_licenses(table(spark, folder, "documents"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages written to web archives and what the archives hold of each."""
+    warc.write_archives(table(spark, folder, "pages"), path := run_dir(spark, "archives"))
+    records = warc.read_archives(spark, path, with_payload=False)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url", "intact")
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark item, whole or edited, and where."""
     return decontaminate.find_items(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
