@@ -11,12 +11,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowmetrics.llm import decontaminate, license_scan, near_dedup, packing, page_rules, secret_scan, warc, weak_quality
+from flowmetrics.llm import decontaminate, license_scan, near_dedup, ngram_model, packing, page_rules, secret_scan, url_filter, warc, weak_quality
 from flowmetrics.plans.workspace import run_dir
 from flowmetrics.sources.tables import table
 
 TOKENIZER = "byte_bpe_50k.tiktoken"
 
+#: Sites with a fixed verdict.
+SITE_RULES = (
+    url_filter.Rule("block", "net"),
+    url_filter.Rule("allow", "example.net", "/en/"),
+    url_filter.Rule("block", "example.com", "/de/"),
+    url_filter.Rule("allow", "org", "/fr/"),
+)
+
 
 def host_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Documents worth keeping by their own quality and by their source's."""
@@ -38,6 +46,22 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     return license_scan.scan_licenses(table(spark, folder, "documents"))
 
 
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's url judged by the site rules, else by its words."""
+    return url_filter.judge_urls(table(spark, folder, "pages"), SITE_RULES)
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is under a model of the others; a seventh of them is held out of training."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    model = ngram_model.train(docs.where(~held_out))
+    return ngram_model.score_texts(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"), "score", "perplexity",
+    )
+
+
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Pages written to web archives and what the archives hold of each."""
     warc.write_archives(table(spark, folder, "pages"), path := run_dir(spark, "archives"))
