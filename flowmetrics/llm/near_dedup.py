@@ -8,9 +8,9 @@ Bands of the signature bring likely copies together. The steps:
 2. In every band bucket the member that shares most buckets is the hub. Each
    member is compared with its hubs only, so a group of n copies costs about n
    comparisons, and links form components.
-3. Members of one bucket that are still apart are compared with each other,
-   save those that provably match nothing: a document whose shingles are too
-   seldom found elsewhere cannot reach the similarity with anyone.
+3. Documents that share a bucket but are still apart are joined on the rarest of
+   their shingles, which any two that are similar enough must share. This finds
+   the links that no hub has, without comparing all members of a bucket.
 
 Every link is an exact comparison of both documents' full sets. A pair at the
 threshold shares no bucket with a probability near ``(1 - s**rows)**bands``,
@@ -24,7 +24,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowmetrics.llm.text import HASHES, gram_hashes, utf8, words
@@ -104,6 +104,20 @@ def shingles_of(text_col: str, size: int) -> Column:
     return shingles(utf8(text_col))
 
 
+def rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """Of each set (id, root, shingles) the rarest shingles that matter, as (id, root, n, shingle).
+
+    Two sets of ``percent`` similarity share so many shingles that, with all sets in
+    the same order, some shared one is among the first ``n - ceil(n * percent / 100) + 1``
+    of both. With the rarest first, texts that were changed too much meet hardly anyone.
+    """
+    pieces = sets.select("id", "root", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    counts = pieces.groupBy("shingle").agg(F.count("*").alias("found"))
+    order = Window.partitionBy("id").orderBy("found", "shingle")
+    placed = pieces.join(counts, "shingle").withColumn("place", F.row_number().over(order))
+    return placed.where(f"found > 1 and place <= n - ceil(n * {percent} / 100) + 1").select("id", "root", "n", "shingle")
+
+
 class Stage:
     """Tables of one run, written to the shared folder and read back, so that no later step computes them again."""
 
@@ -188,15 +202,14 @@ def group_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     links = stage.keep(linked(spokes), "hub-links")
     roots = components(links, stage, "hub-groups")
 
-    apart = labelled(ranked.select("band", "id", "n_shingles"), "id", roots, "root")
+    apart = labelled(ranked.select("band", "id"), "id", roots, "root")
     open_bands = apart.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("band")
-    apart = stage.keep(apart.join(open_bands, "band"), "apart")
-    pieces = sets.join(apart.select("id").distinct(), "id").select("id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
-    found_elsewhere = pieces.groupBy("shingle").agg(F.count("*").alias("found")).where("found > 1").select("shingle")
-    able = pieces.join(found_elsewhere, "shingle").groupBy("id").agg(F.count("*").alias("common"), F.first("n").alias("n")).where(f"common * 100 >= n * {rules.percent}").select("id")
-    able = stage.keep(apart.join(able, "id"), "able")
-    other = able.select("band", F.col("id").alias("b"), F.col("root").alias("root_b"), F.col("n_shingles").alias("n_b"))
-    rest = able.join(other, "band").where((F.col("id") > F.col("b")) & (F.col("root") != F.col("root_b")) & sized(F.col("n_shingles"), F.col("n_b"))).select(F.col("id").alias("a"), "b").distinct()
+    apart = stage.keep(apart.join(open_bands, "band").select("id", "root").distinct(), "apart")
+    rare = stage.keep(rarest_shingles(sets.join(apart, "id"), rules.percent), "rare")
+    split = rare.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("shingle")
+    rare = stage.keep(rare.join(split, "shingle"), "rare-apart")
+    other = rare.select("shingle", F.col("id").alias("b"), F.col("root").alias("root_b"), F.col("n").alias("n_b"))
+    rest = rare.join(other, "shingle").where((F.col("id") > F.col("b")) & (F.col("root") != F.col("root_b")) & sized(F.col("n"), F.col("n_b"))).select(F.col("id").alias("a"), "b").distinct()
     links = links.unionByName(linked(rest)).unionByName(same)
     roots = components(links, stage, "groups")
 
