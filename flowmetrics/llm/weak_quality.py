@@ -40,12 +40,13 @@ def labellers(signals: str) -> dict[str, tuple[Column, Column]]:
     """For each labeller when it votes bad and when it votes good; it abstains otherwise."""
     of = lambda name: F.col(f"{signals}.{name}")
     enough = of("n_words") >= 5
+    length = of("word_chars") / F.greatest(of("n_words"), F.lit(1))
     return {
         "symbols": (enough & (of("n_symbols") > 0.2 * of("n_words")), of("n_symbols") <= 0.02 * of("n_words")),
         "repetition": (enough & (of("n_repeat_words") > 0.3 * of("n_words")), of("n_repeat_words") <= 0.05 * of("n_words")),
         "capitals": (enough & (of("n_upper") > 0.6 * of("n_letters")), of("n_upper") <= 0.2 * of("n_letters")),
         "lines": (of("n_dup_lines") > 0.5 * of("n_lines"), of("n_dup_lines") == 0),
-        "word_length": (enough & ~(of("word_chars") / of("n_words")).between(2, 20), (of("word_chars") / of("n_words")).between(3, 12)),
+        "word_length": (enough & ~length.between(2, 20), length.between(3, 12)),
     }
 
 
