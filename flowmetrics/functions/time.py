@@ -59,3 +59,13 @@ def minutes_between(start: Column, end: Column) -> Column:
 def minutes_between_exact(start: Column, end: Column) -> Column:
     """Minutes from ``start`` to ``end`` to the microsecond."""
     return (F.unix_micros(end) - F.unix_micros(start)) / F.lit(60_000_000.0)
+
+
+def instants(first: Column, last: Column, step_seconds: int) -> Column:
+    """Array of instants from ``first`` to ``last`` in equal steps; null when either is.
+
+    Steps are elapsed seconds, so a day is 86,400 of them in every session time
+    zone, also across a clock change.
+    """
+    seconds = F.sequence(F.unix_seconds(first), F.unix_seconds(last), F.lit(step_seconds).cast("bigint"))
+    return F.transform(seconds, F.timestamp_seconds)

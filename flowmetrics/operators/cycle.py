@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowmetrics.functions.stats import REPORT_PERCENTILES, discrete_percentiles, round_half_up
-from flowmetrics.functions.time import day_start
+from flowmetrics.functions.stats import REPORT_PERCENTILES, discrete_percentiles, percentiles_from_counts, round_half_up
+from flowmetrics.functions.time import day_start, instants
 
 # KLL sketch size for weekly percentiles: k = 1000 keeps the normalized rank
 # error near 0.3 percent, well inside one percent of a week's rows.
@@ -17,15 +17,17 @@ def cycle_time_summary(cycle: DataFrame, exact: bool = False) -> DataFrame:
     """One row: count (null durations included), mean, median, p85, p95 and max, to one decimal.
 
     Percentiles are observed values. The approximate mode uses a sketch whose
-    rank error is about 1/10,000 of the rows; the exact mode uses
-    ``percentile_disc``. Only ``cycle_minutes`` is read.
+    rank error is about 1/10,000 of the rows; the exact mode ranks the counts of
+    distinct values. Only ``cycle_minutes`` is read.
     """
-    return cycle.agg(
-        F.count(F.lit(1)).alias("cards"),
-        F.avg("cycle_minutes").alias("_avg"),
-        discrete_percentiles("cycle_minutes", REPORT_PERCENTILES, exact).alias("_p"),
-        F.max("cycle_minutes").alias("_max"),
-    ).select(
+    basics = [F.count(F.lit(1)).alias("cards"), F.avg("cycle_minutes").alias("_avg"), F.max("cycle_minutes").alias("_max")]
+    if exact:
+        counts = cycle.groupBy("cycle_minutes").agg(F.count(F.lit(1)).alias("n"))
+        found = percentiles_from_counts(counts, [], "cycle_minutes", REPORT_PERCENTILES).select("p").scalar()
+        summary = cycle.agg(*basics).withColumn("_p", found)
+    else:
+        summary = cycle.agg(*basics, discrete_percentiles("cycle_minutes", REPORT_PERCENTILES, False).alias("_p"))
+    return summary.select(
         "cards",
         round_half_up(F.col("_avg")).alias("avg_minutes"),
         round_half_up(F.col("_p")[0]).alias("median_minutes"),
@@ -50,20 +52,15 @@ def _weekly(cycle: DataFrame) -> DataFrame:
 
 def cycle_time_percentiles_weekly(cycle: DataFrame) -> DataFrame:
     """Exact weekly median, p85 and p95 by completion week (epoch-aligned, starting Thursday)."""
-    return (
-        _weekly(cycle)
-        .groupBy("week_start")
-        .agg(
-            F.count(F.lit(1)).alias("cards"),
-            discrete_percentiles("cycle_minutes", REPORT_PERCENTILES, True).alias("_p"),
-        )
-        .select(
-            "week_start",
-            "cards",
-            round_half_up(F.col("_p")[0]).alias("median_minutes"),
-            round_half_up(F.col("_p")[1]).alias("p85_minutes"),
-            round_half_up(F.col("_p")[2]).alias("p95_minutes"),
-        )
+    counts = _weekly(cycle).groupBy("week_start", "cycle_minutes").agg(F.count(F.lit(1)).alias("n"))
+    cards = counts.groupBy("week_start").agg(F.sum("n").cast("bigint").alias("cards"))
+    found = percentiles_from_counts(counts, ["week_start"], "cycle_minutes", REPORT_PERCENTILES)
+    return cards.join(found, "week_start", "left").select(
+        "week_start",
+        "cards",
+        round_half_up(F.col("p")[0]).alias("median_minutes"),
+        round_half_up(F.col("p")[1]).alias("p85_minutes"),
+        round_half_up(F.col("p")[2]).alias("p95_minutes"),
     )
 
 
@@ -128,34 +125,19 @@ def rollup_cycle_percentiles(sketches: DataFrame, start, end) -> DataFrame:
 def rolling_p85_cycle_time(cycle: DataFrame, days: int = 30) -> DataFrame:
     """Per UTC day: exact p85 of cycle rows completed in the trailing ``days`` days.
 
-    Each cycle row is copied to the ``days`` day windows that contain it and
-    each day is then one exact-percentile group; the copy factor is a fixed
-    parameter, so the work stays linear in the rows. Days with no rows in the
-    trailing window keep a row with null p85.
+    Rows are counted by day and duration first; only those counts are copied to
+    the ``days`` windows that contain them. Days with no rows in the trailing
+    window keep a row with null p85.
     """
-    timed = cycle.where(F.col("done_at").isNotNull() & F.col("cycle_minutes").isNotNull()).select(
-        day_start(F.col("done_at")).alias("_day"), "cycle_minutes"
-    )
-    spread = timed.select(
-        F.explode(
-            F.sequence(
-                F.col("_day"),
-                F.col("_day") + F.make_dt_interval(F.lit(days - 1)),
-                F.make_dt_interval(F.lit(1)),
-            )
-        ).alias("day_start"),
-        "cycle_minutes",
-    )
-    per_day = spread.groupBy("day_start").agg(
-        F.count(F.lit(1)).alias("cards"),
-        F.expr("percentile_disc(0.85) WITHIN GROUP (ORDER BY cycle_minutes)").alias("p85_minutes"),
-    )
-    bounds = timed.agg(F.min("_day").alias("lo"), F.max("_day").alias("hi"))
-    spine = bounds.select(
-        F.explode(F.sequence("lo", "hi", F.make_dt_interval(F.lit(1)))).alias("day_start")
-    )
-    return spine.join(per_day, "day_start", "left").select(
-        "day_start",
-        F.coalesce(F.col("cards"), F.lit(0)).cast("bigint").alias("cards"),
-        "p85_minutes",
+    timed = cycle.where(F.col("done_at").isNotNull() & F.col("cycle_minutes").isNotNull())
+    daily = timed.groupBy(day_start(F.col("done_at")).alias("_day"), "cycle_minutes").agg(F.count(F.lit(1)).alias("n"))
+    last = F.timestamp_seconds(F.unix_seconds("_day") + F.lit((days - 1) * 86400))
+    spread = daily.select(F.explode(instants(F.col("_day"), last, 86400)).alias("day_start"), "cycle_minutes", "n")
+    counts = spread.groupBy("day_start", "cycle_minutes").agg(F.sum("n").alias("n"))
+    cards = counts.groupBy("day_start").agg(F.sum("n").cast("bigint").alias("cards"))
+    found = percentiles_from_counts(counts, ["day_start"], "cycle_minutes", [0.85])
+    bounds = daily.agg(F.min("_day").alias("lo"), F.max("_day").alias("hi"))
+    spine = bounds.select(F.explode(instants(F.col("lo"), F.col("hi"), 86400)).alias("day_start"))
+    return spine.join(cards, "day_start", "left").join(found, "day_start", "left").select(
+        "day_start", F.coalesce(F.col("cards"), F.lit(0)).cast("bigint").alias("cards"), F.col("p")[0].alias("p85_minutes")
     )

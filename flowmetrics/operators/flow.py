@@ -10,23 +10,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowmetrics.functions.time import day_start
+from flowmetrics.functions.time import day_start, instants
 from flowmetrics.model import DEFAULT_WORKFLOW, Workflow
 
+HOUR, DAY = 3600, 86400
+
 _UPTO = (Window.unboundedPreceding, Window.currentRow)
 
 
-def _calendar(bounds: DataFrame, lo: str, hi: str, step: str, name: str) -> DataFrame:
-    """One row per step from ``lo`` to ``hi`` inclusive; none when the bounds are null."""
+def _calendar(bounds: DataFrame, lo: str, hi: str, step: int, name: str) -> DataFrame:
+    """One row per ``step`` seconds from ``lo`` to ``hi`` inclusive; none when the bounds are null."""
     return bounds.where(F.col(lo).isNotNull()).select(
-        F.explode(F.sequence(F.col(lo), F.col(hi), F.expr(f"INTERVAL {step}"))).alias(name)
+        F.explode(instants(F.col(lo), F.col(hi), step)).alias(name)
     )
 
 
 def day_calendar(events: DataFrame, wf: Workflow = DEFAULT_WORKFLOW) -> DataFrame:
     """UTC days from that of the earliest event time to that of the latest."""
     bounds = events.agg(day_start(F.min(wf.ts)).alias("lo"), day_start(F.max(wf.ts)).alias("hi"))
-    return _calendar(bounds, "lo", "hi", "1 DAY", "day_start")
+    return _calendar(bounds, "lo", "hi", DAY, "day_start")
 
 
 def arrivals_vs_departures_daily(events: DataFrame, wf: Workflow = DEFAULT_WORKFLOW) -> DataFrame:
@@ -98,7 +100,7 @@ def open_cards_daily(events: DataFrame, wf: Workflow = DEFAULT_WORKFLOW) -> Data
     )
 
 
-def throughput_gapfilled(hourly: DataFrame, step: str = "1 HOUR") -> DataFrame:
+def throughput_gapfilled(hourly: DataFrame, step: int = HOUR) -> DataFrame:
     """A throughput series with every window from the first to the last, empty ones as 0."""
     bounds = hourly.agg(F.min("window_start").alias("lo"), F.max("window_start").alias("hi"))
     spine = _calendar(bounds, "lo", "hi", step, "window_start")
@@ -107,7 +109,7 @@ def throughput_gapfilled(hourly: DataFrame, step: str = "1 HOUR") -> DataFrame:
     )
 
 
-def wip_gapfilled(timeline: DataFrame, step: str = "1 HOUR") -> DataFrame:
+def wip_gapfilled(timeline: DataFrame, step: int = HOUR) -> DataFrame:
     """A WIP timeline with every window present; quiet windows carry the last WIP level."""
     bounds = timeline.agg(F.min("window_start").alias("lo"), F.max("window_start").alias("hi"))
     spine = _calendar(bounds, "lo", "hi", step, "window_start")

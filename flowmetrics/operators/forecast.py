@@ -2,7 +2,8 @@
 
 The samples are the daily completion counts of the log, one per calendar day
 from the first to the last day with a completion, 0 on days without one. A
-trial draws days uniformly with replacement. Trials are rows of a Spark range
+trial draws days uniformly with replacement; where only the waiting time
+matters, a run of empty days is drawn at once from its geometric distribution. Trials are rows of a Spark range
 and each draw is a hash of (seed, trial, step), so a forecast is repeatable
 and spread over all executors; the samples travel as one array whose length
 is the number of calendar days, which depends on the span and not on the
@@ -11,10 +12,12 @@ data volume.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowmetrics.operators.flow import throughput_gapfilled
+from flowmetrics.operators.flow import DAY, throughput_gapfilled
 
 CONFIDENCES = (0.5, 0.85, 0.95)
 DEFAULT_TRIALS = 100_000
@@ -23,7 +26,7 @@ DEFAULT_SEED = 20250101
 
 def daily_samples(daily: DataFrame) -> DataFrame:
     """Daily completion counts from a daily throughput table, with 0 for days without a row."""
-    return throughput_gapfilled(daily, "1 DAY")
+    return throughput_gapfilled(daily, DAY)
 
 
 def _draw(samples: Column, n: Column, trial: Column, step: Column, seed: int) -> Column:
@@ -31,8 +34,8 @@ def _draw(samples: Column, n: Column, trial: Column, step: Column, seed: int) ->
     return F.element_at(samples, idx.cast("int"))
 
 
-def _sample_array(daily: DataFrame) -> Column:
-    return daily_samples(daily).agg(F.collect_list("completed").alias("s")).scalar()
+def _sample_array(daily: DataFrame, least: int = 0) -> Column:
+    return daily_samples(daily).where(F.col("completed") >= least).agg(F.sort_array(F.collect_list("completed")).alias("s")).scalar()
 
 
 def how_many(
@@ -66,62 +69,68 @@ def how_many(
     ).select(F.col("r.confidence").alias("confidence"), F.col("r.items").cast("bigint").alias("items"))
 
 
-def when_done(
-    daily: DataFrame,
-    items: int = 500,
-    trials: int = DEFAULT_TRIALS,
-    seed: int = DEFAULT_SEED,
-    max_rounds: int = 8,
-) -> DataFrame:
+def when_done(daily: DataFrame, items: int = 500, trials: int = DEFAULT_TRIALS, seed: int = DEFAULT_SEED) -> DataFrame:
     """Days needed for ``items`` more completions at each confidence c.
 
     A trial draws days until its running total reaches ``items``; the answer
     for c is the ceil(c x trials)-th smallest trial length, the smallest d
-    with P(S_d >= items) >= c. Each trial walks a fixed number of days,
-    about three times the expected count; a trial that has not arrived by then
-    counts as longer than any finished one. If that leaves the highest
-    confidence undecided, the walk is doubled and run again. Null days when
-    no sample is positive.
+    with P(S_d >= items) >= c. Only days with completions are walked, each with
+    the empty days before it, so a sparse log needs no longer walk. The walk
+    covers about three times the expected draws and doubles while the highest
+    confidence is undecided; ``items`` draws always suffice, as each adds one or
+    more. Null days when no sample is positive.
     """
     spark = daily.sparkSession
-    samples = _sample_array(daily)
-    stats = daily_samples(daily).agg(F.avg("completed").alias("m"), F.max("completed").alias("mx")).first()
     conf = spark.range(1).select(F.explode(F.array(*[F.lit(c) for c in CONFIDENCES])).alias("confidence"))
-    if stats is None or stats["mx"] is None or stats["mx"] <= 0:
+    busy = F.col("completed") > 0
+    stats = daily_samples(daily).agg(F.count_if(busy).alias("busy"), F.count("*").alias("days"), F.avg(F.when(busy, F.col("completed"))).alias("mean")).first()
+    if not stats["busy"]:
         return conf.select("confidence", F.lit(None).cast("bigint").alias("days"))
-    walk = int(3.0 * items / float(stats["m"])) + 8
+    samples = _sample_array(daily, least=1)
+    most = max(items, 1)
+    walk = min(most, int(3.0 * items / stats["mean"]) + 8)
     arr = ", ".join(str(c) for c in CONFIDENCES)
-    never = 2**62
-    for _ in range(max_rounds):
-        lengths = _trial_lengths(spark, samples, items, trials, seed, walk, never)
-        quant = lengths.agg(F.expr(f"percentile_disc(array({arr})) WITHIN GROUP (ORDER BY d)").alias("q"))
-        if quant.select(F.element_at("q", -1) < F.lit(never)).first()[0]:
+    while True:
+        lengths = _trial_lengths(spark, samples, stats["busy"] / stats["days"], items, trials, seed, walk)
+        days = lengths.agg(F.expr(f"percentile_disc(array({arr})) WITHIN GROUP (ORDER BY d)").alias("q")).first()["q"]
+        if walk == most or days[-1] < NOT_YET:
             break
-        walk *= 2
-    pos = F.array_position(F.array(*[F.lit(c) for c in CONFIDENCES]), F.col("confidence")).cast("int")
-    return conf.select("confidence", F.element_at(quant.select("q").scalar(), pos).cast("bigint").alias("days"))
+        walk = min(most, walk * 2)
+    answers = F.create_map(*[F.lit(x) for pair in zip(CONFIDENCES, days) for x in pair])
+    return conf.select("confidence", answers[F.col("confidence")].cast("bigint").alias("days"))
 
 
-def _trial_lengths(spark, samples: Column, items: int, trials: int, seed: int, walk: int, never: int) -> DataFrame:
-    """Per trial, the number of days until the running total reaches ``items`` (``never`` if not within ``walk``)."""
+# Longer than any finished trial.
+NOT_YET = 2**62
 
-    def step(acc, x):
-        return F.struct(
-            (acc["total"] + x).alias("total"),
-            (acc["days"] + F.when(acc["total"] < F.lit(items), F.lit(1)).otherwise(F.lit(0))).alias("days"),
-        )
 
-    start = F.struct(F.lit(0).cast("bigint").alias("total"), F.lit(0).alias("days"))
-    days = F.sequence(F.lit(0), F.lit(walk - 1))
+def _trial_lengths(spark, samples: Column, busy_share: float, items: int, trials: int, seed: int, walk: int) -> DataFrame:
+    """Per trial, the number of days until the running total reaches ``items`` (``NOT_YET`` if not within ``walk`` draws)."""
+
+    def wait(trial: Column, draw: Column) -> Column:
+        if busy_share >= 1:
+            return F.lit(1).cast("bigint")
+        chance = (F.pmod(F.xxhash64(F.lit(seed + 1), trial, draw), F.lit(2**52)) + F.lit(1)) / F.lit(float(2**52))
+        return (F.floor(F.log(chance) / F.lit(math.log1p(-busy_share))) + F.lit(1)).cast("bigint")
+
+    def step(acc, x):
+        return F.when(
+            acc["total"] < F.lit(items),
+            F.struct((acc["total"] + x["done"]).alias("total"), (acc["days"] + x["wait"]).alias("days")),
+        ).otherwise(acc)
+
+    start = F.struct(F.lit(0).cast("bigint").alias("total"), F.lit(0).cast("bigint").alias("days"))
+    draws = F.sequence(F.lit(0), F.lit(walk - 1))
+    trial = F.col("id")
     walked = (
         spark.range(trials)
         .select("id", samples.alias("_s"))
         .select(
             F.aggregate(
-                F.transform(days, lambda j: _draw(F.col("_s"), F.size("_s"), F.col("id"), j, seed)), start, step
+                F.transform(draws, lambda j: F.struct(_draw(F.col("_s"), F.size("_s"), trial, j, seed).alias("done"), wait(trial, j).alias("wait"))),
+                start,
+                step,
             ).alias("r")
         )
     )
-    return walked.select(
-        F.when(F.col("r.total") >= F.lit(items), F.col("r.days").cast("bigint")).otherwise(F.lit(never)).alias("d")
-    )
+    return walked.select(F.when(F.col("r.total") >= F.lit(items), F.col("r.days")).otherwise(F.lit(NOT_YET)).alias("d"))

@@ -53,12 +53,13 @@ def with_neighbours(
         *[F.lead(c).over(w).alias(f"_ln_{n}") for n, c in nxt.items()],
     )
     # One summary row per (key, bucket) with the values of its first and last
-    # rows; struct ordering puts nulls first, matching the window order. It is
-    # a plain aggregate, combined map-side, with no sort.
-    sort_key = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)])
-    summary = base.groupBy(*grp).agg(
-        *[F.max_by(c, sort_key).alias(f"_gl_{n}") for n, c in prev.items()],
-        *[F.min_by(c, sort_key).alias(f"_gf_{n}") for n, c in nxt.items()],
+    # rows, which the sorted window has marked: only those rows are grouped.
+    ends = base.select(
+        "*", (F.row_number().over(w) == 1).alias("_first"), F.lead(F.lit(1)).over(w).isNull().alias("_end")
+    ).where("_first or _end")
+    summary = ends.groupBy(*grp).agg(
+        *[F.any_value(F.when(F.col("_end"), F.struct(c.alias("v"))), ignoreNulls=True)["v"].alias(f"_gl_{n}") for n, c in prev.items()],
+        *[F.any_value(F.when(F.col("_first"), F.struct(c.alias("v"))), ignoreNulls=True)["v"].alias(f"_gf_{n}") for n, c in nxt.items()],
     )
     across = Window.partitionBy(*keys).orderBy("_bucket")
     links = summary.select(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowmetrics.functions.stats import attainment_pct
+from flowmetrics.functions.stats import attainment_pct, percentiles_from_counts
 
 
 def sla_attainment(cycle: DataFrame, target_minutes: float) -> DataFrame:
@@ -103,9 +103,8 @@ def sla_breach_open_cards(aging: DataFrame, targets: DataFrame) -> DataFrame:
 
 def aging_over_threshold(aging: DataFrame, cycle: DataFrame, p: float = 0.85) -> DataFrame:
     """Open cards older than the exact p-th percentile cycle time, oldest first."""
-    threshold = cycle.agg(
-        F.expr(f"percentile_disc({float(p)}) WITHIN GROUP (ORDER BY cycle_minutes)")
-    ).scalar()
+    counts = cycle.groupBy("cycle_minutes").agg(F.count(F.lit(1)).alias("n"))
+    threshold = percentiles_from_counts(counts, [], "cycle_minutes", [p]).select(F.col("p")[0]).scalar()
     return (
         aging.select("card_id", "created_at", "age_minutes", threshold.alias("threshold_minutes"))
         .where(F.col("age_minutes") > F.col("threshold_minutes"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from flowmetrics.model import EVENT_COLUMNS
 from flowmetrics.operators.audit import compact_events
 from flowmetrics.operators.status import last_status
-from flowmetrics.plans.workspace import path_exists
+from flowmetrics.plans.workspace import path_exists, remove_own
 from flowmetrics.sources.store import write_snapshot
 
 
@@ -58,10 +58,17 @@ def append_new_events(spark: SparkSession, history: DataFrame, incoming: DataFra
 
     The log starts as a copy of ``history`` when it does not exist yet. Only
     rows the log does not already hold are appended, so replays and a second
-    run with the same input add nothing. Returns the merged log.
+    run with the same input add nothing. A copy that broke off before it was
+    committed is completed first. Returns the merged log.
     """
+    history = history.select(*EVENT_COLUMNS)
     if not path_exists(spark, log_path):
-        history.select(*EVENT_COLUMNS).write.mode("errorifexists").parquet(log_path)
+        history.write.mode("errorifexists").parquet(log_path)
+    elif not path_exists(spark, f"{log_path.rstrip('/')}/_SUCCESS"):
+        missing = f"{log_path.rstrip('/')}_missing-{uuid.uuid4().hex[:12]}"
+        history.exceptAll(spark.read.schema(history.schema).parquet(log_path)).write.parquet(missing)
+        spark.read.parquet(missing).write.mode("append").parquet(log_path)
+        remove_own(spark, missing)
     log = spark.read.parquet(log_path)
     run = uuid.uuid4().hex[:12]
     # Stage the incoming rows once: decoding is the expensive part and both
@@ -74,6 +81,8 @@ def append_new_events(spark: SparkSession, history: DataFrame, incoming: DataFra
     staged = f"{log_path.rstrip('/')}_staging-{run}"
     fresh.write.mode("errorifexists").parquet(staged)
     spark.read.parquet(staged).write.mode("append").parquet(log_path)
+    remove_own(spark, incoming_path)
+    remove_own(spark, staged)
     return spark.read.parquet(log_path)
 
 

@@ -14,20 +14,19 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from flowmetrics.functions.time import parse_iso_instant
 from flowmetrics.model import EVENT_COLUMNS
 
 _CORRUPT = "_corrupt_record"
 
-# Wire schema: every field is text, the time included, so that bad values
+# Wire type: every field is text, the time included, so that bad values
 # never abort parsing; the time is parsed afterwards.
-WIRE_SCHEMA = T.StructType(
-    [T.StructField(c, T.StringType()) for c in EVENT_COLUMNS] + [T.StructField(_CORRUPT, T.StringType())]
-)
+WIRE_TYPE = f"struct<{', '.join(f'{c}: string' for c in EVENT_COLUMNS)}>"
 
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+# Strict JSON: text in double quotes, and no NaN or Infinity.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, **STRICT_JSON}
 
 ENCODE_OPTIONS = {
     "ignoreNullFields": "false",
@@ -36,22 +35,23 @@ ENCODE_OPTIONS = {
 }
 
 
-def _ends_as_object(payload: Column) -> Column:
-    # The JSON reader stops after the first value, so text after the closing
-    # brace would go unnoticed; such a payload is malformed.
-    # Most payloads end with the brace itself; only the others are trimmed.
-    return payload.endswith("}") | F.rtrim(payload, F.lit(" \t\n\r")).endswith("}")
+def parse_sole_object(payload: Column, kind: str) -> Column:
+    """Parse a payload that is one JSON object and nothing else into the type ``kind``; otherwise null.
+
+    The JSON reader stops after the first value, so what follows it would go
+    unnoticed. Here the payload is the one item of a list, and a mark follows the
+    list: the reader gets to the mark only past a well-formed payload.
+    """
+    schema = f"items array<{kind}>, mark string, {_CORRUPT} string"
+    text = F.concat(F.lit('{"items":['), payload, F.lit('],"mark":"end"}'))
+    read = F.from_json(text, schema, _JSON_OPTIONS)
+    whole = read[_CORRUPT].isNull() & (read["mark"] == "end") & (F.size(read["items"]) == 1)
+    return F.when(F.ltrim(payload, F.lit(" \t\n\r")).startswith("{") & whole, read["items"][0])
 
 
 def parse_payload(payload: Column) -> Column:
     """The wire struct of a JSON payload; null when it is not a readable JSON object."""
-    wire = F.from_json(payload, WIRE_SCHEMA, _JSON_OPTIONS)
-    return F.when(wire.isNotNull() & wire[_CORRUPT].isNull() & _ends_as_object(payload), wire)
-
-
-def is_json_object(payload: Column) -> Column:
-    """True when the payload parses as a JSON object."""
-    return F.coalesce(parse_payload(payload).isNotNull(), F.lit(False))
+    return parse_sole_object(payload, WIRE_TYPE)
 
 
 def decoded_columns(wire: Column) -> list[Column]:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from flowmetrics.model import EVENT_COLUMNS
 from flowmetrics.operators.sequence import with_neighbours
-from flowmetrics.sources.codec import decoded_columns, is_json_object, parse_payload
+from flowmetrics.sources.codec import decoded_columns, parse_payload, parse_sole_object
 
 POSITION = ("feed_partition", "feed_offset")
 
@@ -71,14 +71,16 @@ def key_mismatches(feed: DataFrame) -> DataFrame:
 def offset_audit(feed: DataFrame, bucket_rows: int = OFFSET_BUCKET_ROWS) -> DataFrame:
     """Per topic partition: records, distinct offsets, repeats, range, out-of-order and conflicting offsets.
 
-    Offsets are first reduced to one row each (record count, distinct
-    variants, landing time). Consecutive offsets are then compared within
+    Offsets are first reduced to one row each: record count, landing time, and the
+    smallest and largest hash of whole records, which differ when records conflict.
+    So payloads are hashed where they are read and never shuffled. Consecutive offsets are then compared within
     offset ranges, so no partition is sorted in a single task.
     """
-    cols = [c for c in feed.columns]
-    per_offset = feed.groupBy(*POSITION).agg(
+    # Nulls leave a hash unchanged, so which columns are null is hashed with them.
+    record = F.xxhash64(*feed.columns, *[F.col(c).isNull() for c in feed.columns])
+    per_offset = feed.select(*POSITION, "appended_at", record.alias("_hash")).groupBy(*POSITION).agg(
         F.count(F.lit(1)).alias("_rows"),
-        F.count_distinct(F.struct(*[F.col(c) for c in cols])).alias("_variants"),
+        (F.min("_hash") != F.max("_hash")).alias("_conflict"),
         F.min("appended_at").alias("_at"),
     )
     stats = per_offset.agg(
@@ -104,19 +106,19 @@ def offset_audit(feed: DataFrame, bucket_rows: int = OFFSET_BUCKET_ROWS) -> Data
         F.min("feed_offset").alias("min_offset"),
         F.max("feed_offset").alias("max_offset"),
         F.count_if(F.col("_at") < F.col("_prev_at")).alias("out_of_order"),
-        F.count_if(F.col("_variants") > 1).alias("conflicting"),
+        F.count_if("_conflict").alias("conflicting"),
     )
 
 
 def schema_census(feed: DataFrame) -> DataFrame:
     """Per top-level JSON key: records holding it, JSON-null values and non-string values."""
-    spark = feed.sparkSession
-    objects = feed.where(is_json_object(F.col("payload"))).select(F.try_parse_json(F.col("payload")).alias("v")).where(
-        F.col("v").isNotNull()
-    )
-    pairs = spark.sql(
-        "SELECT key, schema_of_variant(value) AS kind FROM {objects}, LATERAL variant_explode(v)",
-        objects=objects,
+    fields = F.map_entries(parse_sole_object(F.col("payload"), "map<string, variant>"))
+    # A key that an object repeats counts once, with its last value.
+    later = lambda field, at: F.exists(F.slice("fields", at + 2, F.size("fields")), lambda x: x["key"] == field["key"])
+    pairs = (
+        feed.select(fields.alias("fields"))
+        .select(F.explode(F.filter("fields", lambda field, at: ~later(field, at))).alias("f"))
+        .select("f.key", F.coalesce(F.schema_of_variant("f.value"), F.lit("VOID")).alias("kind"))
     )
     return pairs.groupBy(F.col("key").alias("key_name")).agg(
         F.count(F.lit(1)).alias("records"),
@@ -140,8 +142,3 @@ def arrival_lag(feed: DataFrame, late_seconds: float = 600.0) -> DataFrame:
             F.min("_lag").alias("min_lag_seconds"),
         )
     )
-
-
-def json_objects(feed: DataFrame) -> DataFrame:
-    """Feed rows whose payload is a JSON object."""
-    return feed.where(is_json_object(F.col("payload")))

@@ -142,14 +142,24 @@ def throughput_updates(
     every: str = "1 hour",
     delay: str = DELAY,
     checkpoint: str | None = None,
+    available_now: bool = True,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Live window counts in update mode: each micro-batch emits the windows it changed."""
     return updates_to_parquet(
-        windowed_completions(events, every, delay), out_path, checkpoint, state_partitions=state_partitions
+        windowed_completions(events, every, delay), out_path, checkpoint, available_now, state_partitions
     )
 
 
+def dropped_rows(query: StreamingQuery) -> int:
+    """Rows the query has dropped as late in its recent batches, by its own count.
+
+    Aggregations count rows after combining them within a task, so equal windows
+    of one batch and task count once. ``late_drops`` counts every event.
+    """
+    return sum(int(state["numRowsDroppedByWatermark"]) for batch in query.recentProgress for state in batch["stateOperators"])
+
+
 def counted_rows(events: DataFrame, every: str = "1 hour", wf: Workflow = DEFAULT_WORKFLOW) -> DataFrame:
     """All completions per window with nothing dropped (a stream aggregation without a watermark)."""
     done = completions(events, wf)
@@ -299,16 +309,22 @@ def live_aging_wip(events: DataFrame, out_path: str, checkpoint: str | None = No
                    wf: Workflow = DEFAULT_WORKFLOW, available_now: bool = True) -> StreamingQuery:
     """Keep the aging-WIP table current while the stream runs.
 
-    The state store holds, per (card, creation time), the number of creation
-    rows, whether the card has a completion and the latest event time; after
-    each batch the open cards are rebuilt from that complete state. Nothing is
-    dropped as late and no card state is evicted.
+    The state store holds a row for each card: its creation times, whether it has
+    a completion and its latest event time. After each batch the open cards are
+    written anew from that state, which is computed once and held for the two
+    steps. Nothing is dropped as late and no card state is evicted.
     """
-    state = _creation_state(events, wf)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        state = batch.persist()
+        as_of = state.agg(F.unix_micros(F.max("latest"))).first()[0]
+        _open_creations(state, as_of).write.mode("overwrite").parquet(f"{out_path.rstrip('/')}/batch_id={batch_id}")
+        state.unpersist()
+
     writer = (
-        state.writeStream.outputMode("complete")
+        _card_creations(events, wf).writeStream.outputMode("complete")
         .option("checkpointLocation", _checkpoint(out_path, checkpoint))
-        .foreachBatch(_current_table_writer(out_path, _aging_from_state))
+        .foreachBatch(write)
     )
     return _start(writer, available_now)
 
@@ -317,37 +333,30 @@ def live_sla_alerts(events: DataFrame, targets: DataFrame, out_path: str, checkp
                     wf: Workflow = DEFAULT_WORKFLOW, available_now: bool = True) -> StreamingQuery:
     """Raise an alert when an open card's age passes a cycle-time target.
 
-    Uses the same per-(card, creation) state as the live aging table. After
-    each batch, every open creation whose age at the latest event time exceeds
-    a target is written as that batch's breach set; ``sla_alerts`` keeps each
-    (target, card, creation) with the first batch that raised it. A card that
-    completes before its deadline never alerts.
+    Uses the same per-card state as the live aging table. After each batch, every
+    open creation whose age at the latest event time exceeds a target is written
+    as that batch's breaches; ``sla_alerts`` keeps each (target, card, creation) with the first
+    batch that raised it. A card that completes before its deadline never alerts.
     """
-    bounds = targets.where(F.col("target_minutes").isNotNull()).agg(
-        F.collect_list(F.struct("target_id", "target_minutes")).alias("t")
-    )
+    bounds = [(r["target_id"], r["target_minutes"]) for r in targets.where(F.col("target_minutes").isNotNull()).select("target_id", "target_minutes").distinct().collect()]
+    limits = F.array(*[F.struct(F.lit(i).cast("bigint").alias("target_id"), F.lit(m).alias("target_minutes")) for i, m in bounds]) if bounds else None
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if limits is None:
+            return
+        state = batch.persist()
+        as_of = state.agg(F.unix_micros(F.max("latest"))).first()[0]
+        over = _open_creations(state, as_of).where(F.col("age_minutes").isNotNull())
+        breaches = over.select(F.explode(F.filter(limits, lambda t: F.col("age_minutes") > t["target_minutes"])).alias("_t"), "card_id", "created_at", "as_of")
+        breaches.select("_t.target_id", "_t.target_minutes", "card_id", "created_at", "as_of").distinct().write.mode("overwrite").parquet(
+            f"{out_path.rstrip('/')}/batch_id={batch_id}"
+        )
+        state.unpersist()
 
-    def breaches(state: DataFrame) -> DataFrame:
-        aging = _aging_from_state(state).where(F.col("age_minutes").isNotNull())
-        with_bounds = aging.select("card_id", "created_at", "as_of", "age_minutes", bounds.scalar().alias("_b"))
-        return with_bounds.select(
-            F.explode(F.filter("_b", lambda t: F.col("age_minutes") > t["target_minutes"])).alias("_t"),
-            "card_id",
-            "created_at",
-            "as_of",
-        ).select(
-            F.col("_t.target_id").alias("target_id"),
-            F.col("_t.target_minutes").alias("target_minutes"),
-            "card_id",
-            "created_at",
-            "as_of",
-        ).distinct()
-
-    state = _creation_state(events, wf)
     writer = (
-        state.writeStream.outputMode("complete")
+        _card_creations(events, wf).writeStream.outputMode("complete")
         .option("checkpointLocation", _checkpoint(out_path, checkpoint))
-        .foreachBatch(_current_table_writer(out_path, breaches))
+        .foreachBatch(write)
     )
     return _start(writer, available_now)
 
@@ -367,38 +376,26 @@ def sla_alerts(breach_sets: DataFrame) -> DataFrame:
     )
 
 
-def _creation_state(events: DataFrame, wf: Workflow) -> DataFrame:
-    created = F.col(wf.event_type) == F.lit(wf.created)
-    keyed = events.select(
-        F.col(wf.item).alias("card_id"),
-        F.when(created, F.col(wf.ts)).alias("created_at"),
-        F.coalesce(created, F.lit(False)).alias("_is_created"),
-        F.coalesce(F.col(wf.event_type) == F.lit(wf.done), F.lit(False)).alias("_is_done"),
-        F.col(wf.ts).alias("_ts"),
-    )
-    return keyed.groupBy("card_id", "created_at").agg(
-        F.count_if("_is_created").alias("creations"),
-        F.max("_is_done").alias("done"),
-        F.max("_ts").alias("latest"),
+def _card_creations(events: DataFrame, wf: Workflow) -> DataFrame:
+    """Per card: creation times (null ones too), whether it was completed, and its latest event time.
+
+    Events without a card have nothing in common, so they are kept apart by their time.
+    """
+    created = F.coalesce(F.col(wf.event_type) == F.lit(wf.created), F.lit(False))
+    keyed = events.withColumn("_loose", F.when(F.col(wf.item).isNull(), F.col(wf.ts)))
+    return keyed.groupBy(F.col(wf.item).alias("card_id"), "_loose").agg(
+        F.collect_list(F.when(created, F.struct(F.col(wf.ts).alias("at")))).alias("creations"),
+        F.max(F.coalesce(F.col(wf.event_type) == F.lit(wf.done), F.lit(False))).alias("done"),
+        F.max(wf.ts).alias("latest"),
     )
 
 
-def _aging_from_state(state: DataFrame) -> DataFrame:
-    """Open creations from the per-(card, creation time) state rows."""
-    as_of = state.agg(F.max("latest")).scalar()
-    finished = state.where(F.col("done") & F.col("card_id").isNotNull()).select("card_id").distinct()
-    open_rows = state.where(F.col("creations") > 0).join(finished, "card_id", "left_anti")
-    return open_rows.select(
-        "card_id",
-        "created_at",
-        as_of.alias("as_of"),
-        F.explode(F.array_repeat(F.lit(1), F.col("creations").cast("int"))).alias("_n"),
-    ).select(
-        "card_id",
-        "created_at",
-        "as_of",
-        ((F.unix_seconds("as_of") - F.unix_seconds("created_at")) / F.lit(60.0)).alias("age_minutes"),
-    )
+def _open_creations(state: DataFrame, as_of_micros: int | None) -> DataFrame:
+    """A row for each creation of a card without a completion, with its age at the given time."""
+    as_of = F.timestamp_micros(F.lit(as_of_micros).cast("bigint"))
+    rows = state.where(F.col("card_id").isNull() | ~F.col("done")).select("card_id", F.explode("creations").alias("c"))
+    age = (F.unix_seconds(as_of) - F.unix_seconds("c.at")) / F.lit(60.0)
+    return rows.select("card_id", F.col("c.at").alias("created_at"), as_of.alias("as_of"), age.alias("age_minutes"))
 
 
 def live_event_counts(events: DataFrame, out_path: str, every: str = "1 hour", checkpoint: str | None = None,

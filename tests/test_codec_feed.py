@@ -114,3 +114,16 @@ def test_arrival_lag(spark):
     (r,) = feed.arrival_lag(_feed(spark, rows)).collect()
     assert (r.records, r.timed, r.late, r.max_lag_seconds, r.min_lag_seconds) == (3, 2, 1, 1200.0, -60.0)
     assert isinstance(r.max_lag_seconds, float) and dt.datetime is not None
+
+
+def test_only_one_strict_object_is_an_event(spark):
+    # Deliberately malformed payloads, made up for the test.
+    bad = ['{"event_id":"a"} {"event_id":"b"}', '{"event_id":"a"}}', "{'event_id':'a'}", '{"event_id": NaN}', '{"event_id":"a"},{"event_id":"b"}', '[{"event_id":"a"}]']
+    assert _decode(spark, bad) == [(None,) * 6] * len(bad)
+    assert _decode(spark, ['{"event_id":"a","event_id":"b","note":"}] , {"}'])[0][0] == "b"
+
+
+def test_census_counts_a_repeated_key_once(spark):
+    rows = [(0, i, None, payload, at(9), 0) for i, payload in enumerate(['{"a":1,"a":"x","b":null}', '{"a":2}', '{"a":1}}', None])]
+    got = {r.key_name: tuple(r)[1:] for r in feed.schema_census(spark.createDataFrame(rows, FEED)).collect()}
+    assert got == {"a": (2, 0, 1), "b": (1, 1, 0)}

@@ -1,5 +1,6 @@
 """Forecasts against the exact distribution, sketches against exact counts."""
 
+import math
 import datetime as dt
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -100,3 +101,10 @@ def test_sketch_rollups_match_exact_counts(spark):
         rounded = np.array([float(Decimal(repr(float(v))).quantize(Decimal("0.1"), rounding=ROUND_HALF_UP)) for v in srt])
         ranks = np.nonzero(np.abs(rounded - got) < 1e-9)[0]
         assert ranks.size and np.min(np.abs(ranks - (int(np.ceil(p * 6000)) - 1))) <= 60
+
+
+def test_when_done_with_one_huge_day_in_a_long_quiet_log(spark):
+    got = {r.confidence: r.days for r in forecast.when_done(_daily(spark, [1] + [0] * 4998 + [1_000_000]), 500, trials=20_000).collect()}
+    # Half of the busy days are the huge one, so it comes about once in 5,000 days.
+    for confidence, days in got.items():
+        assert abs(days - math.log(1 - confidence) / math.log(1 - 1 / 5000)) < 0.06 * days

@@ -1,5 +1,7 @@
 """Jobs that write tables: snapshots replace their folders, the merged log never duplicates."""
 
+import os
+
 from helpers import at, created, done, events, moved
 
 from flowmetrics.plans import jobs, queries
@@ -39,3 +41,14 @@ def test_compaction_keeps_one_of_each_row(spark, scratch):
     out = jobs.compaction_job(spark, ev, f"{scratch}/c")
     assert out.count() == 2
     assert queries.REPORT_TARGET_MINUTES == 1440.0
+
+
+def test_interrupted_first_copy_is_completed(spark, scratch):
+    history = events(spark, [created("C1", at(9)), created("C1", at(9)), done("C1", at(10)), created("C2", at(9))])
+    feed = events(spark, [done("C2", at(11))])
+    # One row arrived, the commit never came.
+    history.limit(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{scratch}/log")
+    merged = jobs.append_new_events(spark, history, feed, f"{scratch}/log")
+    assert sorted(map(str, merged.collect())) == sorted(map(str, history.unionByName(feed).collect()))
+    assert jobs.append_new_events(spark, history, feed, f"{scratch}/log").count() == 5
+    assert os.listdir(scratch) == ["log"]
