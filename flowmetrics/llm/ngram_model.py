@@ -39,7 +39,7 @@ from flowmetrics.plans.workspace import run_dir
 END = b"\n"
 STATS = ("once", "twice", "thrice", "four", "after", "before")
 #: Tokens that are counted or scored together, to bound a worker's memory.
-TOKENS_AT_ONCE = 1 << 20
+TOKENS_AT_ONCE = 1 << 19
 
 
 def save(folder: str, name: str, array: np.ndarray) -> None:
@@ -140,7 +140,7 @@ def _previous(lengths: np.ndarray) -> np.ndarray:
     return before
 
 
-def train(texts: DataFrame, text_col: str = "text", words_in_block: int = 1 << 20, pairs_in_block: int = 1 << 21) -> Model:
+def train(texts: DataFrame, text_col: str = "text", words_in_block: int = 1 << 20, pairs_in_block: int = 1 << 20) -> Model:
     """Count the texts' words and pairs. Null and empty texts are an end alone; repeated rows count each."""
     spark, folder = texts.sparkSession, run_dir(texts.sparkSession, "word-pairs")
     folder = folder if "://" in folder else f"file://{os.path.abspath(folder)}"
