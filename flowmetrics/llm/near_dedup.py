@@ -105,7 +105,7 @@ def shingles_of(text_col: str, size: int) -> Column:
 
 
 def rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
-    """Of each set (id, root, shingles) the rarest shingles that matter, as (id, root, n, shingle).
+    """Of each set (id, root, shingles) the rarest shingles that matter, as (id, root, n, shingle, place).
 
     Two sets of ``percent`` similarity share so many shingles that, with all sets in
     the same order, some shared one is among the first ``n - ceil(n * percent / 100) + 1``
@@ -115,7 +115,7 @@ def rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
     counts = pieces.groupBy("shingle").agg(F.count("*").alias("found"))
     order = Window.partitionBy("id").orderBy("found", "shingle")
     placed = pieces.join(counts, "shingle").withColumn("place", F.row_number().over(order))
-    return placed.where(f"found > 1 and place <= n - ceil(n * {percent} / 100) + 1").select("id", "root", "n", "shingle")
+    return placed.where(f"found > 1 and place <= n - ceil(n * {percent} / 100) + 1").select("id", "root", "n", "shingle", "place")
 
 
 class Stage:
@@ -208,8 +208,11 @@ def group_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     rare = stage.keep(rarest_shingles(sets.join(apart, "id"), rules.percent), "rare")
     split = rare.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("shingle")
     rare = stage.keep(rare.join(split, "shingle"), "rare-apart")
-    other = rare.select("shingle", F.col("id").alias("b"), F.col("root").alias("root_b"), F.col("n").alias("n_b"))
-    rest = rare.join(other, "shingle").where((F.col("id") > F.col("b")) & (F.col("root") != F.col("root_b")) & sized(F.col("n"), F.col("n_b"))).select(F.col("id").alias("a"), "b").distinct()
+    other = rare.select("shingle", F.col("id").alias("b"), F.col("root").alias("root_b"), F.col("n").alias("n_b"), F.col("place").alias("place_b"))
+    # What two sets can still share from their first common shingle on must be enough for a link.
+    left = F.least(F.col("n") - F.col("place"), F.col("n_b") - F.col("place_b")) + 1
+    enough = left * (100 + rules.percent) >= (F.col("n") + F.col("n_b")) * rules.percent
+    rest = rare.join(other, "shingle").where((F.col("id") > F.col("b")) & (F.col("root") != F.col("root_b")) & sized(F.col("n"), F.col("n_b")) & enough).select(F.col("id").alias("a"), "b").distinct()
     links = links.unionByName(linked(rest)).unionByName(same)
     roots = components(links, stage, "groups")
 
