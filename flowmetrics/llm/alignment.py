@@ -16,7 +16,7 @@ PUNCTUATION = b".,;:!?\"'()[]{}<>*_#|"
 class WordCodes(dict):
     """Numbers for the words of a fixed vocabulary, 0 for all others; punctuation around a word is ignored."""
 
-    LIMIT = 1 << 19
+    LIMIT = 1 << 18
 
     def __init__(self, vocabulary: dict[bytes, int]):
         super().__init__()

@@ -90,7 +90,7 @@ RUN = re.compile(rb"(.)\1+", re.DOTALL)
 class WordFeatures(dict):
     """The two hashed features of a word, itself and its shape, packed in one number."""
 
-    LIMIT = 1 << 19
+    LIMIT = 1 << 18
 
     def __missing__(self, word: bytes) -> int:
         if len(self) >= self.LIMIT:
