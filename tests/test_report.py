@@ -8,17 +8,18 @@ from flowmetrics.operators import cycle, sla
 from flowmetrics.plans import report
 
 
-def test_summary_basic(spark):
-    (r,) = cycle.cycle_time_summary(cycles(spark, [("a", 60.0), ("b", 120.0), ("c", 240.0)])).collect()
-    assert (r.cards, r.avg_minutes, r.max_minutes) == (3, 140.0, 240.0)
+def test_summary_of_a_week_of_tickets(spark):
+    minutes = [7.0, 33.0, 33.0, 410.5, 1500.0, -4.0, None]
+    for exact in (True, False):
+        (r,) = cycle.cycle_time_summary(cycles(spark, [(f"T{i}", m) for i, m in enumerate(minutes)]), exact).collect()
+        assert tuple(r) == (7, 329.9, 33.0, 1500.0, 1500.0, 1500.0)
 
 
-def test_summary_skewed_tail(spark):
-    data = [(f"c{i}", 10.0) for i in range(19)] + [("z", 1000.0)]
-    for exact in (True, False):
-        (r,) = cycle.cycle_time_summary(cycles(spark, data), exact).collect()
-        assert r.p85_minutes == 10.0 and r.avg_minutes == 59.5
-        assert r.median_minutes <= r.p85_minutes <= r.p95_minutes <= r.max_minutes
+def test_percentiles_rank_repeated_and_spread_values(spark):
+    data = [(f"T{i}", float(i * i % 997)) for i in range(400)]
+    ranked = sorted(m for _, m in data)
+    (r,) = cycle.cycle_time_summary(cycles(spark, data), True).collect()
+    assert (r.median_minutes, r.p85_minutes, r.p95_minutes) == (ranked[199], ranked[339], ranked[379])
 
 
 def test_median_is_an_observed_value(spark):
@@ -31,11 +32,11 @@ def test_summary_empty(spark):
     assert tuple(r) == (0, None, None, None, None, None)
 
 
-def test_sla(spark):
-    cyc = cycles(spark, [("a", 30.0), ("b", 60.0), ("c", 90.0), ("d", 120.0)])
-    got = [sla.sla_attainment(cyc, t).collect()[0].attainment_pct for t in (60, 120, 10)]
-    assert got == [50.0, 100.0, 0.0]
-    assert sla.sla_attainment(cycles(spark, []), 60).collect()[0].attainment_pct == 0.0
+def test_attainment_counts_the_target_itself(spark):
+    cyc = cycles(spark, [(f"T{i}", m) for i, m in enumerate([15.0, 45.0, 45.0, 200.0, 201.0, 900.0, 4000.0])])
+    got = {t: sla.sla_attainment(cyc, t).collect()[0].attainment_pct for t in (14.9, 45, 200, 5000)}
+    assert got == {14.9: 0.0, 45: 42.9, 200: 57.1, 5000: 100.0}
+    assert sla.sla_attainment(cyc.limit(0), 45).collect()[0].attainment_pct == 0.0
 
 
 def test_sla_half_even_and_null_misses(spark):
@@ -55,11 +56,9 @@ def test_sla_by_target_is_monotone_and_handles_nulls(spark):
     assert got == {1: 60.0, 2: 20.0, 3: None, 4: 60.0, 5: 80.0}
 
 
-def test_top_slowest(spark):
-    cyc = cycles(spark, [("C1", 60.0), ("C2", 300.0), ("C3", 120.0)])
-    assert [r.card_id for r in report.top_slowest(cyc, 2).collect()] == ["C2", "C3"]
-    ties = cycles(spark, [("B", 5.0), ("A", 5.0), ("C", None)])
-    assert [r.card_id for r in report.top_slowest(ties, 3).collect()] == ["A", "B", "C"]
+def test_slowest_cards_come_longest_first(spark):
+    cyc = cycles(spark, [("T5", 61.5), ("T1", 8000.0), ("T4", None), ("T9", 61.5), ("T2", 720.0)])
+    assert [r.card_id for r in report.top_slowest(cyc, 4).collect()] == ["T1", "T2", "T5", "T9"]
 
 
 def test_totals_and_latest_wip(spark):
