@@ -200,7 +200,7 @@ def _count_pairs(source: DataFrame, model: Model, words_in_block: int) -> Model:
         counts = np.add.reduceat(table["n"].to_numpy()[order].astype(np.int64), first)
         pairs = pairs[first]
         save(folder, f"pairs-{key[0].as_py()}", pairs)
-        save(folder, f"pair-counts-{key[0].as_py()}", counts.astype(np.uint32 if counts.max() < 1 << 32 else np.uint64))
+        save(folder, f"pair-counts-{key[0].as_py()}", counts.astype(np.min_scalar_type(counts.max())))
         one, two = pairs >> 32, pairs & 0xFFFFFFFF
         numbers, at = np.unique(np.concatenate([one, two]), return_inverse=True)
         at_one, at_two = at[: len(one)], at[len(one) :]
