@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowmetrics.llm.alignment import PUNCTUATION, WordCodes, align
-from flowmetrics.llm.text import gram_hashes, spare_name, utf8, words
+from flowmetrics.llm.text import each, gram_hashes, spare_name, utf8, words
 from flowmetrics.plans.workspace import run_dir
 
 HIT_SCHEMA = "doc_id long, item int, diagonals array<int>, runs array<int>, first int, window array<int>"
@@ -118,7 +118,7 @@ def _find_block(docs: DataFrame, items: Items, id_col: str, text_col: str, match
         for batch in batches:
             rows = [
                 (doc_id, item, diagonals, runs, first, window)
-                for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
+                for doc_id, text in zip(batch.column(0).to_pylist(), each(batch.column(1)))
                 for item, diagonals, runs, first, window in _stretches(items, numbers.of(words(text)), run)
             ]
             if rows:

@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowmetrics.llm.text import HASHES, gram_hashes, utf8, words
+from flowmetrics.llm.text import HASHES, each, gram_hashes, utf8, words
 from flowmetrics.plans.workspace import run_dir
 
 #: Ids up to this many are sent to every task as a filter (8 bytes each); more are joined by a shuffle.
@@ -76,7 +76,7 @@ def signatures(text_col: str, rules: Similarity) -> Column:
     @F.arrow_udf("n_shingles long, digest binary, bands array<long>")
     def sign(texts: pa.Array) -> pa.Array:
         sizes, digests, bands = [], [], []
-        for text in texts.to_pylist():
+        for text in each(texts):
             shingles = shingle_set(text, rules.shingle)
             sizes.append(len(shingles))
             digests.append(xxhash.xxh3_128_digest(b" ".join(words(text))) if len(shingles) else None)
@@ -99,7 +99,7 @@ def shingles_of(text_col: str, size: int) -> Column:
 
     @F.arrow_udf("array<long>")
     def shingles(texts: pa.Array) -> pa.Array:
-        return list_array([shingle_set(text, size) for text in texts.to_pylist()])
+        return list_array([shingle_set(text, size) for text in each(texts)])
 
     return shingles(utf8(text_col))
 

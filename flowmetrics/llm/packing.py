@@ -204,7 +204,7 @@ def pack_texts(
         rows: list[tuple] = []
         for piece in pack_examples(examples(), limits):
             rows.append(piece)
-            if len(rows) >= 4096:
+            if len(rows) >= 1024:
                 yield batch_of(rows)
                 rows = []
         if rows:

@@ -9,15 +9,14 @@ documents: those of a rejected host go, whatever they look like alone.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowmetrics.llm.text import utf8, words
+from flowmetrics.llm.text import each, utf8, words
 from flowmetrics.plans.workspace import run_dir
 
 SYMBOLS = b"#*$%&|<>"
@@ -79,10 +78,10 @@ def measure(text: bytes | None) -> tuple[int, ...]:
 def text_signals(text_col: str) -> Column:
     """A struct of counts for each text; all are 0 for a null, empty or blank text."""
 
-    @F.pandas_udf(", ".join(f"{name} long" for name in SIGNALS))
-    def signals(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
-            yield pd.DataFrame([measure(text) for text in texts], columns=list(SIGNALS), dtype="int64")
+    @F.arrow_udf(", ".join(f"{name} long" for name in SIGNALS))
+    def signals(texts: pa.Array) -> pa.Array:
+        table = np.array([measure(text) for text in each(texts)], np.int64).reshape(-1, len(SIGNALS))
+        return pa.StructArray.from_arrays([pa.array(column) for column in table.T.copy()], SIGNALS)
 
     return signals(utf8(text_col))
 

@@ -12,14 +12,13 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
 from dataclasses import dataclass, field
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowmetrics.llm.text import spare_name, utf8
+from flowmetrics.llm.text import each, spare_name, utf8
 
 #: Names whose assignment is a finding, tested before the pattern is run.
 NAMES = (b"password", b"passwd", b"secret", b"token", b"apikey", b"api_key")
@@ -116,13 +115,12 @@ def secret_spans(text_col: str, rules: EntropyRules = EntropyRules()) -> Column:
     Offsets count characters from 0 and ``end`` is exclusive. Spans of one kind
     never overlap; those of different kinds may.
     """
-    kinds = KINDS
+    allowed = re.compile("|".join(f"(?:{x})" for x in rules.allow).encode() or rb"(?!)")
 
-    @F.pandas_udf("array<struct<kind: string, start: long, end: long>>")
-    def scan(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        allowed = re.compile("|".join(f"(?:{x})" for x in rules.allow).encode() or rb"(?!)")
-        for texts in batches:
-            yield pd.Series([[{"kind": kinds[k], "start": s, "end": e} for s, k, e in find_secrets(text, rules, allowed)] for text in texts], dtype=object)
+    @F.arrow_udf("array<struct<kind: string, start: long, end: long>>")
+    def scan(texts: pa.Array) -> pa.Array:
+        spans = [[{"kind": KINDS[k], "start": s, "end": e} for s, k, e in find_secrets(text, rules, allowed)] for text in each(texts)]
+        return pa.array(spans, pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])))
 
     return scan(utf8(text_col))
 

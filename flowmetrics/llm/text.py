@@ -7,7 +7,10 @@ white space, so splitting needs no decoding and no regular expression, and
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +21,11 @@ def utf8(column: str) -> Column:
     return F.col(column).cast("string").cast("binary")
 
 
+def each(column: pa.Array) -> Iterator[bytes | None]:
+    """The values of an Arrow column one after the other, so that a batch of long texts is never held twice."""
+    return (value.as_py() for value in column)
+
+
 def words(text: bytes | None, lower: bool = True) -> list[bytes]:
     if not text:
         return []

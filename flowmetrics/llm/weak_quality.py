@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowmetrics.llm.page_rules import text_signals
-from flowmetrics.llm.text import spare_name, utf8, words
+from flowmetrics.llm.text import each, spare_name, utf8, words
 
 BITS = 17
 REPEATED = 1 << (BITS + 1)
@@ -158,7 +158,7 @@ def train(docs: DataFrame, text_col: str = "text", training: Training = Training
 
     @F.arrow_udf("array<int>")
     def found(batch: pa.Array) -> pa.Array:
-        return pa.array([features(text) for text in batch.to_pylist()], pa.list_(pa.int32()))
+        return pa.array([features(text) for text in each(batch)], pa.list_(pa.int32()))
 
     sample = hashed.where(F.col("hash") <= last).dropDuplicates(["hash"]).select(text_signals("text").alias("signals"), found(utf8("text")).alias("features"))
     rows = sample.select(vote_pattern("signals").alias("votes"), "features").toArrow()
@@ -174,7 +174,7 @@ def good_odds(text_col: str, weights: np.ndarray) -> Column:
 
     @F.arrow_udf("double")
     def odds(texts: pa.Array) -> pa.Array:
-        return pa.array([score(features(text), weights) for text in texts.to_pylist()], pa.float64())
+        return pa.array([score(features(text), weights) for text in each(texts)], pa.float64())
 
     return odds(utf8(text_col))
 
