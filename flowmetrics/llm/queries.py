@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowmetrics.llm import decontaminate, license_scan, near_dedup, ngram_model, packing, page_rules, secret_scan, url_filter, warc, weak_quality
+from flowmetrics.llm.text import limit_batches
 from flowmetrics.plans.workspace import run_dir
 from flowmetrics.sources.tables import table
 
@@ -28,6 +29,7 @@ SITE_RULES = (
 
 def host_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Documents worth keeping by their own quality and by their source's."""
+    limit_batches(spark)
     judged = page_rules.judge_documents(table(spark, folder, "documents"))
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
@@ -38,11 +40,13 @@ def host_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Documents grouped with their near copies, on shingles of four words."""
+    limit_batches(spark)
     return near_dedup.group_copies(table(spark, folder, "documents"), rules=near_dedup.Similarity(shingle=4))
 
 
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Licence notices in documents, with the share of each that is there."""
+    limit_batches(spark)
     return license_scan.scan_licenses(table(spark, folder, "documents"))
 
 
@@ -71,17 +75,20 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark item, whole or edited, and where."""
+    limit_batches(spark)
     return decontaminate.find_items(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Documents scored by the classifier that the labellers' votes train."""
+    limit_batches(spark)
     scored = weak_quality.classify(table(spark, folder, "documents").select("doc_id", "text"))
     return scored.select("doc_id", F.col("quality_score").alias("score"), F.col("quality_kept").alias("kept"))
 
 
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Credentials in each document: counts by kind and where they are."""
+    limit_batches(spark)
     found = secret_scan.scan_secrets(table(spark, folder, "documents"))
     spans = lambda secrets: F.array_join(F.transform(secrets, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
     count = lambda kind: F.size(F.filter("secrets", lambda x: x["kind"] == kind)).cast("long")
@@ -96,5 +103,6 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents as token ids in sequences of 1,024 tokens."""
+    limit_batches(spark)
     pieces = packing.pack_texts(table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

@@ -12,10 +12,25 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+#: Rows that Spark hands to a Python worker at once; both sides hold the whole batch in memory.
+BATCH_ROWS = 500
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Let the session send texts to workers in small batches, unless it has a number of its own.
+
+    Texts are long, so Spark's default of 10,000 rows takes some 150 MB more for each
+    core and gains no speed. It stays set, as Spark reads it when the result is computed.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_ROWS)
+
+
 def utf8(column: str) -> Column:
     """The text column as UTF-8 bytes; null stays null."""
     return F.col(column).cast("string").cast("binary")

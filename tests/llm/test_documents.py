@@ -10,7 +10,7 @@ import pytest
 
 from flowmetrics.llm import decontaminate, license_scan, page_rules, secret_scan, weak_quality
 from flowmetrics.llm.alignment import align
-from flowmetrics.llm.text import spare_name
+from flowmetrics.llm.text import BATCH_ROWS, BATCH_SETTING, limit_batches, spare_name
 
 SCHEMA = "doc_id long, text string, source string, kept string, N_Words int"
 
@@ -172,3 +172,12 @@ def test_licence_notices_with_coverage_and_place(spark):
 
 def test_spare_names_ignore_case(spark):
     assert spare_name(docs(spark, []), "n_words") == "n_words_"
+
+
+def test_batches_are_small_unless_the_session_says_otherwise(spark):
+    session = spark.newSession()
+    limit_batches(session)
+    assert session.conf.get(BATCH_SETTING) == str(BATCH_ROWS)
+    session.conf.set(BATCH_SETTING, 7)
+    limit_batches(session)
+    assert session.conf.get(BATCH_SETTING) == "7"
