@@ -13,18 +13,20 @@ from pyspark.sql import functions as F
 
 from flowmetrics.llm import decontaminate, near_dedup, packing, secret_scan, weak_quality
 from flowmetrics.llm.queries import TOKENIZER
-from flowmetrics.llm.text import spare_name
+from flowmetrics.llm.text import limit_batches, spare_name
 from flowmetrics.plans.workspace import run_dir
 from flowmetrics.sources.tables import table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier keeps; null, empty and blank texts go."""
+    limit_batches(spark)
     return weak_quality.classify(docs).where("quality_kept").select(docs.columns)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies: the one with the smallest id. Documents without an id stay."""
+    limit_batches(spark)
     extra = near_dedup.group_copies(docs).where(~F.col("kept"))
     key = spare_name(docs, "copy_id")
     return docs.join(extra.select(F.col("doc_id").alias(key)), F.col("doc_id") == F.col(key), "left_anti")
@@ -32,16 +34,19 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a benchmark item in them."""
+    limit_batches(spark)
     return decontaminate.drop_contaminated(docs, table(spark, sf_dir, "benchmark"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, credentials in their texts replaced and ``n_chars`` counted again."""
+    limit_batches(spark)
     return secret_scan.redact_secrets(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents' tokens in sequences of 1,024: a row for each piece, with its token ids."""
+    limit_batches(spark)
     return packing.pack_texts(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
 
 
