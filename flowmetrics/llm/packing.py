@@ -185,13 +185,12 @@ def pack_texts(
                 for row in range(batch.num_rows):
                     part = parts[row].as_py()
                     text, prompt = texts_[row].as_py(), loss_from[row].as_py()
-                    tokens = encoding.encode(text[:prompt], allowed_special="all") if prompt > 0 else []
-                    free = len(tokens)
-                    tokens += encoding.encode(text[max(prompt, 0) :], allowed_special="all")
-                    tokens.append(end_id)
+                    cut = max(prompt, 0)
+                    free, learnt = (encoding.encode_to_numpy(side, allowed_special="all") for side in (text[:cut], text[cut:]))
+                    tokens = np.concatenate([free, learnt, [end_id]]).astype("<u4")
                     mask = np.ones(len(tokens), np.int8)
-                    mask[:free] = 0
-                    yield ids[row].as_py(), np.array(tokens, "<u4"), mask
+                    mask[: len(free)] = 0
+                    yield ids[row].as_py(), tokens, mask
 
         def batch_of(rows: list[tuple]) -> pa.RecordBatch:
             keys, starts, ids, totals, numbers, offsets = zip(*rows)
