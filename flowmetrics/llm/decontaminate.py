@@ -1,10 +1,10 @@
 """Find training texts that hold test items, also when the copy was edited.
 
-Every run of a few words that a text shares with an item is a hit. Runs that the
-corpus holds often, such as set phrases, prove nothing: of each item's runs the
-rarer half in the corpus are its seeds, so that an item has seeds however often
-it was copied. Around each seed hit, Smith-Waterman alignment compares the item
-with the text; changed, missing and added words lower the score but don't end it.
+Every run of a few words that a text shares with an item is a hit. Around the hits,
+Smith-Waterman alignment compares the item with the text; changed, missing and added
+words lower the score but don't end it. Set phrases hit often and prove nothing, so
+the words around a hit are looked up first: where too few of the item's are there for
+the least score, in whatever order, no alignment is made.
 
 The items are the fixed side. They go to the tasks in blocks of bounded size, and
 the corpus is read once for each block, never joined with itself.
@@ -21,11 +21,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowmetrics.llm.alignment import PUNCTUATION, WordCodes, align
+from flowmetrics.llm.alignment import PUNCTUATION, Match, WordCodes, align
 from flowmetrics.llm.text import each, gram_hashes, spare_name, utf8, words
-from flowmetrics.plans.workspace import run_dir
 
-HIT_SCHEMA = "doc_id long, item int, diagonals array<int>, runs array<int>, first int, window array<int>"
+FOUND_SCHEMA = "doc_id long, item_id long, score double, coverage double, first_word long, last_word long"
 
 
 @dataclass(frozen=True)
@@ -54,6 +53,7 @@ class Items:
             runs.append(hashes)
             self.ids.append(item_id)
             self.words.append(codes)
+        self.lengths = np.array([len(codes) for codes in self.words], np.int64)
         join = lambda parts, kind: np.concatenate(parts).astype(kind) if parts else np.zeros(0, kind)
         hashes = join(runs, np.uint64)
         order = np.argsort(hashes, kind="stable")
@@ -71,21 +71,33 @@ class Items:
         return np.repeat(known, many), entries
 
 
-def _stretches(items: Items, codes: np.ndarray, run: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, int, np.ndarray]]:
-    """For each item and each place where it may lie: its number, the diagonals and runs hit, and the text around."""
-    at, entries = items.hits(codes, run)
+def reachable_score(pattern: np.ndarray, text: np.ndarray) -> int:
+    """A score that no alignment of the two exceeds: every pattern word in it adds 1, or costs 1 if the text lacks it."""
+    sums = np.concatenate([[0], np.cumsum(np.where(np.isin(pattern, text), 1, -1))])
+    return int((sums - np.minimum.accumulate(sums)).max())
+
+
+def held_items(items: Items, codes: np.ndarray, matching: Matching) -> Iterator[tuple[int, Match, int]]:
+    """For each item and each place where the text holds it: its number, the match, and the text position that the match counts from."""
+    at, entries = items.hits(codes, matching.run)
     if not len(at):
         return
     owner, diagonal = items.owners[entries], at - items.places[entries]
     order = np.lexsort((diagonal, owner))
-    owner, diagonal, entries = owner[order], diagonal[order], entries[order]
-    lengths = np.array([len(items.words[i]) for i in owner])
-    apart = np.flatnonzero((np.diff(owner) != 0) | (np.diff(diagonal) > lengths[1:] // 4 + 1)) + 1
-    for group in np.split(np.arange(len(owner)), apart):
-        item, slack = int(owner[group[0]]), int(lengths[group[0]]) // 4 + 1
-        first = max(int(diagonal[group[0]]) - slack, 0)
-        last = int(diagonal[group[-1]]) + int(lengths[group[0]]) + slack
-        yield item, diagonal[group], entries[group], first, codes[first:last]
+    owner, diagonal = owner[order], diagonal[order]
+    # Added and missing words shift a match by no more than they may cost.
+    slack = (items.lengths * (1 - matching.least_score)).astype(int) + 1
+    apart = np.flatnonzero((np.diff(owner) != 0) | (np.diff(diagonal) > slack[owner[1:]])) + 1
+    for start, end in zip([0, *apart.tolist()], [*apart.tolist(), len(owner)]):
+        item = int(owner[start])
+        pattern, least = items.words[item], matching.least_score * len(items.words[item])
+        low, high = int(diagonal[start] - slack[item]), int(diagonal[end - 1] + slack[item])
+        first = max(low, 0)
+        window = codes[first : high + len(pattern)]
+        if reachable_score(pattern, window) >= least:
+            match = align(pattern, window, low - first, high - first)
+            if match and match.score >= least:
+                yield item, match, first
 
 
 def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_id_col: str = "item_id", item_text_col: str = "text", matching: Matching = Matching()) -> DataFrame:
@@ -97,63 +109,32 @@ def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     appears once, with its best match; repeated rows and items with equal ids are
     one. Words are compared in lower case without punctuation around them.
 
-    Null and empty texts hold nothing. Items of fewer words than a run are never
-    found. A null document id stays null; such rows are one document. Other columns
+    Every copy with the least score is found if it has one run of the item's words
+    unchanged. Null and empty texts hold nothing. Items of fewer words than a run are
+    never found. A null document id stays null; such rows are one document. Other columns
     are ignored. Ids are integers.
     """
-    spark = docs.sparkSession
     blocks = max(1, -(-items.count() // matching.block))
     rows = items.select(F.col(item_id_col).cast("long").alias("id"), utf8(item_text_col).alias("text"), F.pmod(F.xxhash64(item_text_col), F.lit(blocks)).alias("block"))
-    found = [_find_block(docs, Items([(r["id"], bytes(r["text"] or b"")) for r in rows.where(F.col("block") == block).orderBy("id", "text").collect()], matching.run), id_col, text_col, matching, run_dir(spark, "item-hits")) for block in range(blocks)]
+    found = [_find_block(docs, Items([(r["id"], bytes(r["text"] or b"")) for r in rows.where(F.col("block") == block).orderBy("id", "text").collect()], matching.run), id_col, text_col, matching) for block in range(blocks)]
     best = reduce(DataFrame.unionByName, found).groupBy("doc_id", "item_id").agg(F.max(F.struct("score", "coverage", (-F.col("first_word")).alias("first"), "last_word")).alias("best"))
     return best.select(F.col("doc_id").alias(id_col), "item_id", "best.score", "best.coverage", (-F.col("best.first")).alias("first_word"), "best.last_word")
 
 
-def _find_block(docs: DataFrame, items: Items, id_col: str, text_col: str, matching: Matching, path: str) -> DataFrame:
-    run, spark = matching.run, docs.sparkSession
-
-    def collect_hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _find_block(docs: DataFrame, items: Items, id_col: str, text_col: str, matching: Matching) -> DataFrame:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = WordCodes(items.vocabulary)
-        kinds = [pa.int64(), pa.int32(), pa.list_(pa.int32()), pa.list_(pa.int32()), pa.int32(), pa.list_(pa.int32())]
+        kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.int64(), pa.int64()]
         for batch in batches:
             rows = [
-                (doc_id, item, diagonals, runs, first, window)
+                (doc_id, items.ids[item], match.score / len(items.words[item]), match.equal / len(items.words[item]), first + match.text[0], first + match.text[1])
                 for doc_id, text in zip(batch.column(0).to_pylist(), each(batch.column(1)))
-                for item, diagonals, runs, first, window in _stretches(items, numbers.of(words(text)), run)
+                for item, match, first in held_items(items, numbers.of(words(text)), matching)
             ]
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)], names=["doc_id", "item", "diagonals", "runs", "first", "window"])
+                yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)], names=["doc_id", "item_id", "score", "coverage", "first_word", "last_word"])
 
-    docs.select(F.col(id_col).cast("long").alias("doc_id"), utf8(text_col).alias("text")).mapInArrow(collect_hits, HIT_SCHEMA).write.parquet(path)
-    hits = spark.read.schema(HIT_SCHEMA).parquet(path)
-
-    # One number for each run of the block's items: as bounded as the items themselves.
-    counts = np.zeros(len(items.runs), np.int64)
-    for row in hits.select(F.explode("runs").alias("run")).groupBy("run").count().toLocalIterator():
-        counts[row["run"]] = row["count"]
-    seeds = np.zeros(len(counts), bool)
-    order = np.argsort(items.owners, kind="stable")
-    for own in np.split(order, np.flatnonzero(np.diff(items.owners[order])) + 1):
-        if len(own):
-            seeds[own] = counts[own] <= np.median(counts[own])
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = []
-            for row in batch.to_pylist():
-                marked = [d for d, r in zip(row["diagonals"], row["runs"]) if seeds[r]]
-                if not marked:
-                    continue
-                pattern = items.words[row["item"]]
-                slack = len(pattern) // 4 + 1
-                match = align(pattern, np.array(row["window"]), min(marked) - row["first"] - slack, max(marked) - row["first"] + slack)
-                if match and match.score >= matching.least_score * len(pattern):
-                    out.append((row["doc_id"], items.ids[row["item"]], match.score / len(pattern), match.equal / len(pattern), row["first"] + match.text[0], row["first"] + match.text[1]))
-            if out:
-                kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.int64(), pa.int64()]
-                yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*out), kinds)], names=["doc_id", "item_id", "score", "coverage", "first_word", "last_word"])
-
-    return hits.mapInArrow(compare, "doc_id long, item_id long, score double, coverage double, first_word long, last_word long")
+    return docs.select(F.col(id_col).cast("long").alias("doc_id"), utf8(text_col).alias("text")).mapInArrow(compare, FOUND_SCHEMA)
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", matching: Matching = Matching()) -> DataFrame:

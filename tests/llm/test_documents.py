@@ -160,6 +160,31 @@ def test_edited_test_items_are_found(spark):
     assert decontaminate.find_items(docs(spark, []), tests).count() == 0 == decontaminate.find_items(frame, tests.limit(0)).count()
 
 
+# The edited copies below are made up for the test.
+def test_copies_with_every_fifth_word_changed_are_found(spark):
+    rng = random.Random(7)
+    items = [(i, prose(rng, 20)) for i in range(3)]
+    changed = lambda text, step: " ".join("changed" if i % step == 0 else word for i, word in enumerate(text.split(), 1))
+    halves = items[2][1].split()
+    halves[4] = halves[14] = "changed"
+    rows = [
+        (1, f"{prose(rng, 30)} {changed(items[0][1], 5)} {prose(rng, 30)}", "s"),
+        (2, f"{prose(rng, 30)} {changed(items[1][1], 5)} {prose(rng, 30)}", "s"),
+        *[(10 + i, items[1][1], "s") for i in range(3)],
+        (3, " ".join(halves[:10] + ["added"] * 6 + halves[10:]), "s"),
+    ]
+    found = decontaminate.find_items(docs(spark, rows), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(1, 0), (2, 1), (10, 1), (11, 1), (12, 1), (3, 2)}
+    assert next(r["score"] for r in found if r["doc_id"] == 1) == pytest.approx((16 - 3) / 20)
+
+
+def test_no_alignment_exceeds_the_reachable_score():
+    rng = np.random.default_rng(8)
+    for _ in range(200):
+        a, b = rng.integers(1, 9, rng.integers(1, 12)), rng.integers(0, 9, rng.integers(0, 15))
+        assert smith_waterman(a, b) <= decontaminate.reachable_score(a, b)
+
+
 def test_licence_notices_with_coverage_and_place(spark):
     long = dict(license_scan.TEMPLATES[2:3])["MIT"]
     rows = [(1, "é x. Licensed under the Apache License, Version 2.0. y", "s"), (2, "Licensed under CC BY-NC 4.0!", "s"), (3, long.replace("charge", "cost") + " a", "s"), (4, "licensed under the moon", "s"), (5, None, "s"), (6, "", "s")]
