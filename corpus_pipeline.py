@@ -25,11 +25,21 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest id. Documents without an id stay."""
+    """One row of each group of near copies: one with the smallest id, or without an id if none has any.
+
+    Rows are grouped by a number of their own, as ids can repeat or be missing. The
+    numbered rows are written first, so that every later step sees the same numbers.
+    """
     limit_batches(spark)
-    extra = near_dedup.group_copies(docs).where(~F.col("kept"))
-    key = spare_name(docs, "copy_id")
-    return docs.join(extra.select(F.col("doc_id").alias(key)), F.col("doc_id") == F.col(key), "left_anti")
+    row = spare_name(docs, "row_number")
+    path = run_dir(spark, "numbered")
+    docs.withColumn(row, F.monotonically_increasing_id()).write.parquet(path)
+    numbered = spark.read.parquet(path)
+    groups = near_dedup.group_copies(numbered, id_col=row).select(F.col(row).alias("row"), "component_id")
+    ids = numbered.select(F.col(row).alias("row"), F.col("doc_id").alias("id"))
+    first = F.min(F.struct(F.col("id").isNull(), "id", "row"))["row"]
+    kept = groups.join(ids, "row").groupBy("component_id").agg(first.alias(row))
+    return numbered.join(kept.select(row), row, "left_semi").select(docs.columns)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

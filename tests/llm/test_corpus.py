@@ -161,6 +161,16 @@ def test_rules_come_before_the_classifier(spark):
     assert url_filter.judge_urls(spark.createDataFrame([], PAGES), SITE_RULES).count() == 0
 
 
+def test_one_row_of_each_group_of_copies_stays(spark):
+    rng = random.Random(4)
+    one, two, three, four = (prose(rng, 60) for _ in range(4))
+    rows = [(7, one, "a"), (7, one, "b"), (3, f"{one} more", "c"), (3, one, "d"), (None, one, "e"), (None, two, "f"), (None, two, "g"), (9, three, "h"), (9, four, "i"), (None, None, "j")]
+    left = corpus_pipeline.keep_one_copy(spark, docs(spark, rows), "")
+    got = sorted((r["doc_id"] or 0, r["text"] or "") for r in left.collect())
+    assert left.columns == docs(spark, []).columns and len(got) == 5
+    assert got[0] == (0, "") and got[1] == (0, two) and got[2][0] == 3 and got[3:] == sorted([(9, three), (9, four)])
+
+
 def test_pipeline_stages_keep_columns_and_take_odd_rows(spark, scratch, data_dir):
     folder = f"{data_dir}/sf0.001"
     table = spark.read.parquet(f"{folder}/documents.parquet")
