@@ -4,8 +4,9 @@ Known shapes are assignments to a credential's name, access-key ids and long
 hexadecimal runs. Beyond those, each long run of key characters is a candidate:
 a window slides over it, the counts of its characters change by one in and one
 out, and the Shannon entropy they give is compared with the threshold of the
-window's character class. An allow list then removes what is random by design
-but no secret. Known shapes are never removed.
+window's character class. Long words reach the entropy of random letters, so
+letters count only if their pairs are rarer than those of words. An allow list
+removes what is random by design but no secret. Known shapes are never removed.
 """
 
 from __future__ import annotations
@@ -26,19 +27,32 @@ ASSIGN = re.compile(rb"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]
 ACCESS = re.compile(rb"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(rb"[0-9a-f]{24,}")
 CANDIDATE = re.compile(rb"[A-Za-z0-9+/_=-]{20,}")
+#: Words, paths and slugs, with a short number at most.
+WORDS = re.compile(rb"([A-Za-z]+(?:[-_/][A-Za-z]+)*)[-_/]?[0-9]{0,4}")
+#: Letters, each with those that often follow it in English, French, German or Spanish words.
+FOLLOWERS = (
+    "abcdefghilmnoprstuvyz baeijlouy cacehiklortu dabdehinorstu eabcdefghilmnopqrstuvwxyz faefilortu gaeiknostu habehilnorstw iabcdefghilmnoprstvz "
+    "jaeu kelnrst labdefilostuyz mabeimopu nabcdefghiklmnoprstuvwz obcdfhilmnoprstuvw paefiloprty qu rabdefghiklmnorstuwyz sabcehiloprstuy "
+    "tabehilnorstuwyz uabcdegilmnoprstx vaeio waehio xcept yenopst zuw"
+)
+#: Frequent pairs, and neighbours in the alphabet, which is often written out.
+PAIRS = {(group[0] + after).encode() for group in FOLLOWERS.split() for after in group[1:]} | {bytes([x, x + 1]) for x in range(97, 122)}
 KINDS = ("assign", "access", "hex", "entropy")
 
 
 @dataclass(frozen=True)
 class EntropyRules:
-    """Window length, least bits a character by class, and patterns of whole candidates that are no secrets."""
+    """Window length, least bits a character by class, the share of frequent letter pairs that words have, and patterns of whole candidates that are no secrets.
+
+    The least bits of digits and letters are those that 99 of 100 random windows reach.
+    """
 
     window: int = 20
-    least_bits: dict[str, float] = field(default_factory=lambda: {"digits": 9.9, "hex": 3.0, "letters": 9.9, "mixed": 3.8})
+    least_bits: dict[str, float] = field(default_factory=lambda: {"digits": 2.5, "hex": 3.0, "letters": 3.2, "mixed": 3.8})
+    word_pairs: float = 0.65
     allow: tuple[str, ...] = (
         r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",  # UUIDs
-        r"[A-Za-z]+([-_/][A-Za-z]+)*[-_/]?[0-9]{0,4}",  # words, paths and slugs, with a number at most
-        r"[-_=+/0-9]+",  # rules, dates and numbers
+        r"([-_=+/]|(?<![0-9])[0-9]{1,19}(?![0-9]))+",  # rules, dates and numbers shorter than a window
     )
 
 
@@ -55,12 +69,20 @@ def _character_class(counts: dict[int, int]) -> str:
     return "digits" if digits else "letters"
 
 
-def random_stretch(candidate: bytes, rules: EntropyRules) -> tuple[int, int] | None:
-    """The stretch from the first to the last window whose entropy reaches its class's threshold."""
+def reads_as_words(text: bytes, rules: EntropyRules) -> bool:
+    """Whether the letters have the pairs of words, in every window of them."""
+    low = text.lower()
+    frequent = [pair in PAIRS for i in range(len(low) - 1) if (pair := low[i : i + 2]).isalpha()]
+    size = min(rules.window - 1, len(frequent))
+    return all(sum(frequent[i : i + size]) >= rules.word_pairs * size for i in range(len(frequent) - size + 1))
+
+
+def random_stretch(candidate: bytes, rules: EntropyRules, skip_words: bool = False) -> tuple[int, int] | None:
+    """The stretch from the first to the last window whose entropy reaches its class's threshold; windows of words can be left out."""
     size = rules.window
     if len(candidate) < size:
         return None
-    gain = [0.0, *(n * math.log2(n) for n in range(1, size + 1))]
+    gain = [0.0, *(n * math.log2(n) for n in range(1, size + 2))]
     counts: dict[int, int] = {}
     total, first, last = 0.0, None, 0
     for end, code in enumerate(candidate, 1):
@@ -75,7 +97,9 @@ def random_stretch(candidate: bytes, rules: EntropyRules) -> tuple[int, int] | N
                 del counts[old]
             else:
                 counts[old] = n - 1
-        if end >= size and math.log2(size) - total / size >= rules.least_bits[_character_class(counts)] - 1e-9:
+        if end >= size and math.log2(size) - total / size >= rules.least_bits[kind := _character_class(counts)] - 1e-9:
+            if skip_words and kind == "letters" and reads_as_words(candidate[end - size : end], rules):
+                continue
             first, last = (end - size if first is None else first), end
     return None if first is None else (first, last)
 
@@ -92,8 +116,13 @@ def find_secrets(text: bytes | None, rules: EntropyRules, allowed: re.Pattern[by
         found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     for m in CANDIDATE.finditer(text):
-        if not allowed.fullmatch(m[0]) and (span := random_stretch(m[0], rules)):
-            found.append((m.start() + span[0], 3, m.start() + span[1]))
+        named = WORDS.fullmatch(m[0])
+        if allowed.fullmatch(m[0]) or (named and reads_as_words(named[1], rules)):
+            continue
+        if span := random_stretch(m[0], rules, skip_words=True):
+            # A short number behind random letters belongs to them.
+            end = len(m[0]) if named and span[1] >= len(named[1]) else span[1]
+            found.append((m.start() + span[0], 3, m.start() + end))
     found.sort()
     if found and not text.isascii():
         characters = _character_offsets(text, sorted({at for start, _, end in found for at in (start, end)}))

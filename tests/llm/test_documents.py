@@ -115,6 +115,19 @@ def test_random_strings_are_found_and_allowed_ones_are_not(spark):
     assert secret_scan.redact_secrets(frame).columns == frame.columns
 
 
+def test_random_letters_and_digits_are_found_and_long_words_are_not():
+    rng, rules = random.Random(9), secret_scan.EntropyRules()
+    allowed = re.compile("|".join(f"(?:{x})" for x in rules.allow).encode())
+    find = lambda text: secret_scan.find_secrets(text.encode(), rules, allowed)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    for alphabet in (letters, letters.upper(), letters + letters.upper(), "0123456789"):
+        keys = ["".join(rng.choices(alphabet, k=32)) for _ in range(200)]
+        assert sum(bool(find(f"key {key} end")) for key in keys) >= 195
+    assert find("a XqZvKjWpYhMtRbDfGnLcXw27 b") == [(2, 3, 26)]
+    words = "Geschwindigkeitsbegrenzung anticonstitutionnellement getElementsByTagName ConcurrentHashMapKeySetView Kraftfahrzeughaftpflichtversicherung2024"
+    assert not find(f"{words} {letters} {letters.upper()} docs/internationalisation/getting-started-12 2024-01-01/2024-12-31 ==================== 00000000000000000000000 {'x' * 40}")
+
+
 def test_redaction_merges_overlapping_spans(spark):
     value = hashlib.sha1(b"made up").hexdigest()
     frame = docs(spark, [(1, f'a token = "{value}" b token={value}', "s")])
