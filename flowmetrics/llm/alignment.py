@@ -6,7 +6,7 @@ a changed, added or missing word costs 1.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 
@@ -34,12 +34,13 @@ class WordCodes(dict):
 
 @dataclass(frozen=True)
 class Match:
-    """Score, equal words, and both stretches; ends are exclusive."""
+    """Score, equal words, both stretches with exclusive ends, and the text position of each pattern word that is equal."""
 
     score: int
     equal: int
     pattern: tuple[int, int]
     text: tuple[int, int]
+    places: dict[int, int] = field(default_factory=dict)
 
 
 def align(pattern: np.ndarray, text: np.ndarray, low: int, high: int) -> Match | None:
@@ -66,15 +67,16 @@ def align(pattern: np.ndarray, text: np.ndarray, low: int, high: int) -> Match |
     best = int(scores[i, k])
     if not best:
         return None
-    end, count = (i, i + low + k), 0
+    end, places = (i, i + low + k), {}
     while scores[i, k] > 0:
         here = scores[i, k]
         equal = pattern[i - 1] != 0 and padded[i - 1 + k] == pattern[i - 1]
         if here == scores[i - 1, k] + (1 if equal else -1):
-            count += bool(equal)
             i -= 1
+            if equal:
+                places[i] = i + low + k
         elif here == scores[i - 1, k + 1] - 1:
             i, k = i - 1, k + 1
         else:
             k -= 1
-    return Match(best, count, (i, end[0]), (i + low + k, end[1]))
+    return Match(best, len(places), (i, end[0]), (i + low + k, end[1]), places)

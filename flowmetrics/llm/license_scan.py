@@ -21,23 +21,66 @@ from pyspark.sql import functions as F
 from flowmetrics.llm.alignment import PUNCTUATION, WordCodes, align
 from flowmetrics.llm.text import gram_hashes, utf8, words
 
-#: SPDX identifiers with the notices by which texts refer to the licences.
+BSD_START = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"
+BSD_CLAUSES = (
+    f"{BSD_START}: Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+    "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer "
+    "in the documentation and/or other materials provided with the"
+)
+
+#: Names of the GNU licences with their versions.
+GNU = (
+    ("GPL", "_GNU_ _General_ _Public_ License", ("2", "3")),
+    ("LGPL", "_GNU_ _Lesser_ _General_ _Public_ License", ("2.1", "3")),
+    ("LGPL", "_GNU_ _Library_ _General_ _Public_ License", ("2",)),
+    ("AGPL", "_GNU_ _Affero_ _General_ _Public_ License", ("3",)),
+)
+GNU_NOTICES = (
+    ("only", "Licensed under the {name}, version _{version}_"),
+    ("only", "under the terms of the {name} version _{version}_ as published by the Free Software Foundation"),
+    ("only", "under the terms of the {name} as published by the Free Software Foundation, version _{version}_ of the License"),
+    ("or-later", "Licensed under the {name}, version _{version}_ or _later_"),
+    ("or-later", "This work is licensed under the {name}, version _{version}_ or _later_"),
+    ("or-later", "Licensed under the {name}, version _{version}_ or (at your option) any _later_ version"),
+    ("or-later", "This work is licensed under the {name}, version _{version}_ or (at your option) any _later_ version"),
+    ("or-later", "under the terms of the {name} as published by the Free Software Foundation, either version _{version}_ of the License, or (at your option) any _later_ version"),
+)
+
+#: SPDX identifiers with the notices by which texts refer to the licences. Words between
+#: underscores tell licences apart: they must be there, and neighbours among them side by side.
 TEMPLATES: tuple[tuple[str, str], ...] = (
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
+    ("Apache-2.0", "Licensed under the Apache License, Version _2.0_"),
     ("MIT", "Released under the MIT License"),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
-    ("GPL-2.0-only", "This work is licensed under the GNU General Public License, version 2"),
-    ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3"),
-    ("GPL-3.0-or-later", "either version 3 of the License, or (at your option) any later version"),
-    ("LGPL-3.0-only", "Licensed under the GNU Lesser General Public License, version 3"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and _associated_ documentation files"),
+    ("GPL-2.0-only", "This work is licensed under the _GNU_ _General_ Public License, version _2_"),
+    ("GPL-3.0-only", "This work is licensed under the _GNU_ _General_ Public License, version _3_"),
+    ("GPL-2.0-or-later", "either version _2_ of the License, or (at your option) any later version"),
+    ("GPL-3.0-or-later", "either version _3_ of the License, or (at your option) any later version"),
+    ("LGPL-2.1-or-later", "either version _2.1_ of the License, or (at your option) any later version"),
+    ("BSD-3-Clause", BSD_START),  # all BSD licences begin so; this one is meant when no clauses follow
+    ("BSD-2-Clause", f"{BSD_CLAUSES} _distribution_. _THIS_ _SOFTWARE_ _IS_ _PROVIDED_ BY"),
+    ("BSD-3-Clause", f"{BSD_CLAUSES} distribution. Neither the name of the copyright holder nor the names of its contributors may be used to _endorse_ or _promote_ products derived from this software without specific prior written permission"),
+    ("BSD-4-Clause", f"{BSD_CLAUSES} distribution. All _advertising_ materials mentioning features or use of this software must display the following acknowledgement"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose _with_ _or_ _without_ _fee_ is hereby granted, provided that the above copyright notice and this permission notice appear in all copies"),
+    ("Unlicense", "This is free and _unencumbered_ software released into the public domain"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. _2.0_"),
     ("CC-BY-4.0", "Licensed under CC BY 4.0"),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
+    ("CC-BY-4.0", "This work is licensed under a Creative Commons _Attribution_ _4.0_ International License"),
+    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons _Attribution-ShareAlike_ _4.0_ International License"),
+    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons _Attribution-NonCommercial_ _4.0_ International License"),
+    *(
+        (f"{short}-{version if '.' in version else version + '.0'}-{kind}", notice.format(name=name, version=version))
+        for short, name, versions in GNU
+        for version in versions
+        for kind, notice in GNU_NOTICES
+    ),
 )
 
+#: What is left of the marks that begin or end a comment's lines, without the punctuation around words.
+COMMENT_MARKS = (b"", b"/", b"//", b"-", b"--", b"%")
+
 
 @dataclass(frozen=True)
 class Winnowing:
@@ -70,19 +113,29 @@ class Notices:
         self.names = [name for name, _ in templates]
         self.vocabulary: dict[bytes, int] = {}
         self.codes: list[np.ndarray] = []
+        self.required: list[list[int]] = []
         self.index: dict[int, list[tuple[int, int]]] = {}
         for number, (_, notice) in enumerate(templates):
-            tokens = (word.strip(PUNCTUATION) for word in words(notice.encode()))
-            codes = np.array([self.vocabulary.setdefault(token, len(self.vocabulary) + 1) for token in tokens if token], np.int64)
+            tokens = [(token, word.startswith(b"_")) for word in words(notice.encode()) if (token := word.strip(PUNCTUATION))]
+            codes = np.array([self.vocabulary.setdefault(token, len(self.vocabulary) + 1) for token, _ in tokens], np.int64)
             self.codes.append(codes)
+            self.required.append([at for at, (_, marked) in enumerate(tokens) if marked])
             for value, at in zip(*fingerprints(codes, rules)):
                 self.index.setdefault(int(value), []).append((number, int(at)))
         self.hashes = np.array(sorted(self.index), np.uint64)
+        self.vocabulary |= dict.fromkeys(COMMENT_MARKS, -1)
+
+    def tells_apart(self, number: int, places: dict[int, int]) -> bool:
+        """Whether a match has the template's required words, and neighbours among them side by side."""
+        required = self.required[number]
+        return all(at in places for at in required) and all(places[b] - places[a] == 1 for a, b in zip(required, required[1:]) if b - a == 1)
 
 
 def find_notices(text: bytes | None, notices: Notices, numbers: WordCodes, rules: Winnowing) -> list[tuple[str, float, int, int]]:
     """(licence, coverage, first word, end word) of one text's notices, in order; of those that overlap the one covering most words."""
     codes = numbers.of(words(text))
+    kept_words = np.flatnonzero(codes != -1)
+    codes = codes[kept_words]
     known = codes != 0
     if len(codes) < rules.run or not (known[2:] & known[1:-1] & known[:-2]).any():
         return []
@@ -97,13 +150,13 @@ def find_notices(text: bytes | None, notices: Notices, numbers: WordCodes, rules
             tried.add((number, diagonal))
             start = max(diagonal - rules.band, 0)
             match = align(pattern, codes[start : diagonal + len(pattern) + rules.band + 1], diagonal - start - rules.band, diagonal - start + rules.band)
-            if match and match.equal >= rules.least_coverage * len(pattern):
+            if match and match.equal >= rules.least_coverage * len(pattern) and notices.tells_apart(number, match.places):
                 found.append((match.equal, match.equal / len(pattern), notices.names[number], start + match.text[0], start + match.text[1]))
     kept: list[tuple[str, float, int, int]] = []
     for _, coverage, name, first, end in sorted(found, key=lambda x: (-x[1] * x[0], x[2], x[3])):
         if all(end <= other[2] or first >= other[3] for other in kept):
             kept.append((name, coverage, first, end))
-    return sorted(kept, key=lambda x: x[2])
+    return [(name, coverage, int(kept_words[first]), int(kept_words[end - 1]) + 1) for name, coverage, first, end in sorted(kept, key=lambda x: x[2])]
 
 
 def scan_licenses(texts: DataFrame, id_col: str = "doc_id", text_col: str = "text", templates: tuple[tuple[str, str], ...] = TEMPLATES, rules: Winnowing = Winnowing()) -> DataFrame:

@@ -208,6 +208,30 @@ def test_licence_notices_with_coverage_and_place(spark):
     assert license_scan.scan_licenses(docs(spark, [])).count() == 0
 
 
+def test_licences_with_similar_notices_get_their_own_names():
+    rules = license_scan.Winnowing()
+    notices = license_scan.Notices(license_scan.TEMPLATES, rules)
+    names = lambda text: [x[0] for x in license_scan.find_notices(text.encode(), notices, license_scan.WordCodes(notices.vocabulary), rules)]
+    header = "This program is free software; you can redistribute it and/or modify\n * it under the terms of the GNU {} as published by\n * the Free Software Foundation; either version {} of the License, or\n * (at your option) any later version.\n"
+    for kind, version, name in [("General", "2", "GPL-2.0"), ("General", "3", "GPL-3.0"), ("Lesser General", "2.1", "LGPL-2.1"), ("Lesser General", "3", "LGPL-3.0"), ("Affero General", "3", "AGPL-3.0")]:
+        assert names(header.format(f"{kind} Public License", version)) == [f"{name}-or-later"]
+        assert names(f"This work is licensed under the GNU {kind} Public License, version {version}.") == [f"{name}-only"]
+        assert names(f"This work is licensed under the GNU {kind} Public License, version {version} or later.") == [f"{name}-or-later"]
+    clauses = """Redistribution and use in source and binary forms, with or without
+# modification, are permitted provided that the following conditions are met:
+# 1. Redistributions of source code must retain the above copyright notice, this
+#    list of conditions and the following disclaimer.
+# 2. Redistributions in binary form must reproduce the above copyright notice,
+#    this list of conditions and the following disclaimer in the documentation
+#    and/or other materials provided with the distribution.
+"""
+    third = "# 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.\n"
+    end = '# THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"'
+    assert names(clauses + end) == ["BSD-2-Clause"] and names(clauses + third + end) == ["BSD-3-Clause"]
+    assert names("Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.") == ["ISC"]
+    assert names("This is free and unencumbered software released into the public domain.") == ["Unlicense"]
+
+
 def test_spare_names_ignore_case(spark):
     assert spare_name(docs(spark, []), "n_words") == "n_words_"
 
