@@ -47,6 +47,17 @@ def day_start(ts: Column) -> Column:
     return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / F.lit(86400)) * F.lit(86400))
 
 
+def month_start(ts: Column) -> Column:
+    """First instant of the UTC calendar month holding ``ts``, whatever the session time zone."""
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))
+    return day_instant(F.trunc(day, "month"))
+
+
+def day_instant(day: Column) -> Column:
+    """The UTC midnight at which a date begins."""
+    return F.timestamp_seconds(F.unix_date(day).cast("bigint") * F.lit(86400))
+
+
 def minutes_between(start: Column, end: Column) -> Column:
     """Minutes from ``start`` to ``end``, each cut to whole epoch seconds first.
 

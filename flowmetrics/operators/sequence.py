@@ -1,4 +1,4 @@
-"""Previous and next rows within a key, without putting a hot key in one task.
+"""Previous and next rows and running totals within a key, without putting a hot key in one task.
 
 A plain ``lag().over(Window.partitionBy(key))`` sorts every row of a key in a
 single task, so one card holding a third of the log would stall the job. Here
@@ -73,3 +73,39 @@ def with_neighbours(
         *[F.when(F.col("_rn") == 1, F.col(f"_gp_{n}")).otherwise(F.col(f"_lp_{n}")).alias(n) for n in prev],
         *[F.when(F.col("_last"), F.col(f"_gn_{n}")).otherwise(F.col(f"_ln_{n}")).alias(n) for n in nxt],
     )
+
+
+#: How a running value is computed, and how it takes up the value of all earlier buckets.
+_RUNNING = {
+    "sum": (F.sum, lambda now, before: now + F.coalesce(before, F.lit(0))),
+    "max": (F.max, F.greatest),
+    "min": (F.min, F.least),
+}
+
+
+def with_running(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column, values: dict[str, tuple[str, Column]]
+) -> DataFrame:
+    """Add running sums, maxima or minima per key, over all rows up to this one and its ties.
+
+    ``values`` maps a new column to ``(kind, input column)`` with kind ``sum``,
+    ``max`` or ``min``; sums take a null as 0. Rows are ordered by ``order``,
+    ascending with nulls first, and ``bucket`` is as in ``with_neighbours``. A key's
+    rows are sorted bucket by bucket, so no task holds all of a hot key; each bucket
+    then takes up the totals of the earlier ones from one row per bucket. Without
+    keys all rows form one sequence. Keys must not be null.
+    """
+    keys = list(keys)
+    grp = keys + ["_bucket"]
+    inputs = {n: F.coalesce(c, F.lit(0)) if kind == "sum" else c for n, (kind, c) in values.items()}
+    base = df.select("*", bucket.alias("_bucket"), *[c.alias(f"_in_{n}") for n, c in inputs.items()])
+    inside = Window.partitionBy(*grp).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    local = base.select("*", *[_RUNNING[kind][0](f"_in_{n}").over(inside).alias(f"_now_{n}") for n, (kind, _) in values.items()])
+    totals = base.groupBy(*grp).agg(*[_RUNNING[kind][0](f"_in_{n}").alias(f"_all_{n}") for n, (kind, _) in values.items()])
+    earlier = Window.partitionBy(*(keys or [F.lit(0)])).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = totals.select(*grp, *[_RUNNING[kind][0](f"_all_{n}").over(earlier).alias(f"_before_{n}") for n, (kind, _) in values.items()])
+    joined = local.join(before, grp)
+    return joined.select(
+        *df.columns,
+        *[_RUNNING[kind][1](F.col(f"_now_{n}"), F.col(f"_before_{n}")).alias(n) for n, (kind, _) in values.items()],
+    )

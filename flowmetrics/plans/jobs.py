@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from flowmetrics.model import EVENT_COLUMNS
 from flowmetrics.operators.audit import compact_events
 from flowmetrics.operators.status import last_status
+from flowmetrics.operators.trusted import quarantined_events, trusted_events
 from flowmetrics.plans.workspace import path_exists, remove_own
 from flowmetrics.sources.store import write_snapshot
 
@@ -86,6 +87,12 @@ def append_new_events(spark: SparkSession, history: DataFrame, incoming: DataFra
     return spark.read.parquet(log_path)
 
 
+def trusted_log_job(events: DataFrame, out_dir: str) -> None:
+    """Write the trusted log to ``events/`` and what cannot be used to ``quarantine/``, with the reason."""
+    trusted_events(events).write.mode("errorifexists").parquet(f"{out_dir}/events")
+    quarantined_events(events).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
+
+
 def card_state(events: DataFrame) -> DataFrame:
     """One row per card: latest status and time, event count and whether it was ever completed."""
     return last_status(events)

@@ -6,13 +6,12 @@ write tables put them in a fresh folder under the shared checkpoint folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from flowmetrics.operators import activity, audit, core, cycle, flow, forecast, sla, status
+from flowmetrics.operators import activity, audit, core, cycle, flow, forecast, runs, sla, status
 from flowmetrics.plans import jobs, report
 from flowmetrics.plans.workspace import run_dir
 from flowmetrics.sources import codec, feed, tables
-from flowmetrics.sources.store import read_metrics
 
 # The service-level target the flow report quotes: one day.
 REPORT_TARGET_MINUTES = 1440.0
@@ -346,11 +345,42 @@ def event_publish(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def metrics_report_from(
-    spark: SparkSession, metrics_dir: str, throughput_path: str, target: float | None = REPORT_TARGET_MINUTES
-) -> DataFrame:
-    """The flow report from the stored snapshot folders and a throughput folder."""
-    cycle_rows, throughput, wip = read_metrics(spark, metrics_dir, throughput_path)
-    return report.build_report(cycle_rows, throughput, wip, target)
+# Runs of cards, on the trusted log
 
 
+def trusted_event_log(spark: SparkSession, folder: str) -> DataFrame:
+    """History and feed as one log: texts cleaned, redeliveries merged, unusable events quarantined with a reason."""
+    out = run_dir(spark, "trusted_log")
+    jobs.trusted_log_job(_events(spark, folder).unionByName(feed_decode(spark, folder)), out)
+    return spark.read.parquet(f"{out}/events")
+
+
+def card_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per run of a card, so that reused ids, repeats and reopened cards do not distort cycle times."""
+    return runs.card_runs(trusted_event_log(spark, folder))
+
+
+def _stored_runs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, Column]:
+    """The trusted log, its runs as a written table, since reports read them several times, and the latest event time."""
+    log = trusted_event_log(spark, folder)
+    path = f"{run_dir(spark, 'card_runs')}/runs"
+    runs.card_runs(log).write.mode("errorifexists").parquet(path)
+    return log, spark.read.parquet(path), core.latest_event_time(log)
+
+
+def open_card_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """For every open card the total cycle time to expect at 50 and 85 percent, given the age it has reached."""
+    _, stored, as_of = _stored_runs(spark, folder)
+    return runs.open_card_forecast(stored, as_of)
+
+
+def cycle_time_survival(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of cards still unfinished at each age in hours, open cards counted too."""
+    _, stored, as_of = _stored_runs(spark, folder)
+    return runs.cycle_time_survival(stored, as_of)
+
+
+def team_flow_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Per board and month: demand, delivery, work left open and cycle-time percentiles."""
+    _, stored, as_of = _stored_runs(spark, folder)
+    return runs.team_flow_scorecard(stored, as_of)

@@ -416,3 +416,77 @@ SELECT c.card_id, c.ts AS created_at, d.ts AS done_at,
 FROM m c JOIN m d ON c.card_id = d.card_id
 WHERE c.event_type = 'card_created' AND d.event_type = 'card_done'
 """
+
+# History and feed with clean texts; a second holds each event once.
+_LOW, _UP = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+
+
+def _clean(column: str, upper: bool = False) -> str:
+    a, b = (_LOW, _UP) if upper else (_UP, _LOW)
+    return f"nullif(trim(translate({column}, 'о{a}', '{'O' if upper else 'o'}{b}'), ' '), '')"
+
+
+CLEAN_EVENTS = f"""
+SELECT event_id, {_clean('event_type')} AS event_type, {_clean('card_id', True)} AS card_id,
+       {_clean('from_status')} AS from_status, {_clean('to_status')} AS to_status, ts
+FROM (SELECT event_id, event_type, card_id, from_status, to_status, ts FROM card_events
+      UNION ALL SELECT event_id, event_type, card_id, from_status, to_status, ts FROM ({DECODED_FEED_ROWS}) x) e
+"""
+
+TRUSTED_EVENTS = f"""
+SELECT event_id, event_type, card_id, from_status, to_status, max(ts) AS ts
+FROM ({CLEAN_EVENTS}) c
+WHERE regexp_full_match(card_id, '[A-Z]+-[0-9]+') AND event_type IS NOT NULL AND ts IS NOT NULL
+GROUP BY event_id, event_type, card_id, from_status, to_status, floor(epoch_us(ts) / 1000000)
+"""
+
+CARD_RUNS = f"""
+WITH t AS ({TRUSTED_EVENTS}),
+s AS (SELECT *, max(ts) FILTER (event_type = 'card_created') OVER (PARTITION BY card_id ORDER BY ts) AS created_at FROM t),
+d AS (SELECT card_id, created_at, min(ts) FILTER (to_status = 'doing') AS started_at,
+             max(ts) FILTER (event_type = 'card_done') AS last_done, max(ts) FILTER (from_status = 'done') AS last_reopen,
+             count(*) FILTER (from_status = 'done')::BIGINT AS reopens
+      FROM s WHERE card_id NOT IN (SELECT card_id FROM s WHERE created_at IS NULL) GROUP BY ALL),
+r AS (SELECT *, CASE WHEN last_reopen > last_done THEN NULL ELSE last_done END AS done_at FROM d)
+SELECT card_id, row_number() OVER (PARTITION BY card_id ORDER BY created_at)::BIGINT AS run, created_at, started_at, done_at,
+       reopens, (floor(epoch_us(done_at) / 1000000) - floor(epoch_us(created_at) / 1000000)) / 60.0 AS cycle_minutes
+FROM r
+"""
+
+# Runs, the latest event time, and each card's last run if it is still open.
+_RUNS = f"""
+WITH runs AS MATERIALIZED ({CARD_RUNS}), latest AS (SELECT max(ts) AS as_of FROM ({TRUSTED_EVENTS}) t),
+finished AS (SELECT * FROM runs WHERE done_at IS NOT NULL),
+still_open AS (SELECT r.card_id, r.created_at, (floor(epoch_us(as_of) / 1000000) - floor(epoch_us(r.created_at) / 1000000)) / 60.0 AS age_minutes
+          FROM runs r, latest WHERE r.done_at IS NULL AND r.run = (SELECT max(run) FROM runs x WHERE x.card_id = r.card_id))
+"""
+
+OPEN_CARD_FORECAST = _RUNS + """
+SELECT o.card_id, o.created_at, o.age_minutes, count(f.card_id)::BIGINT AS peers,
+       percentile_disc(0.5) WITHIN GROUP (ORDER BY f.cycle_minutes) AS p50_minutes,
+       percentile_disc(0.85) WITHIN GROUP (ORDER BY f.cycle_minutes) AS p85_minutes
+FROM still_open o LEFT JOIN finished f ON f.cycle_minutes > o.age_minutes GROUP BY 1, 2, 3
+"""
+
+CYCLE_TIME_SURVIVAL = _RUNS + """,
+h AS (SELECT floor(cycle_minutes / 60)::BIGINT AS age_hours, 1 AS done FROM finished
+      UNION ALL SELECT floor(age_minutes / 60)::BIGINT, 0 FROM still_open),
+g AS (SELECT age_hours, count(*) AS n, sum(done) AS completed FROM h GROUP BY 1),
+r AS (SELECT age_hours, sum(n) OVER (ORDER BY age_hours DESC) AS at_risk, completed FROM g)
+SELECT age_hours, at_risk::BIGINT AS at_risk, completed::BIGINT AS completed,
+       coalesce(exp(sum(ln(nullif(1 - completed / at_risk, 0))) OVER (ORDER BY age_hours)), 1)
+         * min(CASE WHEN completed = at_risk THEN 0 ELSE 1 END) OVER (ORDER BY age_hours) AS unfinished_share
+FROM r WHERE completed > 0
+"""
+
+TEAM_FLOW_SCORECARD = _RUNS + """,
+b AS (SELECT *, split_part(card_id, '-', 1) AS board FROM runs),
+grid AS (SELECT board, unnest(generate_series(date_trunc('month', min(created_at)), date_trunc('month', (SELECT as_of FROM latest)), INTERVAL 1 MONTH)) AS month_start
+         FROM b GROUP BY board)
+SELECT g.board, g.month_start, count(*) FILTER (date_trunc('month', created_at) = month_start)::BIGINT AS created,
+       count(*) FILTER (date_trunc('month', done_at) = month_start)::BIGINT AS completed,
+       count(*) FILTER (created_at < month_start + INTERVAL 1 MONTH AND (done_at IS NULL OR done_at >= month_start + INTERVAL 1 MONTH))::BIGINT AS open_at_end,
+       percentile_disc(0.5) WITHIN GROUP (ORDER BY cycle_minutes) FILTER (date_trunc('month', done_at) = month_start) AS median_minutes,
+       percentile_disc(0.85) WITHIN GROUP (ORDER BY cycle_minutes) FILTER (date_trunc('month', done_at) = month_start) AS p85_minutes
+FROM grid g JOIN b USING (board) GROUP BY 1, 2
+"""

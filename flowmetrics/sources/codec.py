@@ -12,21 +12,20 @@ in ISO-8601 to the microsecond and an explicit UTC offset, so that
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowmetrics.functions.time import parse_iso_instant
 from flowmetrics.model import EVENT_COLUMNS
 
-_CORRUPT = "_corrupt_record"
-
 # Wire type: every field is text, the time included, so that bad values
 # never abort parsing; the time is parsed afterwards.
 WIRE_TYPE = f"struct<{', '.join(f'{c}: string' for c in EVENT_COLUMNS)}>"
 
 # Strict JSON: text in double quotes, and no NaN or Infinity.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, **STRICT_JSON}
 
 ENCODE_OPTIONS = {
     "ignoreNullFields": "false",
@@ -35,23 +34,24 @@ ENCODE_OPTIONS = {
 }
 
 
-def parse_sole_object(payload: Column, kind: str) -> Column:
+def parse_sole_object(payload: Column, kind: str, mark_key: str, mark_of: Callable[[Column], Column]) -> Column:
     """Parse a payload that is one JSON object and nothing else into the type ``kind``; otherwise null.
 
     The JSON reader stops after the first value, so what follows it would go
-    unnoticed. Here the payload is the one item of a list, and a mark follows the
-    list: the reader gets to the mark only past a well-formed payload.
+    unnoticed. Here the payload is the first of two items of a list, and the second
+    repeats the payload's own hash: text that closes the list early or adds items
+    to it cannot know that hash. ``mark_of`` reads the key ``mark_key`` of an item.
     """
-    schema = f"items array<{kind}>, mark string, {_CORRUPT} string"
-    text = F.concat(F.lit('{"items":['), payload, F.lit('],"mark":"end"}'))
-    read = F.from_json(text, schema, _JSON_OPTIONS)
-    whole = read[_CORRUPT].isNull() & (read["mark"] == "end") & (F.size(read["items"]) == 1)
-    return F.when(F.ltrim(payload, F.lit(" \t\n\r")).startswith("{") & whole, read["items"][0])
+    mark = F.xxhash64(payload).cast("string")
+    text = F.concat(F.lit("["), payload, F.lit(f',{{"{mark_key}":"'), mark, F.lit('"}]'))
+    items = F.from_json(text, f"array<{kind}>", STRICT_JSON)
+    whole = (F.size(items) == 2) & (mark_of(items[1]) == mark)
+    return F.when(F.ltrim(payload, F.lit(" \t\n\r")).startswith("{") & whole, items[0])
 
 
 def parse_payload(payload: Column) -> Column:
     """The wire struct of a JSON payload; null when it is not a readable JSON object."""
-    return parse_sole_object(payload, WIRE_TYPE)
+    return parse_sole_object(payload, WIRE_TYPE, "event_id", lambda item: item["event_id"])
 
 
 def decoded_columns(wire: Column) -> list[Column]:

@@ -112,7 +112,8 @@ def offset_audit(feed: DataFrame, bucket_rows: int = OFFSET_BUCKET_ROWS) -> Data
 
 def schema_census(feed: DataFrame) -> DataFrame:
     """Per top-level JSON key: records holding it, JSON-null values and non-string values."""
-    fields = F.map_entries(parse_sole_object(F.col("payload"), "map<string, variant>"))
+    mark_of = lambda item: F.try_variant_get(item["mark"], "$", "string")
+    fields = F.map_entries(parse_sole_object(F.col("payload"), "map<string, variant>", "mark", mark_of))
     # A key that an object repeats counts once, with its last value.
     later = lambda field, at: F.exists(F.slice("fields", at + 2, F.size("fields")), lambda x: x["key"] == field["key"])
     pairs = (

@@ -29,6 +29,12 @@ def test_decode_bad_records_give_nulls(spark):
     assert _decode(spark, ['{"event_id": "a"}\n '])[0][0] == "a"
 
 
+def test_payloads_cannot_close_the_text_around_them(spark):
+    # Made up for the test: fragments that would be whole JSON inside some wrapper.
+    closing = ['{"event_id":"a"}],"mark":"end","x":[1', '{"event_id":"a"}]', '{"event_id":"a"},{"event_id":"b"}', '{"event_id":"a"},{"event_id":"b"}] ']
+    assert _decode(spark, closing) == [(None,) * 6] * 4
+
+
 def test_decode_times(spark):
     forms = {
         "2025-01-01T09:00:00+02:00": at(7),

@@ -55,6 +55,11 @@ PAIRS = {
     "history_append_feed": (q.history_append_feed, r.MERGED_EVENT_LOG),
     "combined_cycle_times": (q.combined_cycle_times, r.COMBINED_CYCLE_ROWS),
     "card_current_state": (q.card_current_state, r.CARD_CURRENT_STATE),
+    "trusted_event_log": (q.trusted_event_log, r.TRUSTED_EVENTS),
+    "card_runs": (q.card_runs, r.CARD_RUNS),
+    "open_card_forecast": (q.open_card_forecast, r.OPEN_CARD_FORECAST),
+    "cycle_time_survival": (q.cycle_time_survival, r.CYCLE_TIME_SURVIVAL),
+    "team_flow_scorecard": (q.team_flow_scorecard, r.TEAM_FLOW_SCORECARD),
 }
 
 
