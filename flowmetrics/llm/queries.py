@@ -1,7 +1,8 @@
 """The operators of this package over a folder of Parquet tables, with production settings.
 
 Each function takes ``(spark, folder)``. The folder holds ``documents`` (doc_id,
-text, source), ``pages`` (page_id, url, html) and ``benchmark`` (item_id, text).
+text, lang, source), ``pages`` (page_id, url, html), ``benchmark`` (item_id, text)
+and ``embeddings`` (vec_id, embedding, label).
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowmetrics.llm import decontaminate, license_scan, near_dedup, ngram_model, packing, page_rules, secret_scan, url_filter, warc, weak_quality
+from flowmetrics.llm import decontaminate, license_scan, near_dedup, ngram_model, packing, page_rules, phrases, secret_scan, url_filter, vector_codes, warc, weak_quality
 from flowmetrics.llm.text import limit_batches
 from flowmetrics.plans.workspace import run_dir
 from flowmetrics.sources.tables import table
@@ -106,3 +107,15 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     limit_batches(spark)
     pieces = packing.pack_texts(table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings as 16-byte codes, with what the compression loses."""
+    coded = vector_codes.compress(table(spark, folder, "embeddings"))
+    return coded.select("vec_id", "code", "error", "label_error", "codebooks_sha256")
+
+
+def set_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's set phrases of two to four words, best first."""
+    limit_batches(spark)
+    return phrases.set_phrases(table(spark, folder, "documents"))
