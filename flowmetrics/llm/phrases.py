@@ -143,25 +143,29 @@ def _shard_bits(rows: int) -> int:
 
 def number_words(words: DataFrame, folder: str) -> Numbers:
     """Number the words of a table (lang, word)."""
-    bits = _shard_bits(words.count())
 
     @F.arrow_udf("long")
     def key(langs: pa.Array, texts: pa.Array) -> pa.Array:
         keys = [_word_keys(lang.as_py(), [word.as_py()])[0] for lang, word in zip(langs, texts)]
         return pa.array(np.array(keys, np.uint64).view(np.int64))
 
+    return number_keys(words.select(key("lang", "word").alias("key")), folder, "words")
+
+
+def number_keys(keyed: DataFrame, folder: str, name: str) -> Numbers:
+    """Write distinct 64-bit keys (column ``key``) to the shared folder as sorted blocks and number them."""
+    bits = _shard_bits(keyed.count())
+
     def write(block: tuple, table: pa.Table) -> pa.Table:
-        keys = table["key"].to_numpy().view(np.uint64)
-        order = np.argsort(keys)
-        if len(np.unique(keys)) < len(keys):
-            raise ValueError("two frequent words have the same 64-bit hash")
-        save(folder, f"words-{block[0].as_py()}", keys[order])
+        keys = np.sort(table["key"].to_numpy().view(np.uint64))
+        if (keys[1:] == keys[:-1]).any():
+            raise ValueError(f"two of the {name} have the same 64-bit hash")
+        save(folder, f"{name}-{block[0].as_py()}", keys)
         return pa.table({"block": [block[0].as_py()], "size": [len(keys)]})
 
-    keyed = words.select(key("lang", "word").alias("key"))
     block = F.shiftrightunsigned("key", 64 - bits) if bits else F.lit(0).cast("long")
     written = keyed.withColumn("block", block).groupBy("block").applyInArrow(write, "block long, size long")
-    return _numbered(folder, "words", 64, bits, {row["block"]: row["size"] for row in written.collect()})
+    return _numbered(folder, name, 64, bits, {row["block"]: row["size"] for row in written.collect()})
 
 
 def _numbered_texts(batches: Iterator[pa.RecordBatch], words: Numbers) -> Iterator[np.ndarray]:

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowmetrics.llm import decontaminate, license_scan, near_dedup, ngram_model, packing, page_rules, phrases, secret_scan, url_filter, vector_codes, warc, weak_quality
+from flowmetrics.llm import decontaminate, license_scan, near_dedup, ngram_model, packing, page_rules, phrases, repeats, secret_scan, url_filter, vector_codes, warc, weak_quality
 from flowmetrics.llm.text import limit_batches
 from flowmetrics.plans.workspace import run_dir
 from flowmetrics.sources.tables import table
@@ -119,3 +119,10 @@ def set_phrases(spark: SparkSession, folder: str) -> DataFrame:
     """Each language's set phrases of two to four words, best first."""
     limit_batches(spark)
     return phrases.set_phrases(table(spark, folder, "documents"))
+
+
+def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document once passages of 200 bytes that occur elsewhere are removed."""
+    limit_batches(spark)
+    cut = repeats.remove_repeats(table(spark, folder, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
