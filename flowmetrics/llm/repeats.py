@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import os
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -38,14 +39,14 @@ from flowmetrics.llm.ngram_model import mapped
 from flowmetrics.llm.phrases import Numbers, number_keys
 from flowmetrics.llm.text import MIX, utf8
 
-#: One in this many places starts a suffix.
-RATE = 32
-#: Bytes that a start's hash covers, and bytes that must occur twice for the suffix to be sorted.
-GRAM, PROBE = 16, 48
+#: One in 2**5 places starts a suffix, chosen by the eight bytes from there on.
+RATE_BITS = 5
+#: Bytes that must occur twice for a suffix to be sorted.
+PROBE = 48
 #: Bytes beyond the wanted length by which suffixes are compared, so that a match also covers strings that start a little later.
 SLACK = 128
 #: Suffixes of a run, of a block of a run, and of a merged range.
-IN_RUN, IN_BLOCK, IN_RANGE = 1 << 16, 1 << 11, 1 << 18
+IN_RUN, IN_BLOCK, IN_RANGE = 1 << 16, 1 << 9, 1 << 16
 #: Block heads from which the splitters are taken.
 SAMPLE = 10_000
 
@@ -55,25 +56,7 @@ _MATCH = "id long, digest long, way int, at int, length int"
 
 def byte_words(text: bytes) -> np.ndarray:
     """The eight bytes from each place on as one number."""
-    words = np.frombuffer(text, np.uint8).astype(np.uint64)
-    for step in (1, 2, 4):
-        words = words[:-step] | words[step:] << np.uint64(8 * step) if len(words) > step else words[:0]
-    return words
-
-
-def _mixed(words: np.ndarray, starts: np.ndarray | slice, size: int) -> np.ndarray:
-    """A hash of ``size`` bytes from each start on."""
-    total = np.zeros(1, np.uint64)
-    for step in range(0, size, 8):
-        part = words[step : len(words) - size + 8 + step] if isinstance(starts, slice) else words[starts + step]
-        total = (total ^ part) * MIX
-        total = total ^ total >> np.uint64(29)
-    return total
-
-
-def gram_hashes(text: bytes) -> np.ndarray:
-    """A hash of the ``GRAM`` bytes from each place on."""
-    return _mixed(byte_words(text), slice(None), GRAM) if len(text) >= GRAM else np.zeros(0, np.uint64)
+    return np.ndarray(max(len(text) - 7, 0), "<u8", text, 0, (1,)).copy() if len(text) > 7 else np.zeros(0, np.uint64)
 
 
 def suffix_starts(text: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -81,9 +64,12 @@ def suffix_starts(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     if len(text) < PROBE:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
     words = byte_words(text)
-    grams = _mixed(words, slice(None), GRAM)[: len(text) - PROBE + 1]
-    starts = np.flatnonzero(grams % np.uint64(RATE) == 0)
-    return starts, _mixed(words, starts, PROBE)
+    starts = np.flatnonzero(words[: len(text) - PROBE + 1] * MIX >> np.uint64(64 - RATE_BITS) == 0)
+    probe = np.zeros(1, np.uint64)
+    for step in range(0, PROBE, 8):
+        probe = (probe ^ words[starts + step]) * MIX
+        probe = probe ^ probe >> np.uint64(29)
+    return starts, probe
 
 
 def shared(one: bytes, two: bytes, known: int) -> int:
@@ -327,18 +313,25 @@ def settle(size: int, matches: list[tuple[np.ndarray, np.ndarray]], length: int)
     ``matches`` has the starts and their longest matches, forwards and backwards.
     """
     windows = size - length + 1
-    ends = np.arange(windows) + length
-    repeated, single = np.zeros(windows, bool), np.zeros(windows, bool)
+    repeated, single = np.zeros(windows + 1, np.int32), np.zeros(windows + 1, np.int32)
     for way, (starts, longest) in enumerate(matches):
-        reach = np.zeros(size, np.int64)
-        reach[starts] = starts + longest
-        inside = np.maximum.accumulate(reach)[:windows] >= ends
-        reach[:] = 2 * size + length
-        reach[starts] = starts + longest
-        beyond = np.minimum.accumulate(reach[::-1])[::-1][:windows] < ends
-        repeated |= inside[::-1] if way else inside
-        single |= beyond[::-1] if way else beyond
-    return repeated, single
+        if len(starts):
+            reach = starts + longest
+            inside = starts, np.minimum(np.append(starts[1:], size), np.maximum.accumulate(reach) - length + 1)
+            beyond = np.maximum(np.append(-1, starts[:-1]), np.minimum.accumulate(reach[::-1])[::-1] - length) + 1, starts + 1
+            for total, (first, end) in ((repeated, inside), (single, beyond)):
+                end = np.minimum(end, windows)
+                some = first < end
+                first, end = first[some], end[some]
+                total[windows - end if way else first] += 1
+                total[windows - first if way else end] -= 1
+    return np.cumsum(repeated[:-1]) > 0, np.cumsum(single[:-1]) > 0
+
+
+def all_single(starts: np.ndarray, size: int, length: int) -> bool:
+    """Whether starts without a match are so close together that no string of the text can be repeated."""
+    windows = size - length + 1
+    return windows <= 0 or len(starts) > 0 and starts[-1] >= windows - 1 and np.diff(starts, prepend=-1).max() <= length - PROBE + 1
 
 
 def covered(starts: np.ndarray, length: int) -> list[tuple[int, int]]:
@@ -367,29 +360,33 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     texts = _texts(docs, id_col, text_col)
     probes = repeated_probes(texts, folder)
     found = merge_runs(write_runs(texts, probes, length + SLACK, stage), length + SLACK, stage)
-    by_text = stage.keep(found.groupBy("id", "digest", "way", "at").agg(F.max("length").alias("length")).groupBy("id", "digest").agg(F.collect_list(F.struct("way", "at", "length")).alias("found")), "matches")
+    by_text = stage.keep(found.groupBy("id", "digest").agg(F.collect_list(F.struct("way", "at", "length")).alias("found")), "matches")
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for key, digest, value, found in zip(*batch.columns):
                 text = value.as_py()
+                if not found.is_valid and all_single(suffix_starts(text)[0], len(text), length):
+                    continue
                 known = np.array([tuple(x.values()) for x in found.as_py() or ()], np.int64).reshape(-1, 3)
                 matches = []
                 for way, read in _ways(text):
                     starts = suffix_starts(read)[0]
                     longest = np.full(len(starts), PROBE - 1)
                     own = known[known[:, 0] == way]
-                    longest[np.searchsorted(starts, own[:, 1])] = own[:, 2]
+                    np.maximum.at(longest, np.searchsorted(starts, own[:, 1]), own[:, 2])
                     matches.append((starts, longest))
                 if len(text) >= length:
                     repeated, single = settle(len(text), matches, length)
-                    open_at = np.flatnonzero(~repeated & ~single)
-                    spans = covered(np.flatnonzero(repeated), length)
-                    if spans or len(open_at):
-                        grams = gram_hashes(text)[open_at].view(np.int64)
-                        windows = [xxhash.xxh3_128_digest(text[at : at + length]) for at in open_at.tolist()]
-                        rows.append((key.as_py(), digest.as_py(), [{"s": s, "e": e} for s, e in spans], [{"at": a, "gram": g, "window": w} for a, g, w in zip(open_at.tolist(), grams.tolist(), windows)]))
+                    left = [(at, xxhash.xxh3_128_digest(text[at : at + length])) for at in np.flatnonzero(~(repeated | single)).tolist()]
+                    # Texts with a short period have no places to start at, but repeat themselves.
+                    times = Counter(window for _, window in left)
+                    repeated[[at for at, window in left if times[window] > 1]] = True
+                    asked = [{"at": at, "gram": int.from_bytes(text[at : at + 8], "little", signed=True), "window": window} for at, window in left if times[window] == 1]
+                    spans = [{"s": start, "e": end} for start, end in covered(np.flatnonzero(repeated), length)]
+                    if spans or asked:
+                        rows.append((key.as_py(), digest.as_py(), spans, asked))
             kinds = (pa.int64(), pa.int64(), pa.list_(pa.struct([("s", pa.int32()), ("e", pa.int32())])), pa.list_(pa.struct([("at", pa.int32()), ("gram", pa.int64()), ("window", pa.binary())])))
             yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(list(zip(*rows)) or [()] * 4, kinds)], names=["id", "digest", "spans", "open"])
 
@@ -430,17 +427,17 @@ def look_up(texts: DataFrame, asked: DataFrame, length: int, folder: str) -> Dat
     grams = number_keys(asked.select(F.col("gram").alias("key")).distinct(), folder, "open-grams")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        leading = np.zeros(1 << 20, bool)  # most places are ruled out by the first bits of their hash
+        leading = np.zeros(1 << 20, bool)  # most places are ruled out by a few bits
         for block in range(len(grams.starts)):
-            leading[mapped(grams.folder, f"{grams.name}-{block}") >> np.uint64(44)] = True
+            leading[mapped(grams.folder, f"{grams.name}-{block}") * MIX >> np.uint64(44)] = True
         for batch in batches:
             found = []
             for value in batch.column(0):
                 text = value.as_py()
                 if len(text) >= length:
-                    hashes = gram_hashes(text)[: len(text) - length + 1]
-                    near = np.flatnonzero(leading[hashes >> np.uint64(44)])
-                    hits = near[grams.of(hashes[near]) >= 0]
+                    words = byte_words(text)[: len(text) - length + 1]
+                    near = np.flatnonzero(leading[words * MIX >> np.uint64(44)])
+                    hits = near[grams.of(words[near]) >= 0]
                     found += [xxhash.xxh3_128_digest(text[at : at + length]) for at in hits.tolist()]
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], names=["window"])
 
