@@ -129,7 +129,7 @@ class Numbers:
         return np.zeros(0, np.uint64) if out is None else out
 
 
-def _numbered(folder: str, name: str, key_bits: int, block_bits: int, sizes: dict[int, int]) -> Numbers:
+def numbered(folder: str, name: str, key_bits: int, block_bits: int, sizes: dict[int, int]) -> Numbers:
     """Numbers in the order of the written blocks; blocks that nothing was written to are empty."""
     for block in set(range(1 << block_bits)) - set(sizes):
         save(folder, f"{name}-{block}", np.zeros(0, np.uint64))
@@ -137,7 +137,7 @@ def _numbered(folder: str, name: str, key_bits: int, block_bits: int, sizes: dic
     return Numbers(folder, name, key_bits, block_bits, tuple(np.cumsum([0, *counts[:-1]]).tolist()), sum(counts))
 
 
-def _shard_bits(rows: int) -> int:
+def shard_bits(rows: int) -> int:
     return max(0, -(-rows // KEYS_IN_SHARD) - 1).bit_length()
 
 
@@ -154,7 +154,7 @@ def number_words(words: DataFrame, folder: str) -> Numbers:
 
 def number_keys(keyed: DataFrame, folder: str, name: str) -> Numbers:
     """Write distinct 64-bit keys (column ``key``) to the shared folder as sorted blocks and number them."""
-    bits = _shard_bits(keyed.count())
+    bits = shard_bits(keyed.count())
 
     def write(block: tuple, table: pa.Table) -> pa.Table:
         keys = np.sort(table["key"].to_numpy().view(np.uint64))
@@ -165,7 +165,7 @@ def number_keys(keyed: DataFrame, folder: str, name: str) -> Numbers:
 
     block = F.shiftrightunsigned("key", 64 - bits) if bits else F.lit(0).cast("long")
     written = keyed.withColumn("block", block).groupBy("block").applyInArrow(write, "block long, size long")
-    return _numbered(folder, name, 64, bits, {row["block"]: row["size"] for row in written.collect()})
+    return numbered(folder, name, 64, bits, {row["block"]: row["size"] for row in written.collect()})
 
 
 def _numbered_texts(batches: Iterator[pa.RecordBatch], words: Numbers) -> Iterator[np.ndarray]:
@@ -208,7 +208,7 @@ def count_keys(source: DataFrame, kinds: dict[int, Keys], keys_of: Callable[[Ite
 
 def number_pairs(source: DataFrame, words: Numbers, n_tokens: int, least: int) -> tuple[Numbers, Keys]:
     """Count neighbouring frequent words; number the pairs that occur ``least`` times."""
-    layout = Keys(2 * words.bits, min(_shard_bits(n_tokens), 2 * words.bits))
+    layout = Keys(2 * words.bits, min(shard_bits(n_tokens), 2 * words.bits))
     bits, folder = np.uint64(words.bits), words.folder
 
     def keys_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
@@ -223,7 +223,7 @@ def number_pairs(source: DataFrame, words: Numbers, n_tokens: int, least: int) -
         return pa.table({"shard": [shard], "size": [int(often.sum())]})
 
     written = count_keys(source, {2: layout}, keys_of, finish, "shard long, size long").collect()
-    return _numbered(folder, "pairs", layout.bits, layout.shard_bits, {row["shard"]: row["size"] for row in written}), layout
+    return numbered(folder, "pairs", layout.bits, layout.shard_bits, {row["shard"]: row["size"] for row in written}), layout
 
 
 def count_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", least: int = 30) -> tuple[DataFrame, DataFrame]:
@@ -242,7 +242,7 @@ def count_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     words = number_words(frequent, folder)
     pairs, layout = number_pairs(source, words, n_tokens, least)
 
-    kinds = {3: Keys(pairs.bits + words.bits, min(_shard_bits(n_tokens), pairs.bits)), 4: Keys(2 * pairs.bits, min(_shard_bits(n_tokens), pairs.bits))}
+    kinds = {3: Keys(pairs.bits + words.bits, min(shard_bits(n_tokens), pairs.bits)), 4: Keys(2 * pairs.bits, min(shard_bits(n_tokens), pairs.bits))}
     shift = {3: np.uint64(words.bits), 4: np.uint64(pairs.bits)}
     word_shift = np.uint64(words.bits)
 

@@ -35,8 +35,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowmetrics.llm.near_dedup import Stage
-from flowmetrics.llm.ngram_model import mapped
-from flowmetrics.llm.phrases import Numbers, number_keys
+from flowmetrics.llm.ngram_model import mapped, save
+from flowmetrics.llm.phrases import Numbers, count_keys, number_keys, numbered, shard_bits
+from flowmetrics.llm.quotient_filter import Keys
 from flowmetrics.llm.text import MIX, utf8
 
 #: One in 2**5 places starts a suffix, chosen by the eight bytes from there on.
@@ -45,13 +46,13 @@ RATE_BITS = 5
 PROBE = 48
 #: Bytes beyond the wanted length by which suffixes are compared, so that a match also covers strings that start a little later.
 SLACK = 128
-#: Suffixes of a run, of a block of a run, and of a merged range.
-IN_RUN, IN_BLOCK, IN_RANGE = 1 << 16, 1 << 9, 1 << 16
-#: Block heads from which the splitters are taken.
-SAMPLE = 10_000
+#: Suffixes of a run, of a block of a run, and of a merged range before repeats are left out; hashes counted at once.
+IN_RUN, IN_BLOCK, IN_RANGE, KEYS_AT_ONCE = 1 << 16, 1 << 7, 1 << 20, 1 << 20
+#: Suffixes from which the splitters are taken: every so many of those in a sample of the texts.
+SAMPLE, SAMPLE_STEP = 10_000, 16
 
-_PLACE = np.dtype([("id", "<i8"), ("digest", "<i8"), ("way", "u1"), ("at", "<i4")])
-_MATCH = "id long, digest long, way int, at int, length int"
+_PLACE = np.dtype([("digest", "<i8"), ("way", "u1"), ("at", "<i4")])
+_MATCH = "digest long, way int, at int, length int"
 
 
 def byte_words(text: bytes) -> np.ndarray:
@@ -109,24 +110,24 @@ class Block:
             yield string
 
     @classmethod
-    def of(cls, strings: list[bytes], places: np.ndarray, doubled: list[bool], shares: list[int] | None = None) -> Block:
-        shares = [0, *(shares or [0, *map(shared, strings, strings[1:], [0] * len(strings))])[1:]]
+    def of(cls, strings: list[bytes], places: np.ndarray, doubled: list[bool]) -> Block:
+        shares = [0, *map(shared, strings, strings[1:], [0] * len(strings))][: len(strings)]
         return cls(shares, [string[share:] for string, share in zip(strings, shares)], places, doubled)
 
 
-def sorted_run(strings: list[bytes], places: np.ndarray) -> tuple[list[tuple[bytes, Block]], np.ndarray]:
-    """Sort suffixes into blocks (first string, block); also the places of those that another one in the run equals."""
-    if not strings:
-        return [], places
+def sorted_run(strings: list[bytes], places: np.ndarray, cuts: list[bytes]) -> tuple[list[tuple[int, Block]], np.ndarray]:
+    """Sort suffixes into blocks (range, block); also the places of those that another one in the run equals."""
     order = sorted(range(len(strings)), key=strings.__getitem__)
     strings, places = [strings[i] for i in order], places[order]
-    equal = np.fromiter(map(bytes.__eq__, strings, strings[1:]), bool, max(len(strings) - 1, 0))
+    equal = np.fromiter(map(bytes.__eq__, strings, strings[1:]), bool, len(strings) - 1)
     after, before = np.append(equal, False), np.insert(equal, 0, False)
-    keep = np.flatnonzero(~before)
+    strings, kept, doubled = [strings[i] for i in np.flatnonzero(~before)], places[~before], after[~before]
+    ranges = [0, *(bisect_left(strings, cut) for cut in cuts), len(strings)]
     blocks = []
-    for start in range(0, len(keep), IN_BLOCK):
-        own = keep[start : start + IN_BLOCK]
-        blocks.append((strings[own[0]], Block.of([strings[i] for i in own], places[own], after[own].tolist())))
+    for part, (first, last) in enumerate(zip(ranges, ranges[1:])):
+        for start in range(first, last, IN_BLOCK):
+            end = min(start + IN_BLOCK, last)
+            blocks.append((part, Block.of(strings[start:end], kept[start:end], doubled[start:end].tolist())))
     return blocks, places[after | before]
 
 
@@ -185,126 +186,166 @@ class LoserTree:
             self.winner = run
 
 
-def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    text = F.coalesce(utf8(text_col), F.lit(b""))
-    return docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(-1)).alias("id"), F.xxhash64(text).alias("digest"), text.alias("text"))
-
-
 def _ways(text: bytes) -> Iterator[tuple[int, bytes]]:
     yield 0, text
     yield 1, text[::-1]
 
 
-def repeated_probes(texts: DataFrame, folder: str) -> Numbers:
-    """Hashes of the first bytes of suffixes, if two or more have them."""
+@dataclass(frozen=True)
+class Probes:
+    """Hashes that two or more suffixes begin with, cut to so many bits that chance rarely makes two equal."""
 
-    def probes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [suffix_starts(text)[1] ^ np.uint64(way) for value in batch.column(0) for way, text in _ways(value.as_py())]
-            keys, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], names=["key", "n"])
+    layout: Keys
+    known: Numbers
 
-    counted = texts.select("text").mapInArrow(probes, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    return number_keys(Stage(texts.sparkSession, "repeated-probes").keep(counted.where("n > 1").select("key"), "keys"), folder, "probes")
+    def repeated(self, hashes: np.ndarray, way: int) -> np.ndarray:
+        return self.known.of(self.keys(hashes, way)) >= 0
 
+    def keys(self, hashes: np.ndarray, way: int) -> np.ndarray:
+        return self.layout.permute((hashes ^ np.uint64(way)) >> np.uint64(64 - self.layout.bits))
 
-def write_runs(texts: DataFrame, probes: Numbers, length: int, stage: Stage) -> DataFrame:
-    """Sorted runs of suffixes in blocks (run, first, block), and in rows without a block the places that repeat within a run.
 
-    A row ``starts`` for each text has the number of its bytes and all places where suffixes start.
-    """
-
-    def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        strings: list[bytes] = []
-        places: list[np.ndarray] = []
-
-        def run() -> pa.RecordBatch:
-            blocks, equal = sorted_run(strings, np.concatenate([np.zeros(0, _PLACE), *places]))
-            name = int.from_bytes(os.urandom(7))
-            strings.clear(), places.clear()
-            rows = [(name, first, block.pack(), None) for first, block in blocks] + [(name, None, None, equal.tobytes())]
-            return pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), (pa.int64(), *[pa.binary()] * 3))], names=["run", "first", "block", "equal"])
+def repeated_probes(texts: DataFrame, size: int, folder: str) -> Probes:
+    """Count in quotient filters what suffixes begin with, and write what occurs twice or more."""
+    expected = max(1, size >> RATE_BITS - 1)
+    layout = Keys(min(64, expected.bit_length() + 8), shard_bits(expected))
 
+    def keys_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+        found, count = [], 0
         for batch in batches:
-            for key, digest, value in zip(*batch.columns):
+            for value in batch.column(0):
                 for way, text in _ways(value.as_py()):
-                    starts, hashes = suffix_starts(text)
-                    starts = starts[probes.of(hashes ^ np.uint64(way)) >= 0]
-                    mark = b"\1" if way else b"\0"
-                    for some in np.array_split(starts, len(starts) // IN_RUN + 1):
-                        strings += [mark + text[at : at + length] for at in some.tolist()]
-                        own = np.zeros(len(some), _PLACE)
-                        own["id"], own["digest"], own["way"], own["at"] = key.as_py(), digest.as_py(), way, some
-                        places.append(own)
-                        if len(strings) >= IN_RUN:
-                            yield run()
-        yield run()
-
-    return stage.keep(texts.mapInArrow(sort, "run long, first binary, block binary, equal binary"), "runs")
-
-
-def _rows(places: np.ndarray, lengths: np.ndarray) -> pa.RecordBatch:
-    columns = [places["id"], places["digest"], places["way"].astype(np.int32), places["at"], lengths.astype(np.int32)]
-    return pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(column)) for column in columns], names=["id", "digest", "way", "at", "length"])
-
-
-def merge_runs(runs: DataFrame, length: int, stage: Stage) -> DataFrame:
-    """The longest match of every suffix as (id, digest, way, at, length), up to ``length``."""
-    blocks = runs.where("block is not null")
-    n_blocks = blocks.count()
-    ranges = -(-n_blocks * IN_BLOCK // IN_RANGE)
-    heads = sorted(row["first"] for row in blocks.select("first").sample(min(1.0, SAMPLE / max(n_blocks, 1)), 7).collect())
-    splitters = [bytes(heads[i * len(heads) // ranges]) for i in range(1, ranges)] if heads else []
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for run, packed in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                block = Block.unpack(packed)
-                strings = list(block.strings())
-                cuts = [0, *(bisect_left(strings, splitter) for splitter in splitters), len(strings)]
-                for part, (start, end) in enumerate(zip(cuts, cuts[1:])):
-                    if end - start == len(strings):
-                        rows.append((part, run, strings[0], packed))
-                    elif end > start:
-                        piece = Block.of(strings[start:end], block.places[start:end], block.doubled[start:end], block.shares[start:end])
-                        rows.append((part, run, strings[start], piece.pack()))
-            yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), (pa.int64(), pa.int64(), pa.binary(), pa.binary()))] if rows else [pa.array([], kind) for kind in (pa.int64(), pa.int64(), pa.binary(), pa.binary())], names=["part", "run", "first", "block"])
+                    found.append((suffix_starts(text)[1] ^ np.uint64(way)) >> np.uint64(64 - layout.bits))
+                    count += len(found[-1])
+                if count >= KEYS_AT_ONCE:
+                    yield 0, np.concatenate(found)
+                    found, count = [], 0
+        yield 0, np.concatenate([np.zeros(0, np.uint64), *found])
+
+    def finish(kind: int, shard: int, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
+        save(folder, f"probes-{shard}", keys[counts > 1])
+        return pa.table({"shard": [shard], "size": [int((counts > 1).sum())]})
+
+    written = count_keys(texts.select("text"), {0: layout}, keys_of, finish, "shard long, size long").collect()
+    return Probes(layout, numbered(folder, "probes", layout.bits, layout.shard_bits, {row["shard"]: row["size"] for row in written}))
+
+
+def _suffixes(batches: Iterator[pa.RecordBatch], probes: Probes, length: int) -> Iterator[tuple[list[bytes], np.ndarray]]:
+    """Suffixes that may be repeated, and where they are, for as many texts as make a run."""
+    strings: list[bytes] = []
+    places = [np.zeros(0, _PLACE)]
+    for batch in batches:
+        for digest, value in zip(*batch.columns):
+            for way, text in _ways(value.as_py()):
+                starts, hashes = suffix_starts(text)
+                starts = starts[probes.repeated(hashes, way)]
+                mark = b"\1" if way else b"\0"
+                for some in np.array_split(starts, len(starts) // IN_RUN + 1):
+                    strings += [mark + text[at : at + length] for at in some.tolist()]
+                    own = np.zeros(len(some), _PLACE)
+                    own["digest"], own["way"], own["at"] = digest.as_py(), way, some
+                    places.append(own)
+                    if len(strings) >= IN_RUN:
+                        yield strings, np.concatenate(places)
+                        strings, places = [], places[:1]
+    if strings:
+        yield strings, np.concatenate(places)
+
+
+def splitters(texts: DataFrame, size: int, probes: Probes, length: int) -> list[bytes]:
+    """Strings that cut the order of all suffixes into ranges of about ``IN_RANGE``, from a sample of the texts."""
+
+    def some(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for strings, _ in _suffixes(batches, probes, length):
+            yield pa.RecordBatch.from_arrays([pa.array(sorted(set(strings))[::SAMPLE_STEP], pa.binary())], names=["string"])
+
+    ranges = -(-(size >> RATE_BITS - 1) // IN_RANGE)
+    share = min(1.0, SAMPLE * SAMPLE_STEP / max(size >> RATE_BITS - 1, 1))
+    heads = sorted(bytes(row["string"]) for row in texts.sample(share, 7).mapInArrow(some, "string binary").collect()) if ranges > 1 else []
+    return sorted({heads[i * len(heads) // ranges] for i in range(1, ranges)}) if heads else []
+
+
+def _rows(places: np.ndarray, lengths: np.ndarray) -> dict[str, np.ndarray]:
+    return {"digest": places["digest"].copy(), "way": places["way"].astype(np.int32), "at": places["at"].copy(), "length": lengths.astype(np.int32)}
+
+
+def longest_matches(texts: DataFrame, probes: Probes, cuts: list[bytes], length: int, stage: Stage) -> DataFrame:
+    """The longest match of every suffix that may be repeated, as (digest, way, at, length), up to ``length``.
+
+    Tasks sort runs and cut them at the splitters; each range merges its parts of all runs.
+    """
+
+    def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for strings, places in _suffixes(batches, probes, length):
+            run = int.from_bytes(os.urandom(7))
+            blocks, equal = sorted_run(strings, places, cuts)
+            rows = [(part, run, at, block.pack(), None) for at, (part, block) in enumerate(blocks)]
+            rows.append((run % (len(cuts) + 1), run, -1, None, equal.tobytes()))
+            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)], names=["part", "run", "place", "block", "equal"])
 
     def merge(key: tuple, table: pa.Table) -> pa.Table:
-        table = table.sort_by([("run", "ascending"), ("first", "ascending")])
-        names, first = np.unique(table["run"].to_numpy(), return_index=True)
+        equal = np.frombuffer(b"".join(value.as_py() for value in table["equal"] if value.is_valid), _PLACE)
+        table = table.filter(table["block"].is_valid()).sort_by([("run", "ascending"), ("place", "ascending")])
+        _, first = np.unique(table["run"].to_numpy(), return_index=True)
         read = lambda start, end: (Block.unpack(table["block"][i].as_py()) for i in range(start, end))
-        tree = LoserTree([read(start, end) for start, end in zip(first, [*first[1:], len(table)])])
         shares, places, doubled, ends = [], [], [], []
-        for share, string, place, double in tree:
+        for share, string, place, double in LoserTree([read(start, end) for start, end in zip(first, [*first[1:], len(table)])]):
             ends = [ends[0] if ends else string, string]
             shares.append(share), places.append(place), doubled.append(double)
         shares = np.array([0, *shares[1:], 0])
-        longest = np.where(doubled, length + 1, np.maximum(shares[:-1], shares[1:]))
-        found = _rows(np.array(places, _PLACE), longest - 1)
-        edge = [ends[0], *[None] * (len(places) - 2), ends[1]] if len(places) > 1 else ends[:1]
-        return pa.table({"part": pa.array(np.full(len(places), key[0].as_py())), "row": np.arange(len(places)), "edge": pa.array(edge, pa.binary()), **dict(zip(found.schema.names, found.columns))})
-
-    dealt = blocks.select("run", "block").mapInArrow(deal, "part long, run long, first binary, block binary")
-    merged = stage.keep(dealt.groupBy("part").applyInArrow(merge, f"part long, row long, edge binary, {_MATCH}"), "merged")
-
-    def equal_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for packed in batch.column(0).to_pylist():
-                places = np.frombuffer(packed, _PLACE)
-                yield _rows(places, np.full(len(places), length))
+        longest = np.where(doubled, length + 1, np.maximum(shares[:-1], shares[1:])) if places else np.zeros(0, np.int64)
+        rows = _rows(np.concatenate([np.array(places, _PLACE), equal]), np.concatenate([longest - 1, np.full(len(equal), length)]))
+        edge = ([ends[0], *[None] * (len(places) - 2), ends[1]] if len(places) > 1 else ends[:1]) + [None] * len(equal)
+        return pa.table({"part": np.full(len(edge), key[0].as_py()), "row": np.arange(len(edge)), "edge": pa.array(edge, pa.binary()), **rows})
 
+    runs = texts.mapInArrow(sort, "part long, run long, place long, block binary, equal binary")
+    merged = stage.keep(runs.groupBy("part").applyInArrow(merge, f"part long, row long, edge binary, {_MATCH}"), "merged")
     # The last suffix of a range and the first of the next are neighbours, too.
     edges = merged.where("edge is not null").orderBy("part", "row").collect()
     across = []
     for one, two in zip(edges, edges[1:]):
         if one["part"] != two["part"]:
             both = shared(bytes(one["edge"]), bytes(two["edge"]), 0) - 1
-            across += [(*row[3:7], both) for row in (one, two)]
-    names = ["id", "digest", "way", "at", "length"]
-    equal = runs.where("equal is not null").select("equal").mapInArrow(equal_rows, _MATCH)
-    return merged.select(*names).unionByName(equal).unionByName(runs.sparkSession.createDataFrame(across, _MATCH))
+            across += [(*row[3:6], both) for row in (one, two)]
+    return merged.select("digest", "way", "at", "length").unionByName(texts.sparkSession.createDataFrame(across, _MATCH))
+
+
+@dataclass(frozen=True)
+class Shelf:
+    """Rows of numbers for each text, by its digest, in blocks that workers map into memory.
+
+    So texts need not be dealt to where their rows are.
+    """
+
+    digests: Numbers
+
+    def of(self, digest: int) -> np.ndarray:
+        (number,) = self.digests.of(np.array([digest], np.int64).view(np.uint64))
+        if number < 0:
+            return np.zeros((0, 3), np.int32)
+        block = int(np.searchsorted(self.digests.starts, number, "right")) - 1
+        ends, own = mapped(self.digests.folder, f"{self.digests.name}-ends-{block}"), number - self.digests.starts[block]
+        return mapped(self.digests.folder, f"{self.digests.name}-rows-{block}")[ends[own] : ends[own + 1]]
+
+
+def shelve(rows: DataFrame, columns: list[str], folder: str, name: str) -> Shelf:
+    """Write distinct rows (digest, columns) of integers to the shared folder."""
+    bits = shard_bits(rows.count())
+
+    def write(block: tuple, table: pa.Table) -> pa.Table:
+        digests = table["digest"].to_numpy().view(np.uint64)
+        order = np.lexsort([*(table[column].to_numpy() for column in reversed(columns)), digests])
+        known, first = np.unique(digests[order], return_index=True)
+        at = block[0].as_py()
+        save(folder, f"{name}-{at}", known)
+        save(folder, f"{name}-ends-{at}", np.append(first, len(order)))
+        save(folder, f"{name}-rows-{at}", np.stack([table[column].to_numpy()[order] for column in columns], axis=1).astype(np.int32))
+        return pa.table({"block": [at], "size": [len(known)]})
+
+    block = F.shiftrightunsigned("digest", 64 - bits) if bits else F.lit(0).cast("long")
+    written = rows.withColumn("block", block).groupBy("block").applyInArrow(write, "block long, size long").collect()
+    return Shelf(numbered(folder, name, 64, bits, {row["block"]: row["size"] for row in written}))
 
 
 def settle(size: int, matches: list[tuple[np.ndarray, np.ndarray]], length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -350,63 +391,41 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     input row: the id, ``n_bytes``, ``n_removed``, ``spans`` (removed stretches as start
     and end byte) and ``kept`` (what remains, as bytes, which may cut a character).
     Null texts are empty. Repeated rows are repeats of each other; ids may repeat or be
-    null. Other columns are ignored. ``length`` is at least 96.
+    null, as texts are told apart by a 64-bit hash. Other columns are ignored. ``length`` is
+    at least 96.
     """
     if length < 2 * PROBE:
         raise ValueError(f"strings must have at least {2 * PROBE} bytes")
-    spark = docs.sparkSession
-    stage = Stage(spark, "repeats")
+    stage = Stage(docs.sparkSession, "repeats")
     folder = stage.path if "://" in stage.path else f"file://{os.path.abspath(stage.path)}"
-    texts = _texts(docs, id_col, text_col)
-    probes = repeated_probes(texts, folder)
-    found = merge_runs(write_runs(texts, probes, length + SLACK, stage), length + SLACK, stage)
-    by_text = stage.keep(found.groupBy("id", "digest").agg(F.collect_list(F.struct("way", "at", "length")).alias("found")), "matches")
+    text = F.coalesce(utf8(text_col), F.lit(b""))
+    texts = docs.select(F.xxhash64(text).alias("digest"), text.alias("text"))
+    size = texts.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
+    reach = length + SLACK
+    probes = repeated_probes(texts, size, folder)
+    found = longest_matches(texts, probes, splitters(texts, size, probes, reach), reach, stage)
+    matches = shelve(found.groupBy("digest", "way", "at").agg(F.max("length").alias("length")), ["way", "at", "length"], folder, "matches")
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for key, digest, value, found in zip(*batch.columns):
-                text = value.as_py()
-                if not found.is_valid and all_single(suffix_starts(text)[0], len(text), length):
-                    continue
-                known = np.array([tuple(x.values()) for x in found.as_py() or ()], np.int64).reshape(-1, 3)
-                matches = []
-                for way, read in _ways(text):
-                    starts = suffix_starts(read)[0]
-                    longest = np.full(len(starts), PROBE - 1)
-                    own = known[known[:, 0] == way]
-                    np.maximum.at(longest, np.searchsorted(starts, own[:, 1]), own[:, 2])
-                    matches.append((starts, longest))
-                if len(text) >= length:
-                    repeated, single = settle(len(text), matches, length)
-                    left = [(at, xxhash.xxh3_128_digest(text[at : at + length])) for at in np.flatnonzero(~(repeated | single)).tolist()]
-                    # Texts with a short period have no places to start at, but repeat themselves.
-                    times = Counter(window for _, window in left)
-                    repeated[[at for at, window in left if times[window] > 1]] = True
-                    asked = [{"at": at, "gram": int.from_bytes(text[at : at + 8], "little", signed=True), "window": window} for at, window in left if times[window] == 1]
-                    spans = [{"s": start, "e": end} for start, end in covered(np.flatnonzero(repeated), length)]
-                    if spans or asked:
-                        rows.append((key.as_py(), digest.as_py(), spans, asked))
-            kinds = (pa.int64(), pa.int64(), pa.list_(pa.struct([("s", pa.int32()), ("e", pa.int32())])), pa.list_(pa.struct([("at", pa.int32()), ("gram", pa.int64()), ("window", pa.binary())])))
-            yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(list(zip(*rows)) or [()] * 4, kinds)], names=["id", "digest", "spans", "open"])
-
-    keys = ["id", "digest"]
-    judged = texts.join(by_text, keys, "left").select("id", "digest", "text", "found")
-    judged = stage.keep(judged.mapInArrow(judge, "id long, digest long, spans array<struct<s:int,e:int>>, open array<struct<at:int,gram:long,window:binary>>"), "judged")
-    late = look_up(texts, judged.select(*keys, F.inline("open")), length, folder)
-    spans = judged.select(*keys, F.inline("spans")).unionByName(late.select(*keys, F.col("at").alias("s"), (F.col("at") + length).alias("e")))
-    spans = stage.keep(spans.distinct().groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("s", "e"))).alias("spans")), "spans")
+            rows = [(digest.as_py(), *row) for digest, value in zip(*batch.columns) for row in judge_text(value.as_py(), matches.of(digest.as_py()), length)]
+            kinds = (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(list(zip(*rows)) or [()] * 5, kinds)], names=["digest", "s", "e", "gram", "window"])
+
+    judged = stage.keep(texts.mapInArrow(judge, "digest long, s int, e int, gram long, window binary"), "judged")
+    late = look_up(texts, judged.where("window is not null"), length, folder)
+    spans = shelve(judged.where("window is null").select("digest", "s", "e").unionByName(late.select("digest", "s", "e")).distinct(), ["s", "e"], folder, "spans")
 
     @F.arrow_udf("n_removed long, spans array<struct<start:int,end:int>>, kept binary")
-    def cut(values: pa.Array, removed: pa.Array) -> pa.Array:
+    def cut(digests: pa.Array, values: pa.Array) -> pa.Array:
         sizes, merged, kept = [], [], []
-        for value, spans in zip(values, removed):
+        for digest, value in zip(digests, values):
             text, out, rest, last = value.as_py(), [], [], 0
-            for span in spans.as_py() or ():
-                if out and span["s"] <= out[-1]["end"]:
-                    out[-1]["end"] = max(out[-1]["end"], span["e"])
+            for start, end in spans.of(digest.as_py())[:, :2].tolist():
+                if out and start <= out[-1]["end"]:
+                    out[-1]["end"] = max(out[-1]["end"], end)
                 else:
-                    out.append({"start": span["s"], "end": span["e"]})
+                    out.append({"start": start, "end": end})
             for span in out:
                 rest.append(text[last : span["start"]])
                 last = span["end"]
@@ -416,14 +435,38 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
         return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(merged, kind), pa.array(kept, pa.binary())], ["n_removed", "spans", "kept"])
 
-    whole = docs.select(F.col(id_col).alias("own_id"), F.coalesce(utf8(text_col), F.lit(b"")).alias("text"))
-    whole = whole.withColumns({"id": F.coalesce(F.col("own_id").cast("long"), F.lit(-1)), "digest": F.xxhash64("text")})
-    result = whole.join(spans, keys, "left").select(F.col("own_id").alias(id_col), F.length("text").cast("long").alias("n_bytes"), cut("text", "spans").alias("c"))
+    result = docs.select(F.col(id_col), F.length(text).cast("long").alias("n_bytes"), cut(F.xxhash64(text), text).alias("c"))
     return result.select(id_col, "n_bytes", "c.*")
 
 
+def judge_text(text: bytes, found: np.ndarray, length: int) -> Iterator[tuple[int, int, int | None, bytes | None]]:
+    """Repeated stretches of a text as (start, end, null, null), and strings that are left to look up, with their first bytes and digest.
+
+    ``found`` has the matches of its suffixes as (way, start, length).
+    """
+    if len(text) < length or not len(found) and all_single(suffix_starts(text)[0], len(text), length):
+        return
+    matches = []
+    for way, read in _ways(text):
+        starts = suffix_starts(read)[0]
+        longest = np.full(len(starts), PROBE - 1)
+        own = found[found[:, 0] == way]
+        longest[np.searchsorted(starts, own[:, 1])] = own[:, 2]
+        matches.append((starts, longest))
+    repeated, single = settle(len(text), matches, length)
+    left = [(at, xxhash.xxh3_128_digest(text[at : at + length])) for at in np.flatnonzero(~(repeated | single)).tolist()]
+    # Texts with a short period have no places to start at, but repeat themselves.
+    times = Counter(window for _, window in left)
+    repeated[[at for at, window in left if times[window] > 1]] = True
+    for start, end in covered(np.flatnonzero(repeated), length):
+        yield start, end, None, None
+    for at, window in left:
+        if times[window] == 1:
+            yield at, at + length, int.from_bytes(text[at : at + 8], "little", signed=True), window
+
+
 def look_up(texts: DataFrame, asked: DataFrame, length: int, folder: str) -> DataFrame:
-    """Of the asked strings (id, digest, at, gram, window) those that occur twice or more, by a search of all texts."""
+    """Of the asked strings (digest, s, e, gram, window) those that occur twice or more, by a search of all texts."""
     grams = number_keys(asked.select(F.col("gram").alias("key")).distinct(), folder, "open-grams")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

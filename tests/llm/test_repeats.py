@@ -58,7 +58,7 @@ def test_runs_of_one_byte_and_short_periods(spark):
 
 def test_many_ranges_and_small_runs(spark, monkeypatch):
     rng = random.Random(4)
-    for name, value in (("IN_RUN", 20), ("IN_BLOCK", 4), ("IN_RANGE", 30)):
+    for name, value in (("IN_RUN", 20), ("IN_BLOCK", 4), ("IN_RANGE", 100), ("SAMPLE_STEP", 1)):
         monkeypatch.setattr(repeats, name, value)
     base = _words(rng, 500)
     _check(spark, [base[i * 37 : i * 37 + 900] for i in range(40)] + [base])
