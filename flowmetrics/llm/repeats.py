@@ -31,17 +31,18 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowmetrics.llm.near_dedup import Stage
+from flowmetrics.llm.near_dedup import BROADCAST_IDS, Stage
 from flowmetrics.llm.ngram_model import mapped, save
 from flowmetrics.llm.phrases import Numbers, count_keys, number_keys, numbered, shard_bits
 from flowmetrics.llm.quotient_filter import Keys
 from flowmetrics.llm.text import MIX, utf8
 
-#: One in 2**5 places starts a suffix, chosen by the eight bytes from there on.
-RATE_BITS = 5
+#: One in 2**6 places starts a suffix, chosen by the eight bytes from there on.
+RATE_BITS = 6
 #: Bytes that must occur twice for a suffix to be sorted.
 PROBE = 48
 #: Bytes beyond the wanted length by which suffixes are compared, so that a match also covers strings that start a little later.
@@ -66,11 +67,16 @@ def suffix_starts(text: bytes) -> tuple[np.ndarray, np.ndarray]:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
     words = byte_words(text)
     starts = np.flatnonzero(words[: len(text) - PROBE + 1] * MIX >> np.uint64(64 - RATE_BITS) == 0)
-    probe = np.zeros(1, np.uint64)
+    return starts, probe_hashes(words, starts)
+
+
+def probe_hashes(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A hash of the ``PROBE`` bytes from each start on."""
+    total = np.zeros(1, np.uint64)
     for step in range(0, PROBE, 8):
-        probe = (probe ^ words[starts + step]) * MIX
-        probe = probe ^ probe >> np.uint64(29)
-    return starts, probe
+        total = (total ^ words[starts + step]) * MIX
+        total = total ^ total >> np.uint64(29)
+    return total
 
 
 def shared(one: bytes, two: bytes, known: int) -> int:
@@ -92,10 +98,11 @@ class Block:
     def pack(self) -> bytes:
         head = np.array([len(self.shares)], "<i4").tobytes()
         sizes = np.array([self.shares, list(map(len, self.rests))], "<u2").tobytes()
-        return b"".join([head, sizes, np.array(self.doubled, np.uint8).tobytes(), self.places.tobytes(), *self.rests])
+        return zstandard.compress(b"".join([head, sizes, np.array(self.doubled, np.uint8).tobytes(), self.places.tobytes(), *self.rests]), 1)
 
     @classmethod
     def unpack(cls, packed: bytes) -> Block:
+        packed = zstandard.decompress(packed)
         (size,) = np.frombuffer(packed, "<i4", 1)
         shares, lengths = np.frombuffer(packed, "<u2", 2 * size, 4).reshape(2, size).tolist()
         doubled = np.frombuffer(packed, np.uint8, size, at := 4 + 4 * size).astype(bool).tolist()
@@ -399,7 +406,14 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     stage = Stage(docs.sparkSession, "repeats")
     folder = stage.path if "://" in stage.path else f"file://{os.path.abspath(stage.path)}"
     text = F.coalesce(utf8(text_col), F.lit(b""))
-    texts = docs.select(F.xxhash64(text).alias("digest"), text.alias("text"))
+    every = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("digest"), text.alias("text"))
+    # A text that occurs twice is repeated as a whole. One of its rows stands for all in what follows.
+    copies = every.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n"), F.min(F.length("text")).alias("e")).where("n > 1")
+    copies = stage.keep(copies, "copies")
+    few = copies.count() <= BROADCAST_IDS
+    known = copies.select("digest", "first", "n")
+    texts = every.join(F.broadcast(known) if few else known, "digest", "left").where("n is null or id <=> first").select("digest", "text", F.col("n").isNotNull().alias("copied"))
+    single, texts = texts.where("not copied").select("digest", "text"), texts.select("digest", "text")
     size = texts.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
     reach = length + SLACK
     probes = repeated_probes(texts, size, folder)
@@ -409,12 +423,14 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [(digest.as_py(), *row) for digest, value in zip(*batch.columns) for row in judge_text(value.as_py(), matches.of(digest.as_py()), length)]
-            kinds = (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(list(zip(*rows)) or [()] * 5, kinds)], names=["digest", "s", "e", "gram", "window"])
+            kinds = (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(list(zip(*rows)) or [()] * 6, kinds)], names=["digest", "s", "e", "lead", "probe", "window"])
 
-    judged = stage.keep(texts.mapInArrow(judge, "digest long, s int, e int, gram long, window binary"), "judged")
+    judged = stage.keep(single.mapInArrow(judge, "digest long, s int, e int, lead long, probe long, window binary"), "judged")
     late = look_up(texts, judged.where("window is not null"), length, folder)
-    spans = shelve(judged.where("window is null").select("digest", "s", "e").unionByName(late.select("digest", "s", "e")).distinct(), ["s", "e"], folder, "spans")
+    whole = copies.where(F.col("e") >= length).select("digest", F.lit(0).alias("s"), "e")
+    repeated = judged.where("window is null").select("digest", "s", "e").unionByName(late.select("digest", "s", "e")).unionByName(whole)
+    spans = shelve(repeated, ["s", "e"], folder, "spans")
 
     @F.arrow_udf("n_removed long, spans array<struct<start:int,end:int>>, kept binary")
     def cut(digests: pa.Array, values: pa.Array) -> pa.Array:
@@ -439,8 +455,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     return result.select(id_col, "n_bytes", "c.*")
 
 
-def judge_text(text: bytes, found: np.ndarray, length: int) -> Iterator[tuple[int, int, int | None, bytes | None]]:
-    """Repeated stretches of a text as (start, end, null, null), and strings that are left to look up, with their first bytes and digest.
+def judge_text(text: bytes, found: np.ndarray, length: int) -> Iterator[tuple[int, int, int | None, int | None, bytes | None]]:
+    """Repeated stretches of a text as (start, end, nulls), and strings that are left to look up, with their first bytes, a hash of some more, and digest.
 
     ``found`` has the matches of its suffixes as (way, start, length).
     """
@@ -459,32 +475,34 @@ def judge_text(text: bytes, found: np.ndarray, length: int) -> Iterator[tuple[in
     times = Counter(window for _, window in left)
     repeated[[at for at, window in left if times[window] > 1]] = True
     for start, end in covered(np.flatnonzero(repeated), length):
-        yield start, end, None, None
-    for at, window in left:
-        if times[window] == 1:
-            yield at, at + length, int.from_bytes(text[at : at + 8], "little", signed=True), window
+        yield start, end, None, None, None
+    left = [(at, window) for at, window in left if times[window] == 1]
+    starts, words = np.array([at for at, _ in left], np.int64), byte_words(text)
+    for (at, window), lead, probe in zip(left, words[starts].view(np.int64).tolist(), probe_hashes(words, starts).view(np.int64).tolist()):
+        yield at, at + length, lead, probe, window
 
 
 def look_up(texts: DataFrame, asked: DataFrame, length: int, folder: str) -> DataFrame:
-    """Of the asked strings (digest, s, e, gram, window) those that occur twice or more, by a search of all texts."""
-    grams = number_keys(asked.select(F.col("gram").alias("key")).distinct(), folder, "open-grams")
+    """Of the asked strings (digest, s, e, lead, probe, window) those that occur twice or more, by a search of all texts."""
+    leads = number_keys(asked.select(F.col("lead").alias("key")).distinct(), folder, "open-leads")
+    wanted = number_keys(asked.select(F.col("probe").alias("key")).distinct(), folder, "open-probes")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         leading = np.zeros(1 << 20, bool)  # most places are ruled out by a few bits
-        for block in range(len(grams.starts)):
-            leading[mapped(grams.folder, f"{grams.name}-{block}") * MIX >> np.uint64(44)] = True
+        for block in range(len(leads.starts)):
+            leading[mapped(leads.folder, f"{leads.name}-{block}") * MIX >> np.uint64(44)] = True
         for batch in batches:
             found = []
             for value in batch.column(0):
                 text = value.as_py()
                 if len(text) >= length:
-                    words = byte_words(text)[: len(text) - length + 1]
-                    near = np.flatnonzero(leading[words * MIX >> np.uint64(44)])
-                    hits = near[grams.of(words[near]) >= 0]
+                    words = byte_words(text)
+                    near = np.flatnonzero(leading[words[: len(text) - length + 1] * MIX >> np.uint64(44)])
+                    hits = near[wanted.of(probe_hashes(words, near)) >= 0]
                     found += [xxhash.xxh3_128_digest(text[at : at + length]) for at in hits.tolist()]
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], names=["window"])
 
-    if not grams.size:
+    if not wanted.size:
         return asked
     twice = texts.select("text").mapInArrow(search, "window binary").groupBy("window").agg(F.count("*").alias("n")).where("n > 1")
     return asked.join(twice.select("window"), "window", "left_semi")
