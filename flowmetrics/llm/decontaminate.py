@@ -12,17 +12,17 @@ the corpus is read once for each block, never joined with itself.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowmetrics.llm.alignment import PUNCTUATION, Match, WordCodes, align
-from flowmetrics.llm.text import each, gram_hashes, spare_name, utf8, words
+from flowmetrics.llm.text import each, gram_hashes, utf8, words
 
 FOUND_SCHEMA = "doc_id long, item_id long, score double, coverage double, first_word long, last_word long"
 
@@ -114,13 +114,19 @@ def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     never found. A null document id stays null; such rows are one document. Other columns
     are ignored. Ids are integers.
     """
-    blocks = max(1, -(-items.count() // matching.block))
-    rows = items.select(F.col(item_id_col).cast("long").alias("id"), utf8(item_text_col).alias("text"), F.pmod(F.xxhash64(item_text_col), F.lit(blocks)).alias("block"))
-    found = [_find_block(docs, Items([(r["id"], bytes(r["text"] or b"")) for r in rows.where(F.col("block") == block).orderBy("id", "text").collect()], matching.run), id_col, text_col, matching) for block in range(blocks)]
+    found = [_find_block(docs, block, id_col, text_col, matching) for block in item_blocks(items, item_id_col, item_text_col, matching)]
     best = reduce(DataFrame.unionByName, found).groupBy("doc_id", "item_id").agg(F.max(F.struct("score", "coverage", (-F.col("first_word")).alias("first"), "last_word")).alias("best"))
     return best.select(F.col("doc_id").alias(id_col), "item_id", "best.score", "best.coverage", (-F.col("best.first")).alias("first_word"), "best.last_word")
 
 
+def item_blocks(items: DataFrame, item_id_col: str, item_text_col: str, matching: Matching) -> Iterator[Items]:
+    """The items in blocks of bounded size, one after the other."""
+    blocks = max(1, -(-items.count() // matching.block))
+    rows = items.select(F.col(item_id_col).cast("long").alias("id"), utf8(item_text_col).alias("text"), F.pmod(F.xxhash64(item_text_col), F.lit(blocks)).alias("block"))
+    for block in range(blocks):
+        yield Items([(r["id"], bytes(r["text"] or b"")) for r in rows.where(F.col("block") == block).orderBy("id", "text").collect()], matching.run)
+
+
 def _find_block(docs: DataFrame, items: Items, id_col: str, text_col: str, matching: Matching) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = WordCodes(items.vocabulary)
@@ -137,8 +143,17 @@ def _find_block(docs: DataFrame, items: Items, id_col: str, text_col: str, match
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), utf8(text_col).alias("text")).mapInArrow(compare, FOUND_SCHEMA)
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", matching: Matching = Matching()) -> DataFrame:
-    """The rows that hold no test item, with their columns; rows with a null id stay."""
-    held = find_items(docs, items, id_col, text_col, matching=matching)
-    key = spare_name(docs, "held_id")
-    return docs.join(held.select(F.col(id_col).alias(key)).distinct(), F.col(id_col) == F.col(key), "left_anti")
+def drop_contaminated(docs: DataFrame, items: DataFrame, text_col: str = "text", item_id_col: str = "item_id", item_text_col: str = "text", matching: Matching = Matching()) -> DataFrame:
+    """The rows whose text holds no test item, with their columns. Each row is judged by its own text, whatever its id."""
+    for block in item_blocks(items, item_id_col, item_text_col, matching):
+        docs = docs.where(~_holds_any(block, matching)(utf8(text_col)))
+    return docs
+
+
+def _holds_any(items: Items, matching: Matching) -> Callable[[Column], Column]:
+    @F.arrow_udf("boolean")
+    def holds(texts: pa.Array) -> pa.Array:
+        numbers = WordCodes(items.vocabulary)
+        return pa.array([next(held_items(items, numbers.of(words(text)), matching), None) is not None for text in each(texts)], pa.bool_())
+
+    return holds

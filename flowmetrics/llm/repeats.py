@@ -418,7 +418,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     reach = length + SLACK
     probes = repeated_probes(texts, size, folder)
     found = longest_matches(texts, probes, splitters(texts, size, probes, reach), reach, stage)
-    matches = shelve(found.groupBy("digest", "way", "at").agg(F.max("length").alias("length")), ["way", "at", "length"], folder, "matches")
+    found = stage.keep(found.groupBy("digest", "way", "at").agg(F.max("length").alias("length")), "found")
+    matches = shelve(found, ["way", "at", "length"], folder, "matches")
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -430,7 +431,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     late = look_up(texts, judged.where("window is not null"), length, folder)
     whole = copies.where(F.col("e") >= length).select("digest", F.lit(0).alias("s"), "e")
     repeated = judged.where("window is null").select("digest", "s", "e").unionByName(late.select("digest", "s", "e")).unionByName(whole)
-    spans = shelve(repeated, ["s", "e"], folder, "spans")
+    spans = shelve(stage.keep(repeated, "repeated"), ["s", "e"], folder, "spans")
 
     @F.arrow_udf("n_removed long, spans array<struct<start:int,end:int>>, kept binary")
     def cut(digests: pa.Array, values: pa.Array) -> pa.Array:
@@ -488,16 +489,16 @@ def look_up(texts: DataFrame, asked: DataFrame, length: int, folder: str) -> Dat
     wanted = number_keys(asked.select(F.col("probe").alias("key")).distinct(), folder, "open-probes")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        leading = np.zeros(1 << 20, bool)  # most places are ruled out by a few bits
+        leading = np.zeros(1 << 24, bool)  # most places are ruled out by a few bits
         for block in range(len(leads.starts)):
-            leading[mapped(leads.folder, f"{leads.name}-{block}") * MIX >> np.uint64(44)] = True
+            leading[mapped(leads.folder, f"{leads.name}-{block}") * MIX >> np.uint64(40)] = True
         for batch in batches:
             found = []
             for value in batch.column(0):
                 text = value.as_py()
                 if len(text) >= length:
                     words = byte_words(text)
-                    near = np.flatnonzero(leading[words[: len(text) - length + 1] * MIX >> np.uint64(44)])
+                    near = np.flatnonzero(leading[words[: len(text) - length + 1] * MIX >> np.uint64(40)])
                     hits = near[wanted.of(probe_hashes(words, near)) >= 0]
                     found += [xxhash.xxh3_128_digest(text[at : at + length]) for at in hits.tolist()]
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], names=["window"])

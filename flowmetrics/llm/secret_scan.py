@@ -29,6 +29,8 @@ HEX = re.compile(rb"[0-9a-f]{24,}")
 CANDIDATE = re.compile(rb"[A-Za-z0-9+/_=-]{20,}")
 #: Words, paths and slugs, with a short number at most.
 WORDS = re.compile(rb"([A-Za-z]+(?:[-_/][A-Za-z]+)*)[-_/]?[0-9]{0,4}")
+#: Parts between separators.
+PART = re.compile(rb"[A-Za-z0-9]+")
 #: Letters, each with those that often follow it in English, French, German or Spanish words.
 FOLLOWERS = (
     "abcdefghilmnoprstuvyz baeijlouy cacehiklortu dabdehinorstu eabcdefghilmnopqrstuvwxyz faefilortu gaeiknostu habehilnorstw iabcdefghilmnoprstvz "
@@ -104,6 +106,31 @@ def random_stretch(candidate: bytes, rules: EntropyRules, skip_words: bool = Fal
     return None if first is None else (first, last)
 
 
+def _ordinary(part: bytes, rules: EntropyRules) -> bool:
+    """Whether a part of a path or slug is a number, a short run of letters, or letters of one case that read as words."""
+    if part.isdigit():
+        return len(part) < 12
+    one_case = part.isalpha() and (part.islower() or part.isupper() or part[1:].islower())
+    return one_case and (len(part) <= 3 or reads_as_words(part, rules))
+
+
+def suspicious_stretches(candidate: bytes, rules: EntropyRules) -> list[tuple[int, int]]:
+    """What remains of a candidate without the ordinary parts of a path, url or slug.
+
+    Such parts are cut off at both ends. If they still make up half of the rest, it is a
+    path with a few odd parts, and each of these counts alone.
+    """
+    parts = [(m.start(), m.end(), _ordinary(m[0], rules)) for m in PART.finditer(candidate)]
+    odd = [at for at, (_, _, ordinary) in enumerate(parts) if not ordinary]
+    if not odd or len(parts) == 1:
+        return [] if not odd and len(parts) > 1 else [(0, len(candidate))]
+    rest = parts[odd[0] : odd[-1] + 1]
+    if 2 * sum(end - start for start, end, ordinary in rest if ordinary) >= sum(end - start for start, end, _ in rest):
+        return [(start, end) for start, end, ordinary in rest if not ordinary]
+    # Separators at an end of the candidate belong to a key, as its padding does.
+    return [(0 if odd[0] == 0 else rest[0][0], len(candidate) if odd[-1] == len(parts) - 1 else rest[-1][1])]
+
+
 def find_secrets(text: bytes | None, rules: EntropyRules, allowed: re.Pattern[bytes]) -> list[tuple[int, int, int]]:
     """Spans of one text as (start, kind number, end), in order, counted in characters."""
     if not text:
@@ -119,10 +146,11 @@ def find_secrets(text: bytes | None, rules: EntropyRules, allowed: re.Pattern[by
         named = WORDS.fullmatch(m[0])
         if allowed.fullmatch(m[0]) or (named and reads_as_words(named[1], rules)):
             continue
-        if span := random_stretch(m[0], rules, skip_words=True):
-            # A short number behind random letters belongs to them.
-            end = len(m[0]) if named and span[1] >= len(named[1]) else span[1]
-            found.append((m.start() + span[0], 3, m.start() + end))
+        for first, last in suspicious_stretches(m[0], rules):
+            if span := random_stretch(m[0][first:last], rules, skip_words=True):
+                # A short number behind random letters belongs to them.
+                end = len(m[0]) if named and first + span[1] >= len(named[1]) else first + span[1]
+                found.append((m.start() + first + span[0], 3, m.start() + end))
     found.sort()
     if found and not text.isascii():
         characters = _character_offsets(text, sorted({at for start, _, end in found for at in (start, end)}))

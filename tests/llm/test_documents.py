@@ -128,6 +128,19 @@ def test_random_letters_and_digits_are_found_and_long_words_are_not():
     assert not find(f"{words} {letters} {letters.upper()} docs/internationalisation/getting-started-12 2024-01-01/2024-12-31 ==================== 00000000000000000000000 {'x' * 40}")
 
 
+def test_urls_paths_and_slugs_are_no_secrets():
+    rules = secret_scan.EntropyRules()
+    find = lambda text: secret_scan.find_secrets(text.encode(), rules, re.compile(rb"(?!)"))
+    for text in (
+        "https://example.com/articles/2024/05/how-to-build-a-house-in-9-steps", "/usr/local/lib/python3/site-packages/numpy/core",
+        "10-tips-for-better-sleep-in-2024-and-beyond", "https://example.org/wiki/History_of_the_2nd_Republic/part2", "see src/main/java/org/example/Parser2Test",
+    ):
+        assert find(text) == [], text
+    # A random key, made up for the test, in a path.
+    key = "q8Zt2LxV9bKm4RwYc7NdPf3H"
+    assert find(f"https://example.com/files/{key}/download") == [(26, 3, 26 + len(key))]
+
+
 def test_redaction_merges_overlapping_spans(spark):
     value = hashlib.sha1(b"made up").hexdigest()
     frame = docs(spark, [(1, f'a token = "{value}" b token={value}', "s")])
@@ -169,7 +182,9 @@ def test_edited_test_items_are_found(spark):
         assert {(r["doc_id"], r["item_id"]) for r in found} == {(1, 0), (2, 1), (None, 3), *((20 + i, 4) for i in range(30))} and len(found) == 33
     assert next(r for r in found if r["doc_id"] == 1)["first_word"] == 50
     left = decontaminate.drop_contaminated(frame, tests)
-    assert sorted(r["doc_id"] or 0 for r in left.collect()) == [0, 3, 4, 5, 6, 7] and left.columns == frame.columns
+    assert sorted(r["doc_id"] for r in left.collect()) == [3, 4, 5, 6, 7] and left.columns == frame.columns
+    same_ids = docs(spark, [(1, items[0][1], "s"), (1, "a clean row", "s"), (None, "another one", "s"), (None, items[1][1], "s")])
+    assert sorted(r["text"] for r in decontaminate.drop_contaminated(same_ids, tests).collect()) == ["a clean row", "another one"]
     assert decontaminate.find_items(docs(spark, []), tests).count() == 0 == decontaminate.find_items(frame, tests.limit(0)).count()
 
 
