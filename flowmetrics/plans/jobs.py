@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from flowmetrics.model import EVENT_COLUMNS
 from flowmetrics.operators.audit import compact_events
+from flowmetrics.operators.core import completions, throughput
 from flowmetrics.operators.status import last_status
 from flowmetrics.operators.trusted import quarantined_events, trusted_events
 from flowmetrics.plans.workspace import path_exists, remove_own
@@ -87,6 +88,25 @@ def append_new_events(spark: SparkSession, history: DataFrame, incoming: DataFra
     return spark.read.parquet(log_path)
 
 
+def reconciled_throughput(log: DataFrame, live: DataFrame, every: str = "1 hour") -> DataFrame:
+    """True completions per window from the captured log beside the live counts, and the correction between them.
+
+    Rows of the log that are equal in all event columns are one completion. A stream
+    drops late completions, counts redeliveries and withholds open windows; the log has
+    every record, so none of this affects it.
+    """
+    true = throughput(completions(log).select(*EVENT_COLUMNS).distinct(), every)
+    both = true.join(live.select("window_start", F.col("completed").alias("live_completed")), "window_start", "left")
+    correction = F.col("completed") - F.coalesce(F.col("live_completed"), F.lit(0))
+    return both.select("window_start", "window_end", "live_completed", "completed", correction.alias("correction"))
+
+
+def reconcile_job(spark: SparkSession, log: DataFrame, live: DataFrame, out_path: str) -> DataFrame:
+    """Write the corrected throughput table, replacing an earlier one; the same inputs give the same table."""
+    reconciled_throughput(log, live).write.mode("overwrite").parquet(out_path)
+    return spark.read.parquet(out_path)
+
+
 def trusted_log_job(events: DataFrame, out_dir: str) -> None:
     """Write the trusted log to ``events/`` and what cannot be used to ``quarantine/``, with the reason."""
     trusted_events(events).write.mode("errorifexists").parquet(f"{out_dir}/events")

@@ -37,7 +37,7 @@ def _checkpoint(out_path: str, checkpoint: str | None) -> str:
 STATE_PARTITIONS: int | None = None
 
 
-def _start(writer, available_now: bool, state_partitions: int | None = None) -> StreamingQuery:
+def start_query(writer, available_now: bool, state_partitions: int | None = None) -> StreamingQuery:
     """Start a query with the settings its results depend on.
 
     Late rows are judged against the watermark in force when their batch
@@ -101,7 +101,7 @@ def throughput_to_parquet(
         .option("checkpointLocation", _checkpoint(out_path, checkpoint))
         .option("path", out_path)
     )
-    return _start(writer, available_now, state_partitions)
+    return start_query(writer, available_now, state_partitions)
 
 
 def _batch_folder_writer(out_path: str):
@@ -126,7 +126,7 @@ def updates_to_parquet(
         .option("checkpointLocation", _checkpoint(out_path, checkpoint))
         .foreachBatch(_batch_folder_writer(out_path))
     )
-    return _start(writer, available_now, state_partitions)
+    return start_query(writer, available_now, state_partitions)
 
 
 def latest_updates(updates: DataFrame, keys: list[str]) -> DataFrame:
@@ -151,6 +151,65 @@ def throughput_updates(
     )
 
 
+def throughput_changes(
+    events: DataFrame,
+    out_path: str,
+    every: str = "1 hour",
+    delay: str = DELAY,
+    checkpoint: str | None = None,
+    available_now: bool = False,
+    state_partitions: int | None = None,
+    wf: Workflow = DEFAULT_WORKFLOW,
+) -> StreamingQuery:
+    """Keep live window counts running until stopped, and log every change that they emit.
+
+    Each micro-batch appends the windows whose count it changed, tagged with the landing
+    batch. One more group holds all completions that were read, late ones too, as a
+    total without a window is never late. ``emitted_changes`` reads the log, and
+    ``throughput_health`` compares the total with the windows to count what was dropped.
+    """
+    done = completions(events, wf).withWatermark(wf.ts, delay)
+    counts = done.rollup(F.window(wf.ts, every).alias("w")).agg(
+        F.max("landing_batch").alias("landing_batch"), F.count(F.lit(1)).alias("completed"), F.max(wf.ts).alias("latest")
+    )
+    changes = counts.select("landing_batch", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "completed", "latest")
+    return updates_to_parquet(changes, out_path, checkpoint, available_now, state_partitions)
+
+
+def emitted_changes(log: DataFrame) -> DataFrame:
+    """Every changed window count, by landing batch, from the log of ``throughput_changes``."""
+    return log.where(F.col("window_start").isNotNull()).select("landing_batch", "window_start", "window_end", "completed")
+
+
+def throughput_health(log: DataFrame, landed: DataFrame, delay_minutes: int = 10) -> DataFrame:
+    """Per landing batch: completions read, those dropped as late, and windows still open after it.
+
+    ``log`` is that of ``throughput_changes``, ``landed`` has the landing batches that
+    arrived, as some hold no completion. What a batch added to the total but to no window
+    was dropped, row by row. The ordered steps see a row for each window and batch only.
+    """
+    line = Window.partitionBy(F.lit(0))
+    grown = F.col("completed") - F.coalesce(F.lag("completed").over(Window.partitionBy("window_start").orderBy("landing_batch")), F.lit(0))
+    steps = log.select("landing_batch", "window_start", "window_end", "latest", grown.alias("rows"))
+    windows = steps.where(F.col("window_start").isNotNull())
+    per_batch = steps.groupBy("landing_batch").agg(
+        F.sum(F.when(F.col("window_start").isNull(), F.col("rows"))).alias("counted"),
+        F.sum(F.when(F.col("window_start").isNotNull(), F.col("rows"))).alias("kept"),
+        F.max("latest").alias("latest"),
+    )
+    first_seen = windows.groupBy("window_end").agg(F.min("landing_batch").alias("landing_batch"))
+    opened = first_seen.groupBy("landing_batch").agg(F.count(F.lit(1)).alias("opened"))
+    batches = landed.select("landing_batch").distinct().join(per_batch, "landing_batch", "left").join(opened, "landing_batch", "left")
+    upto = line.orderBy("landing_batch")
+    placed = batches.fillna(0, ["counted", "kept", "opened"]).select(
+        "landing_batch", "counted", (F.col("counted") - F.col("kept")).alias("dropped"), F.sum("opened").over(upto).alias("seen"),
+        (F.max("latest").over(upto) - F.make_dt_interval(mins=F.lit(delay_minutes))).alias("at"), F.lit(0).alias("closed"),
+    )
+    ends = first_seen.select(F.col("window_end").alias("at"), F.lit(1).alias("closed"))
+    closed = placed.unionByName(ends, allowMissingColumns=True).withColumn("closed", F.sum("closed").over(line.orderBy("at")))
+    return closed.where(F.col("landing_batch").isNotNull()).select("landing_batch", "counted", "dropped", (F.col("seen") - F.col("closed")).alias("open_windows"))
+
+
 def dropped_rows(query: StreamingQuery) -> int:
     """Rows the query has dropped as late in its recent batches, by its own count.
 
@@ -205,7 +264,7 @@ def watermark_probe(
     writer = (
         per_batch.writeStream.option("checkpointLocation", _checkpoint(out_path, checkpoint)).foreachBatch(write)
     )
-    return _start(writer, available_now)
+    return start_query(writer, available_now)
 
 
 def watermark_trace(probe: DataFrame, delay_minutes: int = 10) -> DataFrame:
@@ -247,7 +306,7 @@ def capture_log(
         .option("checkpointLocation", _checkpoint(out_path, checkpoint))
         .option("path", out_path)
     )
-    return _start(writer, available_now)
+    return start_query(writer, available_now)
 
 
 def dedup_events(
@@ -272,7 +331,7 @@ def dedup_events(
         .option("checkpointLocation", _checkpoint(out_path, checkpoint))
         .option("path", out_path)
     )
-    return _start(writer, available_now)
+    return start_query(writer, available_now)
 
 
 def _current_table_writer(out_path: str, build):
@@ -298,7 +357,7 @@ def live_wip_timeline(events: DataFrame, out_path: str, every: str = "1 hour", c
         .option("checkpointLocation", _checkpoint(out_path, checkpoint))
         .foreachBatch(_current_table_writer(out_path, _timeline_from_counts))
     )
-    return _start(writer, available_now)
+    return start_query(writer, available_now)
 
 
 def _timeline_from_counts(counts: DataFrame) -> DataFrame:
@@ -326,7 +385,7 @@ def live_aging_wip(events: DataFrame, out_path: str, checkpoint: str | None = No
         .option("checkpointLocation", _checkpoint(out_path, checkpoint))
         .foreachBatch(write)
     )
-    return _start(writer, available_now)
+    return start_query(writer, available_now)
 
 
 def live_sla_alerts(events: DataFrame, targets: DataFrame, out_path: str, checkpoint: str | None = None,
@@ -358,7 +417,7 @@ def live_sla_alerts(events: DataFrame, targets: DataFrame, out_path: str, checkp
         .option("checkpointLocation", _checkpoint(out_path, checkpoint))
         .foreachBatch(write)
     )
-    return _start(writer, available_now)
+    return start_query(writer, available_now)
 
 
 def sla_alerts(breach_sets: DataFrame) -> DataFrame:
@@ -436,7 +495,7 @@ def pair_cycles(events: DataFrame, out_path: str, checkpoint: str | None = None,
         .option("checkpointLocation", _checkpoint(out_path, checkpoint))
         .option("path", out_path)
     )
-    return _start(writer, available_now)
+    return start_query(writer, available_now)
 
 
 def latest_batch(spark, out_path: str) -> DataFrame:
@@ -450,46 +509,3 @@ def latest_batch(spark, out_path: str) -> DataFrame:
         if st.getPath().getName().startswith("batch_id=")
     ]
     return spark.read.parquet(f"{out_path.rstrip('/')}/batch_id={max(ids)}")
-
-
-def _card_order(wf: Workflow):
-    return F.struct(
-        F.col(wf.ts).alias("t"),
-        F.col(wf.event_id).alias("e"),
-        F.col(wf.from_status).alias("f"),
-        F.col(wf.to_status).alias("s"),
-    )
-
-
-def live_card_state(events: DataFrame, out_path: str, checkpoint: str | None = None,
-                    wf: Workflow = DEFAULT_WORKFLOW, available_now: bool = True) -> StreamingQuery:
-    """Upsert per-card state each micro-batch: the cards a batch touched, with their latest row,
-    event count and done flag, are written as that batch's upserts (update mode)."""
-    timed = events.where(F.col(wf.item).isNotNull() & F.col(wf.ts).isNotNull())
-    state = timed.groupBy(F.col(wf.item).alias("card_id")).agg(
-        F.max(_card_order(wf)).alias("last"),
-        F.count(F.lit(1)).alias("events"),
-        F.max(F.coalesce(F.col(wf.event_type) == F.lit(wf.done), F.lit(False))).alias("done"),
-    )
-    return updates_to_parquet(state, out_path, checkpoint, available_now)
-
-
-def card_state_table(history: DataFrame, upserts: DataFrame, wf: Workflow = DEFAULT_WORKFLOW) -> DataFrame:
-    """Current state per card: the history's state merged with the latest upsert of each card.
-
-    The three parts merge associatively (latest row by card order, summed
-    counts, any completion), so history and stream state combine exactly.
-    """
-    timed = history.where(F.col(wf.item).isNotNull() & F.col(wf.ts).isNotNull())
-    base = timed.groupBy(F.col(wf.item).alias("card_id")).agg(
-        F.max(_card_order(wf)).alias("last"),
-        F.count(F.lit(1)).alias("events"),
-        F.max(F.coalesce(F.col(wf.event_type) == F.lit(wf.done), F.lit(False))).alias("done"),
-    )
-    live_rows = latest_updates(upserts, ["card_id"])
-    merged = base.unionByName(live_rows.select("card_id", "last", "events", "done")).groupBy("card_id").agg(
-        F.max("last").alias("last"), F.sum("events").cast("bigint").alias("events"), F.max("done").alias("done")
-    )
-    return merged.select(
-        "card_id", F.col("last.s").alias("status"), F.col("last.t").alias("updated_at"), "events", "done"
-    )

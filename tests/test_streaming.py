@@ -11,9 +11,9 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from helpers import at
+from helpers import at, created, events
 
-from flowmetrics.streaming import live
+from flowmetrics.streaming import card_state, live
 from flowmetrics.streaming.source import decoded_feed, read_feed_files
 
 _T0 = 1_700_000_000
@@ -120,17 +120,57 @@ def test_live_wip_and_aging_tables(spark, scratch):
     assert [(r.window_start.hour, r.completed, r.wip) for r in wip] == [(11, 1, -1)]
 
 
-def test_card_state_upserts_merge_with_history(spark, scratch):
-    from helpers import created, events
+def _card_states(spark, path):
+    return {r.card_id: (r.status, r.updated_at, r.events, r.done) for r in card_state.read_card_state(spark, path).collect()}
 
-    landing = f"{scratch}/landing"
+
+def test_card_state_is_updated_by_part(spark, scratch):
+    landing, table = f"{scratch}/landing", f"{scratch}/state"
     land(landing, 0, [("card_done", "A", at(10))])
     land(landing, 1, [("card_created", "B", at(11)), ("card_done", "A", at(9))])
-    live.live_card_state(_stream(spark, landing), f"{scratch}/upserts").awaitTermination()
-    history = events(spark, [created("A", at(8)), created("C", at(7))])
-    got = {r.card_id: (r.status, r.updated_at, r.events, r.done)
-           for r in live.card_state_table(history, spark.read.parquet(f"{scratch}/upserts")).collect()}
-    assert got == {"A": ("done", at(10), 3, True), "B": ("todo", at(11), 1, False), "C": ("todo", at(7), 1, False)}
+    history = events(spark, [created("A", at(8)), created("C", at(7)), *(created(f"X{i}", at(6)) for i in range(40))])
+    start = lambda: card_state.keep_card_state(_stream(spark, landing), table, history, parts=8).awaitTermination()
+    start()
+    want = {"A": ("done", at(10), 3, True), "B": ("todo", at(11), 1, False), "C": ("todo", at(7), 1, False)}
+    rest = {f"X{i}": ("todo", at(6), 1, False) for i in range(40)}
+    assert _card_states(spark, table) == want | rest
+    before = card_state.current_parts(spark, table)
+    start()  # nothing new landed
+    assert card_state.current_parts(spark, table) == before
+    land(landing, 2, [("card_done", "B", at(12))])
+    start()
+    after = card_state.current_parts(spark, table)
+    assert len(before) == 8 and sum(after[part] != before[part] for part in after) == 1
+    assert _card_states(spark, table) == want | rest | {"B": ("done", at(12), 2, True)}
+
+
+def test_repeated_card_state_batch_counts_once(spark, scratch):
+    landing, table = f"{scratch}/landing", f"{scratch}/state"
+    land(landing, 0, [("card_done", "A", at(10)), ("card_done", "A", at(11))])
+    # A new checkpoint repeats batch 0 on the same table, as after a failure before its commit.
+    for run in range(2):
+        card_state.keep_card_state(_stream(spark, landing), table, checkpoint=f"{scratch}/checkpoint-{run}").awaitTermination()
+    assert _card_states(spark, table) == {"A": ("done", at(11), 2, True)}
+
+
+def test_running_throughput_logs_changes_and_drops(spark, scratch):
+    landing, out = f"{scratch}/landing", f"{scratch}/changes"
+    land(landing, 0, [("card_done", "A", at(9, 10)), ("card_done", "B", at(9, 50))])
+    query = live.throughput_changes(_stream(spark, landing), out, state_partitions=1)
+    query.processAllAvailable()
+    land(landing, 1, [("card_created", "C", at(13))])
+    land(landing, 2, [("card_done", "D", at(9, 20)), ("card_done", "E", at(11, 15))])
+    query.processAllAvailable()
+    assert query.isActive
+    land(landing, 3, [("card_done", "F", at(9, 30)), ("card_done", "F", at(9, 40)), ("card_done", "G", at(11, 5))])
+    query.processAllAvailable()
+    query.stop()
+    log = spark.read.parquet(out)
+    assert sorted((r.landing_batch, r.window_start.hour, r.completed) for r in live.emitted_changes(log).collect()) == [
+        (0, 9, 2), (2, 9, 3), (2, 11, 1), (3, 11, 2)]
+    landed = spark.createDataFrame([(i,) for i in (0, 1, 2, 2, 3)], "landing_batch long")
+    # Two late rows of one window are two drops.
+    assert sorted(map(tuple, live.throughput_health(log, landed).collect())) == [(0, 2, 0, 1), (1, 0, 0, 1), (2, 2, 0, 1), (3, 3, 2, 1)]
 
 
 def test_sla_alerts_first_batch_and_no_alert_after_completion(spark, scratch):
