@@ -61,39 +61,46 @@ def test_slowest_cards_come_longest_first(spark):
     assert [r.card_id for r in report.top_slowest(cyc, 4).collect()] == ["T1", "T2", "T5", "T9"]
 
 
-def test_totals_and_latest_wip(spark):
-    thr = spark.createDataFrame([(at(9), at(10), 2), (at(10), at(11), 3)], "window_start timestamp, window_end timestamp, completed bigint")
-    assert report.throughput_total(thr).collect()[0].total_completed == 5
-    assert report.throughput_total(thr.limit(0)).collect()[0].total_completed == 0
-    wip = spark.createDataFrame([(at(9), 2), (at(10), 1)], "window_start timestamp, wip bigint")
-    assert report.latest_wip(wip).collect()[0].current_wip == 1
-    assert report.latest_wip(wip.limit(0)).collect()[0].current_wip == 0
-
-
-def _inputs(spark):
-    cyc = cycles(spark, [("C1", 30.0), ("C2", 90.0)])
-    thr = spark.createDataFrame([(at(9), at(10), 2)], "window_start timestamp, window_end timestamp, completed bigint")
-    wip = spark.createDataFrame([(at(9), 3)], "window_start timestamp, wip bigint")
-    return cyc, thr, wip
-
-
-def test_report_with_target(spark):
-    (r,) = report.build_report(*_inputs(spark), sla_minutes=60, exact=True).collect()
-    assert r.cycle_time_minutes.cards == 2 and r.total_completed == 2 and r.current_wip == 3
-    assert [c.card_id for c in r.slowest_cards] == ["C2", "C1"]
-    assert r.sla.attainment_pct == 50.0 and r.sla.target_minutes == 60.0
-
-
-def test_report_without_target_has_no_sla_and_round_trips(spark):
-    rep = report.build_report(*_inputs(spark), sla_minutes=None, exact=True)
-    assert "sla" not in rep.columns
-    (doc,) = report.report_json(rep).collect()
-    parsed = json.loads(doc.report)
-    assert "sla" not in parsed and parsed["cycle_time_minutes"]["cards"] == 2
-    assert parsed["slowest_cards"][0] == {"card_id": "C2", "cycle_minutes": 90.0}
-
-
-def test_report_target_zero_and_empty_cycles(spark):
-    cyc, thr, wip = _inputs(spark)
-    (r,) = report.build_report(cyc.limit(0), thr, wip, sla_minutes=0).collect()
-    assert r.slowest_cards == [] and r.sla.attainment_pct == 0.0 and r.cycle_time_minutes.cards == 0
+WINDOWS = "window_start timestamp, window_end timestamp, completed bigint"
+
+
+def test_throughput_total_of_a_day_and_of_nothing(spark):
+    day = spark.createDataFrame([(at(h), at(h + 1), h * h) for h in range(0, 23, 2)], WINDOWS)
+    assert report.throughput_total(day).first().total_completed == sum(h * h for h in range(0, 23, 2))
+    assert report.throughput_total(day.limit(0)).first().total_completed == 0
+
+
+def test_latest_wip_follows_time_not_row_order(spark):
+    levels = spark.createDataFrame([(at(6, day=9), -2), (at(23, day=8), 40), (at(5, day=9), 17)], "window_start timestamp, wip bigint")
+    assert report.latest_wip(levels).first().current_wip == -2
+    assert report.latest_wip(levels.limit(0)).first().current_wip == 0
+
+
+def _sprint(spark):
+    """Eight tickets of which two took days, a slow morning and a rising level of open work."""
+    tickets = cycles(spark, [(f"WEB-{n}", m) for n, m in [(11, 25.5), (12, 310.0), (13, 95.0), (14, 5200.0), (15, 480.0), (16, 61.0), (17, 2890.5), (18, 95.0)]])
+    morning = spark.createDataFrame([(at(8), at(9), 1), (at(9), at(10), 0), (at(11), at(12), 7)], WINDOWS)
+    open_work = spark.createDataFrame([(at(11), 12), (at(8), 9)], "window_start timestamp, wip bigint")
+    return tickets, morning, open_work
+
+
+def test_report_of_a_sprint(spark):
+    (r,) = report.build_report(*_sprint(spark), sla_minutes=480, exact=True).collect()
+    summary = r.cycle_time_minutes
+    assert (summary.cards, summary.median_minutes, summary.max_minutes) == (8, 95.0, 5200.0)
+    assert (r.total_completed, r.current_wip) == (8, 12)
+    assert [c.card_id for c in r.slowest_cards] == ["WEB-14", "WEB-17", "WEB-15", "WEB-12", "WEB-13"]
+    assert (r.sla.target_minutes, r.sla.attainment_pct) == (480.0, 75.0)
+
+
+def test_json_report_has_an_sla_only_with_a_target(spark):
+    documents = [json.loads(report.report_json(report.build_report(*_sprint(spark), sla_minutes=target, exact=True)).first().report) for target in (None, 60)]
+    assert [set(d) for d in documents] == [set(documents[1]) - {"sla"}, set(documents[0]) | {"sla"}]
+    assert documents[1]["sla"]["attainment_pct"] == 12.5
+    assert documents[0]["slowest_cards"][1] == {"card_id": "WEB-17", "cycle_minutes": 2890.5}
+
+
+def test_report_before_the_first_completion(spark):
+    tickets, morning, open_work = _sprint(spark)
+    (r,) = report.build_report(tickets.limit(0), morning.limit(0), open_work, sla_minutes=0).collect()
+    assert (r.slowest_cards, r.sla.attainment_pct, r.cycle_time_minutes.cards, r.total_completed, r.current_wip) == ([], 0.0, 0, 0, 12)
