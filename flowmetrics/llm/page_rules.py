@@ -20,15 +20,18 @@ from flowmetrics.llm.text import each, utf8, words
 from flowmetrics.plans.workspace import run_dir
 
 SYMBOLS = b"#*$%&|<>"
-#: 1 for bytes that continue a character, 2 for white space, 4 for symbols, 8 for A-Z, 16 for a-z.
+#: 1 for bytes that continue a character, 2 for white space, 4 for symbols, 8 for A-Z, 16 for a-z,
+#: 32 for bytes that start a character beyond ASCII, 64 for digits, 0 for other marks.
 BYTE_KIND = np.zeros(256, np.uint8)
 BYTE_KIND[0x80:0xC0] = 1
 BYTE_KIND[[9, 10, 11, 12, 13, 32]] = 2
 BYTE_KIND[list(SYMBOLS)] = 4
 BYTE_KIND[65:91] = 8
 BYTE_KIND[97:123] = 16
+BYTE_KIND[0xC0:] = 32
+BYTE_KIND[48:58] = 64
 
-SIGNALS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper", "n_letters")
+SIGNALS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper", "n_letters", "n_marks", "n_distinct")
 
 
 @dataclass(frozen=True)
@@ -70,9 +73,9 @@ def measure(text: bytes | None) -> tuple[int, ...]:
     tokens = words(text, lower=False)
     if not tokens:
         return (0,) * len(SIGNALS)
-    kinds = np.bincount(BYTE_KIND[np.frombuffer(text, np.uint8)], minlength=17)
+    kinds = np.bincount(BYTE_KIND[np.frombuffer(text, np.uint8)], minlength=65)
     lines = [line for line in text.split(b"\n") if line.strip()]
-    return (len(tokens), len(text) - int(kinds[1] + kinds[2]), int(kinds[4]), len(lines) - len(set(lines)), repeated_words(tokens), len(lines), int(kinds[8]), int(kinds[8] + kinds[16]))
+    return (len(tokens), len(text) - int(kinds[1] + kinds[2]), int(kinds[4]), len(lines) - len(set(lines)), repeated_words(tokens), len(lines), int(kinds[8]), int(kinds[8] + kinds[16]), int(kinds[0] + kinds[4]), len(set(tokens)))
 
 
 def text_signals(text_col: str) -> Column:

@@ -4,6 +4,7 @@ import hashlib
 import math
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -39,7 +40,7 @@ def test_repeated_words_match_a_direct_count():
 
 def test_signals_count_characters_not_bytes():
     assert dict(zip(page_rules.SIGNALS, page_rules.measure("é# b\n\n é# b\né# b".encode()))) == {
-        "n_words": 6, "word_chars": 9, "n_symbols": 3, "n_dup_lines": 1, "n_repeat_words": 0, "n_lines": 3, "n_upper": 0, "n_letters": 3,
+        "n_words": 6, "word_chars": 9, "n_symbols": 3, "n_dup_lines": 1, "n_repeat_words": 0, "n_lines": 3, "n_upper": 0, "n_letters": 3, "n_marks": 3, "n_distinct": 2,
     }
 
 
@@ -58,10 +59,19 @@ def test_hosts_are_judged_and_small_ones_shrink(spark):
     assert page_rules.judge_documents(docs(spark, [])).count() == 0
 
 
-def test_labellers_accuracies_separate_the_classes():
-    found = weak_quality.posterior_good({"ggg": 900, "bgg": 60, "gbg": 40, "gbb": 30, "---": 5})
-    assert found["ggg"] > 0.9 > 0.3 > found["bgg"] and found["gbb"] < 0.05 and found["---"] > 0.5
-    assert weak_quality.posterior_good({}) == {}
+def test_accuracies_of_simulated_labellers_are_recovered():
+    rng = np.random.default_rng(5)
+    on_bad, on_good = np.array([0.6, 0.7, 0.8, 0.5, 0.7]), np.array([0.05, 0.1, 0.2, 0.15, 0.08])
+    bad = rng.random(20_000) < 0.25
+    votes = np.where(rng.random((len(bad), 5)) < np.where(bad[:, None], on_bad, on_good), "b", "g")
+    votes[rng.random(votes.shape) < 0.1] = "-"
+    patterns = ["".join(row) for row in votes]
+    posterior, rates = weak_quality.weigh_votes(Counter(patterns))
+    assert np.abs(rates - [on_bad, on_good]).max() < 0.05
+    majority = np.array([row.count("b") > row.count("g") for row in patterns])
+    called_bad = np.array([posterior[row] < 0.5 for row in patterns])
+    assert (called_bad == bad).mean() > max(0.92, (majority == bad).mean())
+    assert weak_quality.weigh_votes({})[0] == {}
 
 
 def test_classifier_learns_without_labels(spark):
