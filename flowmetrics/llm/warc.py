@@ -44,9 +44,13 @@ def record_id(page_id: int | None) -> str:
 
 
 def page_of(urn: str | None) -> int | None:
-    if not urn:
+    """The page id in a record's URN; null for ids that other writers gave, which hold none."""
+    try:
+        number = uuid.UUID((urn or "").strip("<>")).int
+    except ValueError:
+        return None
+    if number >> 65:
         return None
-    number = uuid.UUID(urn.strip("<>")).int
     return None if number >= NO_ID else number - NO_ID if number >= NO_ID // 2 else number
 
 
@@ -116,52 +120,68 @@ def parse_headers(lines: bytes) -> dict[str, str]:
     return {name.strip().lower(): value.strip() for name, _, value in fields}
 
 
-def members(stream: BinaryIO) -> Iterator[Iterator[bytes]]:
-    """The gzip members of a stream, each as an iterator of decompressed pieces that must be used up first.
+#: How a gzip member begins: two fixed bytes, then deflate as the only method.
+MEMBER_START = b"\x1f\x8b\x08"
 
-    Only one piece is held at a time. Zero bytes between members are skipped.
-    """
-    rest = b""
-
-    def pieces() -> Iterator[bytes]:
-        nonlocal rest
-        unpacker = zlib.decompressobj(31)
-        while not unpacker.eof:
-            data = unpacker.unconsumed_tail or rest or stream.read(CHUNK)
-            rest = b""
-            if not data:
-                raise EOFError("the archive ends inside a record")
-            yield unpacker.decompress(data, CHUNK)
-        rest = unpacker.unused_data
 
+def members(stream: BinaryIO) -> Iterator[bytearray | None]:
+    """The decompressed gzip members of a stream, and null for each damaged stretch between them.
+
+    Data is read and decompressed piece by piece, and no more than one member is
+    held. Zero bytes between members are padding. When a member can't be
+    decompressed, the next one is searched from behind its first byte on, so a member
+    that breaks off takes none of its successors with it.
+    """
+    rest, damaged = b"", False
     while True:
-        rest = rest.lstrip(b"\0")
-        while not rest and (data := stream.read(CHUNK)):
-            rest = data.lstrip(b"\0")
-        if not rest:
+        skipped = False
+        while (at := rest.find(MEMBER_START)) < 0:
+            ahead, rest = rest[:-2], rest[-2:]
+            skipped |= bool(ahead.strip(b"\0"))
+            if not (data := stream.read(CHUNK)):
+                break
+            rest += data
+        skipped |= bool((rest if at < 0 else rest[:at]).strip(b"\0"))
+        if skipped and not damaged:
+            yield None
+            damaged = True
+        if at < 0:
             return
-        yield pieces()
+        data, member, unpacker = rest[at:], bytearray(), zlib.decompressobj(31)
+        taken = bytearray(data)
+        try:
+            while not unpacker.eof:
+                if not data:
+                    data = stream.read(CHUNK)
+                    taken += data
+                    if not data:
+                        raise EOFError("the stream ends inside a member")
+                member += unpacker.decompress(data, CHUNK)
+                data = unpacker.unconsumed_tail
+        except (zlib.error, EOFError):
+            if not damaged:
+                yield None
+            rest, damaged = bytes(taken[1:]), True
+            continue
+        yield member
+        rest, damaged = unpacker.unused_data, False
 
 
 def read_records(stream: BinaryIO) -> Iterator[Record]:
     """Records of an archive in order, their blocks cut by Content-Length and checked against their digests.
 
-    Damaged data ends the archive: the record it lies in is yielded as not intact.
+    Each damaged stretch is yielded as one record that is not intact and has no
+    headers; reading goes on with the next record that can be decompressed.
     """
-    for pieces in members(stream):
-        data = bytearray()
-        try:
-            while b"\r\n\r\n" not in data:
-                data += next(pieces)
-            head, _, data = data.partition(b"\r\n\r\n")
-            headers = parse_headers(bytes(head))
-            length = int(headers.get("content-length", 0))
-            for piece in pieces:
-                data += piece
-        except (zlib.error, EOFError, StopIteration, ValueError):
-            yield Record({}, bytes(data), False)
-            return
-        block = bytes(data[:length])
+    for member in members(stream):
+        if member is None:
+            yield Record({}, b"", False)
+            continue
+        head, _, data = member.partition(b"\r\n\r\n")
+        headers = parse_headers(bytes(head))
+        stated = headers.get("content-length", "")
+        length = int(stated) if stated.isdecimal() else -1
+        block = bytes(data[: max(length, 0)])
         record = Record(headers, block, len(block) == length and _matches(headers.get("warc-block-digest"), block))
         if record.intact and headers.get("warc-type") == "response":
             record.intact = _matches(headers.get("warc-payload-digest"), record.payload()[1])
@@ -190,7 +210,8 @@ def read_archives(spark: SparkSession, path: str, with_payload: bool = True) ->
                 for record in read_records(io.BytesIO(content.as_buffer())):
                     headers, (http, body) = record.headers, record.payload()
                     own = headers.get("warc-type") == "response"
-                    size = len(body) if own else int(http.get("content-length", 0))
+                    stated = http.get("content-length", "")
+                    size = len(body) if own else int(stated) if stated.isdecimal() else 0
                     rows.append((page_of(headers.get("warc-record-id")), headers.get("warc-type"), headers.get("warc-target-uri"), size, headers.get("warc-payload-digest", "").removeprefix("sha1:"), page_of(headers.get("warc-refers-to")), record.intact, body if own and with_payload else None))
                     held += len(body) if with_payload else 100
                     if held > 1 << 23:

@@ -140,6 +140,29 @@ def test_reader_takes_standard_members_and_reports_damage():
     assert [r.intact for r in warc.read_records(io.BytesIO(forged))] == [False]
 
 
+def test_reading_goes_on_behind_damaged_records():
+    rng = random.Random(7)
+    pages = [rng.randbytes(size) for size in (50, 300_000, 200_000, 10, 90_000)]
+    records = [warc.build_record(i, "u", page, None, "1970-01-01T00:00:00Z") for i, page in enumerate(pages)]
+    read = lambda parts: [(warc.page_of(r.headers.get("warc-record-id")), r.intact) for r in warc.read_records(io.BytesIO(b"".join(parts)))]
+    whole = [(i, True) for i in range(5)]
+    lost = (None, False)
+    assert read(records) == whole
+    # Deliberately damaged archives, made up for the test: a record cut short, one with a changed byte, one without its start.
+    assert read([records[0], records[1][:150_000], *records[2:]]) == [whole[0], lost, *whole[2:]]
+    changed = bytearray(records[2])
+    changed[100_000] ^= 255
+    assert read([*records[:2], changed, *records[3:]]) == [*whole[:2], lost, *whole[3:]]
+    assert read([records[0][5:], *records[1:]]) == [lost, *whole[1:]]
+    assert read([*records[:4], b"\0" * 70_000, records[4], b"junk"]) == [*whole, lost]
+    assert read([b"WARC/1.1\r\n\r\n"]) == [lost] and read([]) == []
+
+
+def test_record_ids_of_other_writers_hold_no_page():
+    assert [warc.page_of(urn) for urn in ("<urn:example:17>", "<urn:uuid:92283950-ef2f-4d72-b224-f54c6ec90bb0>", "", None)] == [None] * 4
+    assert [warc.page_of(warc.record_id(i)) for i in (0, 5, -5, 2**63 - 1, None)] == [0, 5, -5, 2**63 - 1, None]
+
+
 def test_names_split_at_the_likeliest_places():
     counts = {"casino": 10, "win": 40, "now": 50, "in": 300, "no": 200, "w": 5}
     assert url_filter.split_name("casinowinnow", counts, 1000) == ["casino", "win", "now"]
