@@ -3,8 +3,9 @@
 Host names run words together. A unigram model, counted from the pages' own
 text, splits them at the most probable places. A multinomial naive Bayes model
 over the resulting host and path words then tells unwanted sites from others.
-It learns from urls that contain a plainly unwanted word and gives weight to
-whatever comes with such words.
+It learns from pages with a plainly unwanted word in their url or many in their
+text, and gives weight to whatever words their hosts and paths share. So it also
+blocks sites that avoid those words in their names, and new ones named like them.
 
 Only the pieces of host names that occur in the text are looked up, by a join, so
 no task needs the whole vocabulary; each distinct host name is split once, and
@@ -25,7 +26,8 @@ from flowmetrics.plans.workspace import run_dir
 
 #: Words of gambling, adult, drug, spam and advertising sites: the classifier's starting point.
 UNWANTED = ("casino", "poker", "bet", "bets", "betting", "slots", "jackpot", "porn", "xxx", "adult", "escort", "pills", "viagra", "cialis", "spam", "ads", "adserver", "popup", "warez", "malware")
-LONGEST_WORD = 20
+#: Letters of the longest name between two dots of a host, so no word in one is longer.
+LONGEST_WORD = 63
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -101,9 +103,9 @@ def split_names(names: DataFrame, word_counts: DataFrame) -> DataFrame:
 
 
 def word_weights(examples: DataFrame) -> tuple[DataFrame, float]:
-    """Naive Bayes from rows (words, n, unwanted): log odds of each word, and of the classes. Counts are smoothed by one."""
-    bad = F.col("unwanted").cast("long") * F.col("n")
-    good = (~F.col("unwanted")).cast("long") * F.col("n")
+    """Naive Bayes from rows (words, n, n_unwanted): log odds of each word, and of the classes. Counts are smoothed by one."""
+    bad = F.col("n_unwanted")
+    good = F.col("n") - F.col("n_unwanted")
     counts = examples.select(F.explode("words").alias("word"), bad.alias("bad"), good.alias("good")).groupBy("word").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
     size, all_bad, all_good = counts.agg(F.count("*"), F.coalesce(F.sum("bad"), F.lit(0)), F.coalesce(F.sum("good"), F.lit(0))).first()
     rows_bad, rows_good = examples.agg(F.coalesce(F.sum(bad), F.lit(0)), F.coalesce(F.sum(good), F.lit(0))).first()
@@ -112,30 +114,37 @@ def word_weights(examples: DataFrame) -> tuple[DataFrame, float]:
     return counts.select("word", weight.alias("weight")), math.log((rows_bad + 1) / (rows_good + 1))
 
 
-def judge_urls(pages: DataFrame, rules: Iterable[Rule] = (), id_col: str = "page_id", url_col: str = "url", html_col: str = "html", unwanted: Iterable[str] = UNWANTED) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: Iterable[Rule] = (), id_col: str = "page_id", url_col: str = "url", html_col: str = "html", unwanted: Iterable[str] = UNWANTED, text_share: float = 0.02) -> DataFrame:
     """Allow or block every page by its url.
 
     Returns one row per input row: the id, ``host``, ``path``, ``rule`` (the longest
     rule that fits, else null), ``verdict`` (the rule's, else the classifier's),
     ``score`` (log odds of being unwanted, null without words) and ``words``.
 
+    The classifier takes pages for unwanted whose url has one of the ``unwanted`` words
+    or whose text has at least three, and one in every ``1 / text_share`` words.
+
     A null url or one without ``://`` has an empty host and path, fits no rule and
     is allowed. Repeated rows are judged alike, and count as often in training.
     A null id stays null. Pages without html still count by their urls; other
     columns are ignored.
     """
-    spark, at = pages.sparkSession, run_dir(pages.sparkSession, "url-words")
+    spark, at, unwanted = pages.sparkSession, run_dir(pages.sparkSession, "url-words"), tuple(unwanted)
 
     def keep(frame: DataFrame, name: str) -> DataFrame:
         frame.write.parquet(f"{at}/{name}")
         return spark.read.parquet(f"{at}/{name}")
 
+    visible = F.regexp_replace(F.col(html_col).cast("string"), r"(?s)<(script|style)\b.*?</\1>|<[^>]*>", " ")
+    listed = F.regexp_count(visible, F.lit(rf"(?i)\b(?:{'|'.join(unwanted)})\b"))
+    # A word and the space after it take some six characters.
+    telling = F.coalesce((listed >= 3) & (listed * 6 >= F.length(visible) * text_share), F.lit(False))
     urls = pages.select(F.col(id_col), host_of(url_col).alias("host"), path_of(url_col).alias("path"))
     urls = urls.withColumn("path_words", F.array_join(letters(F.col("path")), " "))
-    sites = keep(urls.groupBy("host", "path_words").agg(F.count("*").alias("n")), "sites")
+    texts = pages.select(host_of(url_col).alias("host"), F.array_join(letters(path_of(url_col)), " ").alias("path_words"), telling.cast("long").alias("telling"))
+    sites = keep(texts.groupBy("host", "path_words").agg(F.count("*").alias("n"), F.sum("telling").alias("n_telling")), "sites")
 
     names = sites.select(F.explode(letters(F.col("host"))).alias("name")).distinct()
-    visible = F.regexp_replace(F.col(html_col).cast("string"), r"(?s)<(script|style)\b.*?</\1>|<[^>]*>", " ")
     word_counts = pages.select(F.explode(letters(visible)).alias("word")).where(F.length("word") <= LONGEST_WORD).groupBy("word").agg(F.count("*").alias("n"))
     # Unwanted words are seldom written out in texts; without a count they would fall apart.
     seeds = spark.createDataFrame([(word, 10) for word in unwanted], "word string, n long")
@@ -146,7 +155,8 @@ def judge_urls(pages: DataFrame, rules: Iterable[Rule] = (), id_col: str = "page
     hosts = hosts.groupBy("host").agg(F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("at", "words"))), lambda x: x["words"])).alias("host_words"))
     path_words = F.filter(F.split("path_words", " "), lambda x: x != "")
     examples = sites.join(hosts, "host", "left").withColumn("words", F.concat(F.coalesce("host_words", F.array().cast("array<string>")), path_words))
-    examples = keep(examples.withColumn("unwanted", F.arrays_overlap("words", F.array(*map(F.lit, unwanted)))).drop("host_words"), "examples")
+    named = F.arrays_overlap("words", F.array(*map(F.lit, unwanted)))
+    examples = keep(examples.withColumn("n_unwanted", F.when(named, F.col("n")).otherwise(F.col("n_telling"))).drop("host_words"), "examples")
 
     weights, prior = word_weights(examples)
     scores = examples.select("host", "path_words", F.explode("words").alias("word")).join(weights, "word").groupBy("host", "path_words").agg((F.sum(F.col("weight").cast("decimal(20,9)")).cast("double") + prior).alias("score"))

@@ -184,6 +184,27 @@ def test_rules_come_before_the_classifier(spark):
     assert url_filter.judge_urls(spark.createDataFrame([], PAGES), SITE_RULES).count() == 0
 
 
+def test_unwanted_sites_are_known_by_their_like(spark):
+    """Sites made up for the test: none has a listed word in its url, and the held-out ones have no text either."""
+    rng = random.Random(8)
+    kinds = {"block": (["lucky", "spin", "royal", "chips", "vegas"], "casino poker jackpot"), "allow": (["garden", "music", "river", "school", "bread"], "letters about plants")}
+    rows, held_out = [], {}
+    for verdict, (names, about) in kinds.items():
+        hosts = [a + b for a in names for b in names if a != b]
+        rng.shuffle(hosts)
+        for at, host in enumerate(hosts):
+            page = len(rows)
+            if at < 5:
+                held_out[page] = verdict
+            text = None if at < 5 else f"<p>{' '.join(names)} and {about}</p>"
+            rows.append((page, f"https://www.{host}.com/en/{page}.html", text, "x"))
+    # One mention doesn't make a page unwanted.
+    rows += [(900 + i, f"https://www.{a}news.com/en/", f"<p>The town closed its casino. {prose(rng, 80)}</p>", "x") for i, a in enumerate(kinds["allow"][0])]
+    got = {r["page_id"]: r["verdict"] for r in url_filter.judge_urls(spark.createDataFrame(rows, PAGES)).collect()}
+    assert {page: got[page] for page in held_out} == held_out
+    assert {got[900 + i] for i in range(5)} == {"allow"}
+
+
 def test_one_row_of_each_group_of_copies_stays(spark):
     rng = random.Random(4)
     one, two, three, four = (prose(rng, 60) for _ in range(4))
