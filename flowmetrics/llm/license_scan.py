@@ -4,7 +4,9 @@ Templates and texts are fingerprinted by winnowing: of every few neighbouring
 word runs the one with the smallest hash is kept, so a shared passage keeps the
 same fingerprints on both sides. An inverted index of the templates' fingerprints
 turns those of a text into candidates, and a banded alignment around the place
-they suggest measures the coverage.
+they suggest measures the coverage. Templates are the short notices that refer to a
+licence and, for short licences, their whole texts. Machine-readable SPDX lines are
+read as they are.
 """
 
 from __future__ import annotations
@@ -28,6 +30,34 @@ BSD_CLAUSES = (
     "in the documentation and/or other materials provided with the"
 )
 
+BSD_ENDORSEMENT = "distribution. Neither the name of the copyright holder nor the names of its contributors may be used to _endorse_ or _promote_ products derived from this software without specific prior written permission"
+BSD_DISCLAIMER = (
+    "THE COPYRIGHT HOLDERS AND CONTRIBUTORS AS IS AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, "
+    "THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL "
+    "THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES "
+    "(INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) "
+    "HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) "
+    "ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE"
+)
+MIT_TEXT = (
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and _associated_ documentation files "
+    "(the Software), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, "
+    "publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, "
+    "subject to the following conditions: The above copyright notice and this permission notice shall be included in all copies or "
+    "substantial portions of the Software. THE SOFTWARE IS PROVIDED AS IS, WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT "
+    "NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS "
+    "OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING "
+    "FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE"
+)
+ISC_TEXT = (
+    "Permission to use, copy, modify, and/or distribute this software for any purpose _with_ _or_ _without_ _fee_ is hereby granted, provided "
+    "that the above copyright notice and this permission notice appear in all copies. THE SOFTWARE IS PROVIDED AS IS AND THE AUTHOR DISCLAIMS "
+    "ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR "
+    "BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR "
+    "PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR "
+    "PERFORMANCE OF THIS SOFTWARE"
+)
+
 #: Names of the GNU licences with their versions.
 GNU = (
     ("GPL", "_GNU_ _General_ _Public_ License", ("2", "3")),
@@ -39,6 +69,10 @@ GNU_NOTICES = (
     ("only", "Licensed under the {name}, version _{version}_"),
     ("only", "under the terms of the {name} version _{version}_ as published by the Free Software Foundation"),
     ("only", "under the terms of the {name} as published by the Free Software Foundation, version _{version}_ of the License"),
+    ("only", "{name} _v{version}_"),
+    ("only", "{name} _v{version}.0_"),
+    ("or-later", "{name} _v{version}_ or _later_"),
+    ("or-later", "{name} _v{version}.0_ or _later_"),
     ("or-later", "Licensed under the {name}, version _{version}_ or _later_"),
     ("or-later", "This work is licensed under the {name}, version _{version}_ or _later_"),
     ("or-later", "Licensed under the {name}, version _{version}_ or (at your option) any _later_ version"),
@@ -59,7 +93,7 @@ TEMPLATES: tuple[tuple[str, str], ...] = (
     ("LGPL-2.1-or-later", "either version _2.1_ of the License, or (at your option) any later version"),
     ("BSD-3-Clause", BSD_START),  # all BSD licences begin so; this one is meant when no clauses follow
     ("BSD-2-Clause", f"{BSD_CLAUSES} _distribution_. _THIS_ _SOFTWARE_ _IS_ _PROVIDED_ BY"),
-    ("BSD-3-Clause", f"{BSD_CLAUSES} distribution. Neither the name of the copyright holder nor the names of its contributors may be used to _endorse_ or _promote_ products derived from this software without specific prior written permission"),
+    ("BSD-3-Clause", f"{BSD_CLAUSES} {BSD_ENDORSEMENT}"),
     ("BSD-4-Clause", f"{BSD_CLAUSES} distribution. All _advertising_ materials mentioning features or use of this software must display the following acknowledgement"),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose _with_ _or_ _without_ _fee_ is hereby granted, provided that the above copyright notice and this permission notice appear in all copies"),
     ("Unlicense", "This is free and _unencumbered_ software released into the public domain"),
@@ -70,6 +104,14 @@ TEMPLATES: tuple[tuple[str, str], ...] = (
     ("CC-BY-4.0", "This work is licensed under a Creative Commons _Attribution_ _4.0_ International License"),
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons _Attribution-ShareAlike_ _4.0_ International License"),
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons _Attribution-NonCommercial_ _4.0_ International License"),
+    ("MIT", "under the _MIT_ License"),
+    ("MIT", "under the terms of the _MIT_ License"),
+    ("Apache-2.0", "under the _Apache_ License _2.0_"),
+    ("Apache-2.0", "under the terms of the _Apache_ License, Version _2.0_"),
+    ("MIT", MIT_TEXT),
+    ("ISC", ISC_TEXT),
+    ("BSD-2-Clause", f"{BSD_CLAUSES} _distribution_. _THIS_ _SOFTWARE_ _IS_ _PROVIDED_ BY {BSD_DISCLAIMER}"),
+    ("BSD-3-Clause", f"{BSD_CLAUSES} {BSD_ENDORSEMENT}. THIS SOFTWARE IS PROVIDED BY {BSD_DISCLAIMER}"),
     *(
         (f"{short}-{version if '.' in version else version + '.0'}-{kind}", notice.format(name=name, version=version))
         for short, name, versions in GNU
@@ -78,6 +120,9 @@ TEMPLATES: tuple[tuple[str, str], ...] = (
     ),
 )
 
+#: A tag that names a file's licence, or several joined by AND, OR and WITH.
+SPDX_TAG = re.compile(r"SPDX-License-Identifier:[ \t]*(\(*[A-Za-z0-9][\w.+-]*\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*[A-Za-z0-9][\w.+-]*\)*)*)", re.ASCII)
+
 #: What is left of the marks that begin or end a comment's lines, without the punctuation around words.
 COMMENT_MARKS = (b"", b"/", b"//", b"-", b"--", b"%")
 
@@ -90,7 +135,7 @@ class Winnowing:
     """
 
     run: int = 3
-    window: int = 3
+    window: int = 2
     band: int = 8
     least_coverage: float = 0.85
 
@@ -165,7 +210,8 @@ def scan_licenses(texts: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Case and punctuation around words don't matter. Null and empty texts have no
     notices and give no rows; repeated rows give theirs each; a null id stays null.
     Other columns are ignored. Ids are integers. Short notices need nearly all of
-    their words, as the licences' names differ in one.
+    their words, as the licences' names differ in one. An SPDX line gives the licence
+    expression it states, with full coverage.
     """
     notices = Notices(templates, rules)
 
@@ -175,9 +221,11 @@ def scan_licenses(texts: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             rows = []
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 found = find_notices(text, notices, numbers, rules)
-                if found:
-                    spans = [m.span() for m in re.finditer(r"[^\x20\x09-\x0D]+", text.decode("utf-8", "replace"))]
+                if found or text and b"SPDX-License-Identifier:" in text:
+                    content = text.decode("utf-8", "replace")
+                    spans = [m.span() for m in re.finditer(r"[^\x20\x09-\x0D]+", content)]
                     rows += [(key, name, coverage, spans[first][0], spans[end - 1][1]) for name, coverage, first, end in found]
+                    rows += [(key, tag[1].rstrip("."), 1.0, tag.start(), tag.end()) for tag in SPDX_TAG.finditer(content)]
             if rows:
                 kinds = [pa.int64(), pa.string(), pa.float64(), pa.int64(), pa.int64()]
                 yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)], names=["id", "license", "coverage", "start", "end"])

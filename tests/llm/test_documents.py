@@ -233,6 +233,32 @@ def test_licence_notices_with_coverage_and_place(spark):
     assert license_scan.scan_licenses(docs(spark, [])).count() == 0
 
 
+@pytest.mark.parametrize("notice, license", [
+    ("Licensed under the MIT License", "MIT"), ("Released under the terms of the MIT License.", "MIT"), ("It is distributed under the MIT license, see below", "MIT"),
+    ("GNU General Public License v3.0", "GPL-3.0-only"), ("GNU Affero General Public License v3 or later", "AGPL-3.0-or-later"), ("GNU Lesser General Public License v2.1", "LGPL-2.1-only"),
+    ("Available under the Apache License 2.0", "Apache-2.0"), ("She studied under the old master at the general public library", None),
+])
+def test_common_short_notices(notice, license):
+    rules = license_scan.Winnowing()
+    notices = license_scan.Notices(license_scan.TEMPLATES, rules)
+    found = license_scan.find_notices(f"Some words before. {notice} and after it".encode(), notices, license_scan.WordCodes(notices.vocabulary), rules)
+    assert [x[0] for x in found] == ([license] if license else [])
+
+
+def test_whole_licences_and_tags(spark):
+    cut = license_scan.MIT_TEXT.replace("_", "").split()
+    # Texts made up for the test: a whole licence, one short of a tenth of its words, and tags in source files.
+    rows = [
+        (1, "Copyright 2020 A. Author\n\n" + "\n".join(cut), "s"), (2, " ".join(cut[: len(cut) * 9 // 10]), "s"),
+        (3, "// SPDX-License-Identifier: MIT\nint x;", "s"), (4, "# é SPDX-License-Identifier: (GPL-2.0-only WITH Classpath-exception-2.0) OR Apache-2.0\n", "s"), (5, "SPDX-License-Identifier:", "s"),
+        (6, f"{license_scan.BSD_CLAUSES} distribution. THIS SOFTWARE IS PROVIDED BY {license_scan.BSD_DISCLAIMER}.", "s"),
+    ]
+    got = {r["doc_id"]: r for r in license_scan.scan_licenses(docs(spark, rows)).collect()}
+    assert {i: r["license"] for i, r in got.items()} == {1: "MIT", 2: "MIT", 3: "MIT", 4: "(GPL-2.0-only WITH Classpath-exception-2.0) OR Apache-2.0", 6: "BSD-2-Clause"}
+    assert got[1]["coverage"] == 1 and got[2]["coverage"] == pytest.approx(0.9, abs=0.01) and got[1]["end"] == len(rows[0][1])
+    assert rows[3][1][got[4]["start"] : got[4]["end"]] == rows[3][1][4:-1] and got[6]["end"] - got[6]["start"] > 1000
+
+
 def test_licences_with_similar_notices_get_their_own_names():
     rules = license_scan.Winnowing()
     notices = license_scan.Notices(license_scan.TEMPLATES, rules)
