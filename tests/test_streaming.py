@@ -84,6 +84,20 @@ def test_late_rows_dropped_only_after_window_closes(spark, scratch):
     assert [(r.window_start.hour, r.dropped) for r in drops] == [(9, 1)]
 
 
+def test_window_counts_stay_in_one_state_partition(spark, scratch, monkeypatch):
+    monkeypatch.setattr(live, "STATE_PARTITIONS", 3)  # as for a state of many cards
+    landing = f"{scratch}/landing"
+    land(landing, 0, [("card_done", "A", at(9, 10)), ("card_created", "B", at(11, 50))])
+    starts = [live.throughput_to_parquet, live.throughput_updates, live.throughput_changes, live.live_event_counts, live.live_wip_timeline]
+    for start in starts:
+        query = start(_stream(spark, landing), f"{scratch}/{start.__name__}", available_now=True)
+        query.awaitTermination()
+        assert {s["numShufflePartitions"] for p in query.recentProgress for s in p["stateOperators"]} == {1}, start.__name__
+    cards = live.live_aging_wip(_stream(spark, landing), f"{scratch}/cards")
+    cards.awaitTermination()
+    assert cards.recentProgress[0]["stateOperators"][0]["numShufflePartitions"] == 3
+
+
 def test_watermark_probe(spark, scratch):
     landing = f"{scratch}/landing"
     land(landing, 0, [("card_created", "A", at(9))])
