@@ -38,7 +38,10 @@ def _part():
 
 
 def _write(states: DataFrame, path: str) -> None:
-    states.withColumn("part", _part()).repartition("part").write.mode("overwrite").partitionBy("part").parquet(path)
+    """Write states by part, merging those of a card. Dealing them out by part brings a card's states together, so they move once."""
+    dealt = states.withColumn("part", _part()).repartition("part")
+    merged = dealt.groupBy("part", "card_id", "parts").agg(F.max("last").alias("last"), F.sum("events").alias("events"), F.max("done").alias("done"))
+    merged.select("card_id", "last", "events", "done", "parts", "part").write.mode("overwrite").partitionBy("part").parquet(path)
 
 
 def current_parts(spark: SparkSession, out_path: str, before: int | None = None) -> dict[int, tuple[int, str]]:
@@ -82,7 +85,6 @@ def keep_card_state(events: DataFrame, out_path: str, history: DataFrame | None
         old = [current[part][1] for part in touched if part in current]
         if touched:
             merged = changed.unionByName(own.read.schema(_SCHEMA).parquet(*old)) if old else changed
-            merged = merged.groupBy("card_id", "parts").agg(F.max("last").alias("last"), F.sum("events").alias("events"), F.max("done").alias("done"))
             _write(merged, f"{out_path}/version={version}")
             replaced.extend(path for path in old if path in written)
             written.update(path for at, path in current_parts(own, out_path).values() if at == version)
