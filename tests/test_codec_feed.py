@@ -133,3 +133,11 @@ def test_census_counts_a_repeated_key_once(spark):
     rows = [(0, i, None, payload, at(9), 0) for i, payload in enumerate(['{"a":1,"a":"x","b":null}', '{"a":2}', '{"a":1}}', None])]
     got = {r.key_name: tuple(r)[1:] for r in feed.schema_census(spark.createDataFrame(rows, FEED)).collect()}
     assert got == {"a": (2, 0, 1), "b": (1, 1, 0)}
+
+
+def test_filter_on_decoded_columns_parses_no_payload_again(spark):
+    raw = spark.createDataFrame([("{}",), ('{"event_type": "card_done", "ts": "2025-01-01"}',)], "payload string")
+    decoded = feed.decode_feed(raw)
+    done = decoded.where("event_type = 'card_done' and ts is not null")
+    parses = lambda df: df._jdf.queryExecution().optimizedPlan().toString().count("from_json")
+    assert done.count() == 1 and 0 < parses(done) <= parses(decoded)
