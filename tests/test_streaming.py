@@ -98,6 +98,14 @@ def test_window_counts_stay_in_one_state_partition(spark, scratch, monkeypatch):
     assert cards.recentProgress[0]["stateOperators"][0]["numShufflePartitions"] == 3
 
 
+def test_large_batch_is_read_by_several_tasks(spark, scratch):
+    landing, tasks = f"{scratch}/landing", []
+    land(landing, 0, [("card_created", os.urandom(200_000).hex(), at(9))])  # a made-up card key that doesn't compress
+    writer = _stream(spark, landing).writeStream.option("checkpointLocation", f"{scratch}/checkpoint")
+    live.start_query(writer.foreachBatch(lambda batch, _: tasks.append(batch.rdd.getNumPartitions())), True).awaitTermination()
+    assert tasks[0] > 1
+
+
 def test_watermark_probe(spark, scratch):
     landing = f"{scratch}/landing"
     land(landing, 0, [("card_created", "A", at(9))])
