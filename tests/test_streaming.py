@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import os
+import time
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -106,6 +107,21 @@ def test_large_batch_is_read_by_several_tasks(spark, scratch):
     assert tasks[0] > 1
 
 
+def test_waiting_query_starts_no_jobs(spark, scratch):
+    landing = f"{scratch}/landing"
+    for batch in range(40):
+        land(landing, batch, [("card_done", "A", at(9))])
+    query = live.throughput_changes(decoded_feed(read_feed_files(spark, landing, files_per_batch=40)), f"{scratch}/changes")
+    jobs = lambda: set(spark.sparkContext.statusTracker().getJobIdsForGroup(str(query.runId)))
+    try:
+        query.processAllAvailable()
+        before = jobs()
+        time.sleep(2)
+        assert before and jobs() == before
+    finally:
+        query.stop()
+
+
 def test_watermark_probe(spark, scratch):
     landing = f"{scratch}/landing"
     land(landing, 0, [("card_created", "A", at(9))])
