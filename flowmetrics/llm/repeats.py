@@ -49,6 +49,8 @@ PROBE = 48
 SLACK = 128
 #: Suffixes of a run, of a block of a run, and of a merged range before repeats are left out; hashes counted at once.
 IN_RUN, IN_BLOCK, IN_RANGE, KEYS_AT_ONCE = 1 << 16, 1 << 7, 1 << 20, 1 << 20
+#: Bytes of text that are searched together for strings left open.
+BYTES_AT_ONCE = 1 << 20
 #: Suffixes from which the splitters are taken: every so many of those in a sample of the texts.
 SAMPLE, SAMPLE_STEP = 10_000, 16
 
@@ -456,8 +458,16 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     return result.select(id_col, "n_bytes", "c.*")
 
 
+def first_starts(starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each start of a suffix, the places after the start before it, and of these the first whose string of ``length`` bytes holds the start's probe."""
+    after = np.insert(starts, 0, -1)[:-1] + 1
+    return after, np.maximum(after, starts - (length - PROBE))
+
+
 def judge_text(text: bytes, found: np.ndarray, length: int) -> Iterator[tuple[int, int, int | None, int | None, bytes | None]]:
-    """Repeated stretches of a text as (start, end, nulls), and strings that are left to look up, with their first bytes, a hash of some more, and digest.
+    """Repeated stretches of a text as (start, end, nulls), and strings that are left to look up.
+
+    These come with the hash of the first suffix that starts in them (null if none does), that of their own first bytes, and their digest.
 
     ``found`` has the matches of its suffixes as (way, start, length).
     """
@@ -478,29 +488,54 @@ def judge_text(text: bytes, found: np.ndarray, length: int) -> Iterator[tuple[in
     for start, end in covered(np.flatnonzero(repeated), length):
         yield start, end, None, None, None
     left = [(at, window) for at, window in left if times[window] == 1]
-    starts, words = np.array([at for at, _ in left], np.int64), byte_words(text)
-    for (at, window), lead, probe in zip(left, words[starts].view(np.int64).tolist(), probe_hashes(words, starts).view(np.int64).tolist()):
-        yield at, at + length, lead, probe, window
+    places, (starts, hashes) = np.array([at for at, _ in left], np.int64), suffix_starts(text)
+    following = np.searchsorted(starts, places)
+    leads = np.append(hashes, np.uint64(0))[following].view(np.int64).tolist()
+    held = (np.append(starts, len(text))[following] <= places + length - PROBE).tolist()
+    for (at, window), lead, inside, probe in zip(left, leads, held, probe_hashes(byte_words(text), places).view(np.int64).tolist()):
+        yield at, at + length, lead if inside else None, probe, window
+
+
+def grouped(texts: Iterator[bytes]) -> Iterator[list[bytes]]:
+    """Texts in groups of about ``BYTES_AT_ONCE``."""
+    group, size = [], 0
+    for text in texts:
+        group.append(text)
+        size += len(text)
+        if size >= BYTES_AT_ONCE:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
+
+
+def places_to_search(starts: np.ndarray, led: np.ndarray, windows: int, length: int) -> np.ndarray:
+    """Places whose string has one of the ``led`` starts as its first, or holds no start at all."""
+    after, near = first_starts(starts, length)
+    sizes = np.stack([near - after, starts + 1 - near], axis=1).ravel()
+    some = np.repeat(np.stack([np.ones(len(led), bool), led], axis=1).ravel(), sizes)[:windows]
+    return np.flatnonzero(np.append(some, np.ones(windows - len(some), bool)))
 
 
 def look_up(texts: DataFrame, asked: DataFrame, length: int, folder: str) -> DataFrame:
-    """Of the asked strings (digest, s, e, lead, probe, window) those that occur twice or more, by a search of all texts."""
-    leads = number_keys(asked.select(F.col("lead").alias("key")).distinct(), folder, "open-leads")
+    """Of the asked strings (digest, s, e, lead, probe, window) those that occur twice or more, by a search of all texts.
+
+    The first suffix that starts in a string is the same in all its copies, so only places before
+    such a suffix are compared, and those whose string holds no start.
+    """
+    leads = number_keys(asked.where("lead is not null").select(F.col("lead").alias("key")).distinct(), folder, "open-leads")
     wanted = number_keys(asked.select(F.col("probe").alias("key")).distinct(), folder, "open-probes")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        leading = np.zeros(1 << 24, bool)  # most places are ruled out by a few bits
-        for block in range(len(leads.starts)):
-            leading[mapped(leads.folder, f"{leads.name}-{block}") * MIX >> np.uint64(40)] = True
         for batch in batches:
             found = []
-            for value in batch.column(0):
-                text = value.as_py()
-                if len(text) >= length:
-                    words = byte_words(text)
-                    near = np.flatnonzero(leading[words[: len(text) - length + 1] * MIX >> np.uint64(40)])
-                    hits = near[wanted.of(probe_hashes(words, near)) >= 0]
-                    found += [xxhash.xxh3_128_digest(text[at : at + length]) for at in hits.tolist()]
+            for texts in grouped(text for text in map(pa.BinaryScalar.as_py, batch.column(0)) if len(text) >= length):
+                suffixes = [suffix_starts(text) for text in texts]
+                led = np.split(leads.of(np.concatenate([hashes for _, hashes in suffixes])) >= 0, np.cumsum([len(starts) for starts, _ in suffixes])[:-1])
+                places = [places_to_search(starts, own, len(text) - length + 1, length) for text, (starts, _), own in zip(texts, suffixes, led)]
+                hits = wanted.of(np.concatenate([probe_hashes(byte_words(text), near) for text, near in zip(texts, places)])) >= 0
+                for text, near, own in zip(texts, places, np.split(hits, np.cumsum([len(near) for near in places])[:-1])):
+                    found += [xxhash.xxh3_128_digest(text[at : at + length]) for at in near[own].tolist()]
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], names=["window"])
 
     if not wanted.size:

@@ -92,3 +92,18 @@ def test_merged_runs_are_sorted_and_know_what_neighbours_share():
         merged = list(repeats.LoserTree(runs))
         assert [string for _, string, _, _ in merged] == sorted(everything)
         assert all(merged[i][0] == repeats.shared(merged[i - 1][1], merged[i][1], 0) for i in range(1, len(merged)))
+
+
+def test_search_skips_places_that_no_open_string_can_start_at():
+    rng = random.Random(7)
+    text = _words(rng, 8_000).encode()
+    starts, _ = repeats.suffix_starts(text)
+    windows = len(text) - LENGTH + 1
+    led = np.arange(len(starts)) % 10 == 0
+    want = []
+    for at in range(windows):
+        inside = np.flatnonzero((starts >= at) & (starts <= at + LENGTH - repeats.PROBE))
+        if not len(inside) or led[inside[0]]:
+            want.append(at)
+    assert repeats.places_to_search(starts, led, windows, LENGTH).tolist() == want
+    assert len(want) < 0.8 * windows
