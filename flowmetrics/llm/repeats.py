@@ -30,6 +30,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyspark.sql import DataFrame
@@ -49,7 +50,7 @@ PROBE = 48
 SLACK = 128
 #: Suffixes of a run, of a block of a run, and of a merged range before repeats are left out; hashes counted at once.
 IN_RUN, IN_BLOCK, IN_RANGE, KEYS_AT_ONCE = 1 << 16, 1 << 7, 1 << 20, 1 << 20
-#: Bytes of text that are searched together for strings left open.
+#: Bytes of text that are read together, as array operations cost little more for many short texts than for one.
 BYTES_AT_ONCE = 1 << 20
 #: Suffixes from which the splitters are taken: every so many of those in a sample of the texts.
 SAMPLE, SAMPLE_STEP = 10_000, 16
@@ -63,21 +64,33 @@ def byte_words(text: bytes) -> np.ndarray:
     return np.ndarray(max(len(text) - 7, 0), "<u8", text, 0, (1,)).copy() if len(text) > 7 else np.zeros(0, np.uint64)
 
 
-def suffix_starts(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Where suffixes start, and a hash of the ``PROBE`` bytes from there on."""
-    if len(text) < PROBE:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+def suffix_starts(text: bytes, ends: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Where suffixes start, and a hash of the ``PROBE`` bytes from there on.
+
+    For joined texts give their ``ends``, which these bytes then do not cross.
+    """
+    ends = np.array([len(text)]) if ends is None else ends
     words = byte_words(text)
-    starts = np.flatnonzero(words[: len(text) - PROBE + 1] * MIX >> np.uint64(64 - RATE_BITS) == 0)
+    starts = np.flatnonzero(words * MIX < np.uint64(1 << 64 - RATE_BITS))
+    starts = starts[starts + PROBE <= ends[np.searchsorted(ends, starts, "right")]]
     return starts, probe_hashes(words, starts)
 
 
+def starts_by_text(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts of suffixes within their texts, the hashes, and where each text's own begin and end in both."""
+    begins = np.cumsum([0, *map(len, texts)])
+    starts, hashes = suffix_starts(b"".join(texts), begins[1:])
+    edges = np.searchsorted(starts, begins)
+    return starts - np.repeat(begins[:-1], np.diff(edges)), hashes, edges
+
+
 def probe_hashes(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """A hash of the ``PROBE`` bytes from each start on."""
     total = np.zeros(1, np.uint64)
     for step in range(0, PROBE, 8):
-        total = (total ^ words[starts + step]) * MIX
-        total = total ^ total >> np.uint64(29)
+        total = total ^ words[starts + step]
+        total *= MIX
+        total ^= total >> np.uint64(29)
     return total
 
 
@@ -88,6 +101,18 @@ def shared(one: bytes, two: bytes, known: int) -> int:
     return end - (differ.bit_length() + 7) // 8
 
 
+def neighbours_share(strings: list[bytes]) -> list[int]:
+    """Length of the common prefix of each string and the one before it; 0 for the first."""
+    if len(strings) < 2:
+        return [0] * len(strings)
+    sizes = np.fromiter(map(len, strings), np.int64, len(strings))
+    padded = np.array(strings)  # zeros after the shorter string may seem equal, so its size is the limit
+    padded = padded.view(np.uint8).reshape(len(strings), padded.itemsize)
+    differ = padded[1:] != padded[:-1]
+    first = np.where(differ.any(axis=1), differ.argmax(axis=1), padded.shape[1])
+    return [0, *np.minimum(first, np.minimum(sizes[1:], sizes[:-1])).tolist()]
+
+
 @dataclass
 class Block:
     """A part of a sorted run: what each suffix shares with the one before it, the rest, where it is, and whether an equal one was left out."""
@@ -120,7 +145,7 @@ class Block:
 
     @classmethod
     def of(cls, strings: list[bytes], places: np.ndarray, doubled: list[bool]) -> Block:
-        shares = [0, *map(shared, strings, strings[1:], [0] * len(strings))][: len(strings)]
+        shares = neighbours_share(strings)
         return cls(shares, [string[share:] for string, share in zip(strings, shares)], places, doubled)
 
 
@@ -195,9 +220,18 @@ class LoserTree:
             self.winner = run
 
 
-def _ways(text: bytes) -> Iterator[tuple[int, bytes]]:
-    yield 0, text
-    yield 1, text[::-1]
+def _ways(texts: list[bytes]) -> Iterator[tuple[int, list[bytes]]]:
+    yield 0, texts
+    yield 1, [text[::-1] for text in texts]
+
+
+def grouped(batch: pa.RecordBatch) -> Iterator[list[list]]:
+    """The columns of a batch as lists, for about ``BYTES_AT_ONCE`` of its last column at a time."""
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(batch.num_columns - 1)), 0).to_numpy(zero_copy_only=False))
+    cuts = np.flatnonzero(np.diff(sizes // BYTES_AT_ONCE)) + 1
+    for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), batch.num_rows]):
+        if end > start:
+            yield [column.to_pylist() for column in batch.slice(start, end - start).columns]
 
 
 @dataclass(frozen=True)
@@ -222,9 +256,9 @@ def repeated_probes(texts: DataFrame, size: int, folder: str) -> Probes:
     def keys_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
         found, count = [], 0
         for batch in batches:
-            for value in batch.column(0):
-                for way, text in _ways(value.as_py()):
-                    found.append((suffix_starts(text)[1] ^ np.uint64(way)) >> np.uint64(64 - layout.bits))
+            for (texts,) in grouped(batch):
+                for way, read in _ways(texts):
+                    found.append((starts_by_text(read)[1] ^ np.uint64(way)) >> np.uint64(64 - layout.bits))
                     count += len(found[-1])
                 if count >= KEYS_AT_ONCE:
                     yield 0, np.concatenate(found)
@@ -244,19 +278,21 @@ def _suffixes(batches: Iterator[pa.RecordBatch], probes: Probes, length: int) ->
     strings: list[bytes] = []
     places = [np.zeros(0, _PLACE)]
     for batch in batches:
-        for digest, value in zip(*batch.columns):
-            for way, text in _ways(value.as_py()):
-                starts, hashes = suffix_starts(text)
-                starts = starts[probes.repeated(hashes, way)]
+        for digests, texts in grouped(batch):
+            for way, read in _ways(texts):
+                starts, hashes, edges = starts_by_text(read)
+                wanted = probes.repeated(hashes, way)
                 mark = b"\1" if way else b"\0"
-                for some in np.array_split(starts, len(starts) // IN_RUN + 1):
-                    strings += [mark + text[at : at + length] for at in some.tolist()]
-                    own = np.zeros(len(some), _PLACE)
-                    own["digest"], own["way"], own["at"] = digest.as_py(), way, some
-                    places.append(own)
-                    if len(strings) >= IN_RUN:
-                        yield strings, np.concatenate(places)
-                        strings, places = [], places[:1]
+                for digest, text, first, end in zip(digests, read, edges, edges[1:]):
+                    own = starts[first:end][wanted[first:end]]
+                    for some in np.array_split(own, len(own) // IN_RUN + 1) if len(own) else ():
+                        strings += [mark + text[at : at + length] for at in some.tolist()]
+                        rows = np.zeros(len(some), _PLACE)
+                        rows["digest"], rows["way"], rows["at"] = digest, way, some
+                        places.append(rows)
+                        if len(strings) >= IN_RUN:
+                            yield strings, np.concatenate(places)
+                            strings, places = [], places[:1]
     if strings:
         yield strings, np.concatenate(places)
 
@@ -329,13 +365,17 @@ class Shelf:
 
     digests: Numbers
 
-    def of(self, digest: int) -> np.ndarray:
-        (number,) = self.digests.of(np.array([digest], np.int64).view(np.uint64))
-        if number < 0:
-            return np.zeros((0, 3), np.int32)
-        block = int(np.searchsorted(self.digests.starts, number, "right")) - 1
-        ends, own = mapped(self.digests.folder, f"{self.digests.name}-ends-{block}"), number - self.digests.starts[block]
-        return mapped(self.digests.folder, f"{self.digests.name}-rows-{block}")[ends[own] : ends[own + 1]]
+    def of(self, digests: list[int]) -> list[np.ndarray]:
+        numbers = self.digests.of(np.array(digests, np.int64).view(np.uint64))
+        blocks = np.searchsorted(self.digests.starts, numbers, "right") - 1
+        out = [np.zeros((0, 3), np.int32)] * len(digests)
+        for block in np.unique(blocks[numbers >= 0]).tolist():
+            ends, rows = (np.asarray(mapped(self.digests.folder, f"{self.digests.name}-{part}-{block}")) for part in ("ends", "rows"))
+            known = np.flatnonzero((numbers >= 0) & (blocks == block))
+            own = numbers[known] - self.digests.starts[block]
+            for at, first, end in zip(known.tolist(), ends[own].tolist(), ends[own + 1].tolist()):
+                out[at] = rows[first:end]
+        return out
 
 
 def shelve(rows: DataFrame, columns: list[str], folder: str, name: str) -> Shelf:
@@ -425,9 +465,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(digest.as_py(), *row) for digest, value in zip(*batch.columns) for row in judge_text(value.as_py(), matches.of(digest.as_py()), length)]
-            kinds = (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(list(zip(*rows)) or [()] * 6, kinds)], names=["digest", "s", "e", "lead", "probe", "window"])
+            for digests, values in grouped(batch):
+                for owners, *columns in judge_texts(values, matches.of(digests), length):
+                    yield pa.RecordBatch.from_arrays([pa.array(np.array(digests, np.int64)[owners]), *columns], names=["digest", "s", "e", "lead", "probe", "window"])
 
     judged = stage.keep(single.mapInArrow(judge, "digest long, s int, e int, lead long, probe long, window binary"), "judged")
     late = look_up(texts, judged.where("window is not null"), length, folder)
@@ -438,9 +478,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     @F.arrow_udf("n_removed long, spans array<struct<start:int,end:int>>, kept binary")
     def cut(digests: pa.Array, values: pa.Array) -> pa.Array:
         sizes, merged, kept = [], [], []
-        for digest, value in zip(digests, values):
+        for value, own in zip(values, spans.of(digests.to_pylist())):
             text, out, rest, last = value.as_py(), [], [], 0
-            for start, end in spans.of(digest.as_py())[:, :2].tolist():
+            for start, end in own[:, :2].tolist():
                 if out and start <= out[-1]["end"]:
                     out[-1]["end"] = max(out[-1]["end"], end)
                 else:
@@ -464,49 +504,51 @@ def first_starts(starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarra
     return after, np.maximum(after, starts - (length - PROBE))
 
 
-def judge_text(text: bytes, found: np.ndarray, length: int) -> Iterator[tuple[int, int, int | None, int | None, bytes | None]]:
-    """Repeated stretches of a text as (start, end, nulls), and strings that are left to look up.
+def judge_texts(texts: list[bytes], found: list[np.ndarray], length: int) -> Iterator[tuple[np.ndarray, pa.Array, pa.Array, pa.Array, pa.Array, pa.Array]]:
+    """Repeated stretches of texts as (text number, start, end, nulls), then strings that are left to look up.
 
     These come with the hash of the first suffix that starts in them (null if none does), that of their own first bytes, and their digest.
 
-    ``found`` has the matches of its suffixes as (way, start, length).
+    ``found`` has the matches of each text's suffixes as (way, start, length).
     """
-    if len(text) < length or not len(found) and all_single(suffix_starts(text)[0], len(text), length):
-        return
-    matches = []
-    for way, read in _ways(text):
-        starts = suffix_starts(read)[0]
-        longest = np.full(len(starts), PROBE - 1)
-        own = found[found[:, 0] == way]
-        longest[np.searchsorted(starts, own[:, 1])] = own[:, 2]
-        matches.append((starts, longest))
-    repeated, single = settle(len(text), matches, length)
-    left = [(at, xxhash.xxh3_128_digest(text[at : at + length])) for at in np.flatnonzero(~(repeated | single)).tolist()]
-    # Texts with a short period have no places to start at, but repeat themselves.
-    times = Counter(window for _, window in left)
-    repeated[[at for at, window in left if times[window] > 1]] = True
-    for start, end in covered(np.flatnonzero(repeated), length):
-        yield start, end, None, None, None
-    left = [(at, window) for at, window in left if times[window] == 1]
-    places, (starts, hashes) = np.array([at for at, _ in left], np.int64), suffix_starts(text)
-    following = np.searchsorted(starts, places)
-    leads = np.append(hashes, np.uint64(0))[following].view(np.int64).tolist()
-    held = (np.append(starts, len(text))[following] <= places + length - PROBE).tolist()
-    for (at, window), lead, inside, probe in zip(left, leads, held, probe_hashes(byte_words(text), places).view(np.int64).tolist()):
-        yield at, at + length, lead if inside else None, probe, window
-
-
-def grouped(texts: Iterator[bytes]) -> Iterator[list[bytes]]:
-    """Texts in groups of about ``BYTES_AT_ONCE``."""
-    group, size = [], 0
-    for text in texts:
-        group.append(text)
-        size += len(text)
-        if size >= BYTES_AT_ONCE:
-            yield group
-            group, size = [], 0
-    if group:
-        yield group
+    ways = [starts_by_text(read) for _, read in _ways(texts)]
+    begins = np.cumsum([0, *map(len, texts)])
+    stretches: list[tuple[int, int, int]] = []
+    left, windows = [np.zeros((4, 0), np.int64)], []
+    for number, (text, known) in enumerate(zip(texts, found)):
+        own = [slice(edges[number], edges[number + 1]) for _, _, edges in ways]
+        starts, hashes = ways[0][0][own[0]], ways[0][1][own[0]]
+        if len(text) < length or not len(known) and all_single(starts, len(text), length):
+            continue
+        matches = []
+        for way, at in enumerate((starts, ways[1][0][own[1]])):
+            longest = np.full(len(at), PROBE - 1)
+            some = known[known[:, 0] == way]
+            longest[np.searchsorted(at, some[:, 1])] = some[:, 2]
+            matches.append((at, longest))
+        repeated, single = settle(len(text), matches, length)
+        places = np.flatnonzero(~(repeated | single))
+        digests = [xxhash.xxh3_128_digest(text[at : at + length]) for at in places.tolist()]
+        if len(set(digests)) < len(digests):
+            # Texts with a short period have no places to start at, but repeat themselves.
+            times = Counter(digests)
+            again = np.fromiter((times[digest] > 1 for digest in digests), bool, len(digests))
+            repeated[places[again]] = True
+            places, digests = places[~again], [digest for digest in digests if times[digest] == 1]
+        stretches += [(number, start, end) for start, end in covered(np.flatnonzero(repeated), length)]
+        if digests:
+            following = np.searchsorted(starts, places)
+            leads = np.append(hashes, np.uint64(0))[following].view(np.int64)
+            none = np.append(starts, len(text))[following] > places + length - PROBE
+            left.append(np.stack([np.full(len(places), number), places, leads, none]))
+            windows += digests
+    owners, starts, ends = np.array(stretches, np.int64).reshape(-1, 3).T
+    nulls = [pa.nulls(len(owners), kind) for kind in (pa.int64(), pa.int64(), pa.binary())]
+    yield owners, pa.array(starts, pa.int32()), pa.array(ends, pa.int32()), *nulls
+    if windows:
+        owners, places, leads, none = np.concatenate(left, axis=1)
+        probes = probe_hashes(byte_words(b"".join(texts)), begins[owners] + places).view(np.int64)
+        yield owners, pa.array(places, pa.int32()), pa.array(places + length, pa.int32()), pa.array(leads, mask=none.astype(bool)), pa.array(probes), pa.array(windows, pa.binary())
 
 
 def places_to_search(starts: np.ndarray, led: np.ndarray, windows: int, length: int) -> np.ndarray:
@@ -529,11 +571,12 @@ def look_up(texts: DataFrame, asked: DataFrame, length: int, folder: str) -> Dat
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
-            for texts in grouped(text for text in map(pa.BinaryScalar.as_py, batch.column(0)) if len(text) >= length):
-                suffixes = [suffix_starts(text) for text in texts]
-                led = np.split(leads.of(np.concatenate([hashes for _, hashes in suffixes])) >= 0, np.cumsum([len(starts) for starts, _ in suffixes])[:-1])
-                places = [places_to_search(starts, own, len(text) - length + 1, length) for text, (starts, _), own in zip(texts, suffixes, led)]
-                hits = wanted.of(np.concatenate([probe_hashes(byte_words(text), near) for text, near in zip(texts, places)])) >= 0
+            for (texts,) in grouped(batch):
+                starts, hashes, edges = starts_by_text(texts)
+                led = leads.of(hashes) >= 0
+                places = [places_to_search(starts[first:end], led[first:end], max(len(text) - length + 1, 0), length) for text, first, end in zip(texts, edges, edges[1:])]
+                begins = np.cumsum([0, *map(len, texts)])
+                hits = wanted.of(probe_hashes(byte_words(b"".join(texts)), np.concatenate([begin + near for begin, near in zip(begins, places)]))) >= 0
                 for text, near, own in zip(texts, places, np.split(hits, np.cumsum([len(near) for near in places])[:-1])):
                     found += [xxhash.xxh3_128_digest(text[at : at + length]) for at in near[own].tolist()]
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], names=["window"])

@@ -107,3 +107,24 @@ def test_search_skips_places_that_no_open_string_can_start_at():
             want.append(at)
     assert repeats.places_to_search(starts, led, windows, LENGTH).tolist() == want
     assert len(want) < 0.8 * windows
+
+
+def test_short_texts_are_read_together_as_if_each_were_alone(monkeypatch):
+    rng = random.Random(8)
+    texts = [_words(rng, rng.randint(0, 60)).encode() for _ in range(300)]
+    none = [np.zeros((0, 3), np.int32)] * len(texts)
+    alone = [repeats.suffix_starts(text) for text in texts]
+    starts, hashes, edges = repeats.starts_by_text(texts)
+    for (own, marks), first, end in zip(alone, edges, edges[1:]):
+        assert starts[first:end].tolist() == own.tolist() and hashes[first:end].tolist() == marks.tolist()
+    calls, hashed = [], repeats.probe_hashes
+    monkeypatch.setattr(repeats, "probe_hashes", lambda *given: calls.append(1) or hashed(*given))
+    assert sum(len(owners) for owners, *_ in repeats.judge_texts(texts, none, LENGTH)) > 0
+    assert len(calls) <= 3
+
+
+def test_neighbours_share_as_much_as_a_direct_comparison_finds():
+    rng = random.Random(9)
+    for _ in range(200):
+        strings = sorted(bytes(rng.choice(b"\0ab") for _ in range(rng.randint(0, 9))) for _ in range(rng.randint(0, 8)))
+        assert repeats.neighbours_share(strings) == [0, *map(repeats.shared, strings, strings[1:], [0] * len(strings))][: len(strings)]
